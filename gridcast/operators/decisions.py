@@ -117,7 +117,7 @@ def demand_insights(
         F.concat(
             F.lit("Forecast demand reaches the "), F.lit(peak_level), F.lit(" threshold of "), _num("threshold_mw", 1),
             F.lit(" MW in "), n.cast("string"), F.lit(" of the next 24 hours; first at "),
-            _iso(F.col("peak_hours")[0]), F.lit("."),
+            _iso(F.try_element_at(F.col("peak_hours"), F.lit(1))), F.lit("."),
         ),
     ).otherwise(
         F.concat(
