@@ -28,11 +28,17 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object:
-            out[c] = s.map(_plain)
+            out[c] = s.map(_plain).astype(object)
     return out
 
 
 def _plain(v):
+    import datetime as _dt
+
+    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
+        return None
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_plain(x) for x in v)
     if isinstance(v, pd.Timestamp):
@@ -70,8 +76,8 @@ def assert_same(got: pd.DataFrame, want: pd.DataFrame, rtol: float = 1e-9, atol:
             ok = np.isclose(av, bv, rtol=rtol, atol=atol, equal_nan=True)
             assert ok.all(), f"column {c}: first mismatch at {np.argmin(ok)}: {av[~ok][:5]} vs {bv[~ok][:5]}"
         else:
-            an = a.where(pd.notna(a), None).tolist()
-            bn = b.where(pd.notna(b), None).tolist()
+            an = [_plain(x) for x in a.astype(object).tolist()]
+            bn = [_plain(x) for x in b.astype(object).tolist()]
             bad = [i for i, (x, y) in enumerate(zip(an, bn)) if x != y]
             assert not bad, f"column {c}: {len(bad)} mismatches, e.g. {an[bad[0]]!r} vs {bn[bad[0]]!r}"
 
