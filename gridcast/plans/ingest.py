@@ -380,3 +380,25 @@ INGESTION_HEALTH_SQL = """SELECT workflow_name, step_name, count(*) AS runs,
   arg_max(run_ts, (run_ts, id)) FILTER (WHERE status = 'error') AS last_error_ts,
   arg_max_null(error_text, (run_ts, id)) FILTER (WHERE status = 'error') AS last_error_text
 FROM ingestion_runs GROUP BY workflow_name, step_name"""
+
+
+def hourly_ingest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Streaming hourly ingestion of landed grid, price and weather files into the stored tables.
+
+    Returns the final grid table; the merged weather table is written next to
+    it as a side output.  Rerunning with the same ``root`` resumes from the
+    checkpoints.
+    """
+    from gridcast.streaming import ingest as st
+
+    use_utc(spark)
+    root = root or run_dir(spark, "hourly_ingest_stream")
+    folder = data_dir.rstrip("/")
+    st.run_streams(
+        spark,
+        {"grid": (folder, "grid_obs.parquet"), "price": (folder, "zonal_prices.parquet"), "weather": (folder, "weather_pages.parquet")},
+        root,
+    )
+    grid, weather = st.materialize(spark, root, _t(spark, data_dir, "grid_load"), _t(spark, data_dir, "weather"))
+    replace_table(weather, f"{root}/tables/weather")
+    return replace_table(grid, f"{root}/tables/grid_load")
