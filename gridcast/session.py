@@ -42,3 +42,35 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite") -> DataF
     """Write ``df`` as Parquet and return a DataFrame reading it back (cuts lineage)."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Grouped Pandas functions are pickled by reference to their module, so
+    executors need the package; this zips it on the driver and registers it
+    with ``addPyFile``, which distributes it like ``--py-files``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import gridcast
+
+    pkg = os.path.dirname(os.path.abspath(gridcast.__file__))
+    base = os.path.dirname(pkg)
+    path = os.path.join(tempfile.mkdtemp(prefix="gridcast-pyfiles-"), "gridcast.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
