@@ -48,6 +48,24 @@ def weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.parse_weather_pages(_t(spark, data_dir, "weather_pages"))
 
 
+def merged_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored grid table with all landed grid records folded in (not written)."""
+    recs = raw.demand_records(raw.parse_grid_records(_t(spark, data_dir, "grid_obs"), keep_respondent=True))
+    return up.merge_grid(_t(spark, data_dir, "grid_load"), up.latest_grid_values(recs))
+
+
+def merged_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weather table with all landed pages folded in (not written)."""
+    hours = raw.parse_weather_pages(_t(spark, data_dir, "weather_pages"))
+    return up.merge_weather(_t(spark, data_dir, "weather"), up.latest_weather(hours))
+
+
+def hourly_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly feature table from stored grid demand (not written)."""
+    grid = _t(spark, data_dir, "grid_load").select(*GRID_COLUMNS).dropDuplicates()
+    return hourly_features(grid)
+
+
 def grid_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold all landed grid records into the stored grid table and write the merged version."""
     out_dir = out_dir or run_dir(spark, "grid_ingest")
@@ -78,9 +96,7 @@ def grid_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold all landed weather pages into the stored weather table, newest fetch winning."""
     out_dir = out_dir or run_dir(spark, "weather_ingest")
-    hours = raw.parse_weather_pages(_t(spark, data_dir, "weather_pages"))
-    merged = up.merge_weather(_t(spark, data_dir, "weather"), up.latest_weather(hours))
-    out = replace_table(merged, f"{out_dir}/weather")
+    out = replace_table(merged_weather(spark, data_dir), f"{out_dir}/weather")
     log_steps(spark, "weather_ingest", [("upsert", "success", f"wrote {out_dir}/weather", None)], f"{out_dir}/ingestion_runs")
     return out
 
@@ -127,8 +143,7 @@ def hourly_base_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the stored hourly feature table from grid demand and replace it."""
     out_dir = out_dir or run_dir(spark, "hourly_features")
-    grid = _t(spark, data_dir, "grid_load").select(*GRID_COLUMNS).dropDuplicates()
-    return replace_table(hourly_features(grid), f"{out_dir}/features_hourly")
+    return replace_table(hourly_feature_frame(spark, data_dir), f"{out_dir}/features_hourly")
 
 
 def refresh_windows(now: dt.datetime) -> dict[str, tuple[dt.datetime, dt.datetime]]:

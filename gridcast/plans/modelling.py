@@ -221,6 +221,48 @@ def naive_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+def feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole modelling-input job: validate, then write every frame as a table and report sizes.
+
+    Validation findings are written first.  Each frame is written and the
+    next one is built from the written table, so lineage stays short.  Rows
+    dropped by each step are written as a report; the job returns the row
+    count per frame and zone.
+    """
+    from gridcast.operators.quality import validate_snapshot
+
+    base = out_dir or run_dir(spark, "feature_build")
+    raw = snapshot(spark, data_dir)
+    validate_snapshot(raw).write.mode("overwrite").parquet(f"{base}/validation")
+    demand = write_and_reload(frames.demand_training_frame(clean(spark, data_dir)), f"{base}/demand_training")
+    written = {
+        "demand_training": demand,
+        "calendar": write_and_reload(frames.calendar_features(demand), f"{base}/calendar"),
+        "demand_features": write_and_reload(frames.demand_features(demand), f"{base}/demand_features"),
+    }
+    price = write_and_reload(frames.price_training_frame(demand), f"{base}/price_training")
+    written["price_features"] = write_and_reload(frames.price_features(price), f"{base}/price_features")
+    sizes = None
+    for name, df in written.items():
+        part = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("frame"), KEY, "rows")
+        sizes = part if sizes is None else sizes.unionByName(part)
+    counts = {"snapshot": raw.count(), "price_training": price.count()}
+    counts.update({k: v.count() for k, v in written.items()})
+    steps = [
+        ("demand target", "snapshot", "demand_training"),
+        ("calendar", "demand_training", "calendar"),
+        ("demand lags and rolling", "demand_training", "demand_features"),
+        ("price target", "demand_training", "price_training"),
+        ("price lags and rolling", "price_training", "price_features"),
+    ]
+    drops = [(st, counts[a], counts[b], counts[a] - counts[b]) for st, a, b in steps]
+    spark.createDataFrame(drops, "step string, rows_in long, rows_out long, dropped long").write.mode(
+        "overwrite"
+    ).parquet(f"{base}/dropped_rows")
+    return write_and_reload(sizes, f"{base}/sizes")
+
+
 # Reference SQL (DuckDB over the stored tables) stating what each job returns.
 
 DEMAND_TRAINING_SQL = q.with_ctes(
@@ -384,3 +426,24 @@ NAIVE_BACKTEST_SUMMARY_SQL = q.with_ctes(
   avg(rmse) AS rmse_mean, median(rmse) AS rmse_median, max(rmse) AS rmse_max
 FROM fm WHERE mae IS NOT NULL GROUP BY zone_id""",
 )
+
+_FRAME_SIZES = ",\n".join(
+    [
+        q.DEMAND_FEATURES.replace("WITH ", ""),
+        """plab AS (
+  SELECT *, lead(price_per_mwh, 1) OVER (PARTITION BY zone_id ORDER BY timestamp) AS target_price_per_mwh_t_plus_1
+  FROM demand
+),
+price AS (SELECT * FROM plab WHERE price_per_mwh IS NOT NULL AND target_price_per_mwh_t_plus_1 IS NOT NULL)""",
+        "pf AS (SELECT *, " + ", ".join(f"{e} AS {c}" for c, e in _PRICE_NEW.items()) + " FROM price)",
+        "pfk AS (SELECT * FROM pf WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in _PRICE_NEW) + ")",
+    ]
+)
+
+FEATURE_BUILD_SQL = q.with_ctes(
+    _FRAME_SIZES,
+    """SELECT 'demand_training' AS frame, zone_id, count(*) AS rows FROM demand GROUP BY zone_id
+UNION ALL SELECT 'calendar', zone_id, count(*) FROM demand GROUP BY zone_id
+UNION ALL SELECT 'demand_features', zone_id, count(*) FROM feat GROUP BY zone_id
+UNION ALL SELECT 'price_features', zone_id, count(*) FROM pfk GROUP BY zone_id""",
+)
