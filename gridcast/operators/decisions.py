@@ -1,20 +1,26 @@
 """Thresholds, insights, rule-based recommendations and decision bundles.
 
-Per zone everything reduces to a handful of rows (24 forecast hours, one
-price forecast), so decisions are grouped aggregates and joins on the zone
-key; ``collect_list`` only gathers a zone's 24 forecast hours or 3 rules.
+Every decision of a zone derives from one summary row per zone, built by a
+single grouped aggregate over the zone's clean series: exact percentiles,
+statistics of the last 24 prices, the last observed price, and the (at most
+24) baseline demand forecast points.  The aggregate shares the series'
+partitioning, so the whole decision job needs the one exchange on the zone
+and no joins; ``collect_list`` only ever gathers a zone's last 24 hours.
+
+Baseline forecasts: demand 24 hours ahead equals each of the zone's last 24
+hours (where demand is present); the next hour's price is the mean of the
+prices among the last 24 rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.schemas import KEY, TS
 
 PEAK_LEVELS = ("p90", "p95")
+POINT = "struct<feature_ts:timestamp,forecast_ts:timestamp,yhat_demand_mw:double>"
 
 
 def _num(c: Column | str, digits: int = 2) -> Column:
@@ -28,242 +34,216 @@ def _iso(c: Column | str) -> Column:
     return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ssXXX")
 
 
-def thresholds(
+def zone_summary(
     clean: DataFrame,
-    demand_col: str = "demand_mw",
-    price_col: str = "price_per_mwh",
     vol_k: float = 2.0,
     min_values: int = 1000,
-    keys: Sequence[str] = (KEY,),
+    recent_rows: int = 24,
+    min_std_rows: int = 12,
+    horizon_hours: int = 24,
 ) -> DataFrame:
-    """Demand p90/p95 and price p95/p99 (exact, linear interpolation) per zone.
+    """One row per zone with everything the decisions need.
 
-    Zero demand counts as missing.  A zone with fewer than ``min_values``
-    non-NULL values in either series gets no thresholds.
+    Thresholds (demand p90/p95 with zero demand as missing, price p95/p99,
+    exact with linear interpolation) are NULL when either series has fewer
+    than ``min_values`` values.  ``std`` is the sample std of the recent
+    prices when at least ``min_std_rows`` are present.
     """
-    d = F.nullif(F.col(demand_col), F.lit(0.0))
-    p = F.col(price_col)
-    g = clean.groupBy(*keys).agg(
-        F.count(d).alias("_nd"),
-        F.count(p).alias("_np"),
-        F.percentile(d, F.array(F.lit(0.9), F.lit(0.95))).alias("_dq"),
-        F.percentile(p, F.array(F.lit(0.95), F.lit(0.99))).alias("_pq"),
-    )
-    return g.where((F.col("_nd") >= min_values) & (F.col("_np") >= min_values)).select(
-        *keys,
-        F.col("_dq")[0].alias("demand_p90"),
-        F.col("_dq")[1].alias("demand_p95"),
-        F.col("_pq")[0].alias("price_p95"),
-        F.col("_pq")[1].alias("price_p99"),
-        F.lit(float(vol_k)).alias("vol_k"),
-    )
-
-
-def naive_demand_forecast(clean: DataFrame, horizon_hours: int = 24, keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:
-    """Tomorrow equals today: each of the last 24 rows with a demand, shifted ``horizon_hours`` ahead."""
-    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
-    last = clean.withColumn("_rn", F.row_number().over(w)).where((F.col("_rn") <= 24) & F.col("demand_mw").isNotNull())
-    return last.select(
-        *keys,
-        F.col(ts).alias("feature_ts"),
-        (F.col(ts) + F.expr(f"INTERVAL {horizon_hours} HOURS")).alias("forecast_ts"),
-        F.col("demand_mw").alias("yhat_demand_mw"),
-    )
-
-
-def price_state(clean: DataFrame, window_rows: int = 24, min_std_rows: int = 12, keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:
-    """Per zone: last timestamp, mean, count and sample std of the last prices, and the last observed price."""
-    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
+    w = Window.partitionBy(KEY).orderBy(F.col(TS).desc())
     d = clean.withColumn("_rn", F.row_number().over(w))
-    recent = F.when(F.col("_rn") <= window_rows, F.col("price_per_mwh"))
-    has_price = F.col("price_per_mwh").isNotNull()
-    g = d.groupBy(*keys).agg(
-        F.max(ts).alias("last_ts"),
-        F.avg(recent).alias("recent_mean"),
-        F.count(recent).alias("recent_n"),
-        F.stddev_samp(recent).alias("recent_std"),
-        F.max(F.when(has_price, F.col(ts))).alias("last_observed_ts"),
-        F.max_by("price_per_mwh", F.when(has_price, F.col(ts))).alias("last_observed_price"),
+    demand = F.nullif(F.col("demand_mw"), F.lit(0.0))
+    price = F.col("price_per_mwh")
+    recent = F.col("_rn") <= recent_rows
+    recent_price = F.when(recent, price)
+    has_price = price.isNotNull()
+    point = F.when(
+        recent & F.col("demand_mw").isNotNull(),
+        F.struct(
+            F.col(TS).alias("feature_ts"),
+            (F.col(TS) + F.expr(f"INTERVAL {horizon_hours} HOURS")).alias("forecast_ts"),
+            F.col("demand_mw").alias("yhat_demand_mw"),
+        ),
     )
-    return g.withColumn("std", F.when(F.col("recent_n") >= min_std_rows, F.col("recent_std")))
-
-
-def naive_price_forecast(state: DataFrame, horizon_hours: int = 1, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Next hour's price as the mean of the last 24 prices; zones without any recent price get none."""
-    return state.where(F.col("recent_mean").isNotNull()).select(
-        *keys,
-        F.col("last_ts").alias("feature_ts"),
-        (F.col("last_ts") + F.expr(f"INTERVAL {horizon_hours} HOURS")).alias("forecast_ts"),
-        F.col("recent_mean").alias("yhat_price_per_mwh"),
+    g = d.groupBy(KEY).agg(
+        F.count(demand).alias("_nd"),
+        F.count(price).alias("_np"),
+        F.percentile(demand, F.array(F.lit(0.9), F.lit(0.95))).alias("_dq"),
+        F.percentile(price, F.array(F.lit(0.95), F.lit(0.99))).alias("_pq"),
+        F.max(TS).alias("last_ts"),
+        F.avg(recent_price).alias("recent_mean"),
+        F.count(recent_price).alias("recent_n"),
+        F.stddev_samp(recent_price).alias("_recent_std"),
+        F.max(F.when(has_price, F.col(TS))).alias("last_observed_ts"),
+        F.max_by(price, F.when(has_price, F.col(TS))).alias("last_observed_price"),
+        F.sort_array(F.collect_list(point)).alias("demand_24h"),
+    )
+    has_th = (F.col("_nd") >= min_values) & (F.col("_np") >= min_values)
+    return g.select(
+        KEY,
+        has_th.alias("has_thresholds"),
+        F.when(has_th, F.col("_dq")[0]).alias("demand_p90"),
+        F.when(has_th, F.col("_dq")[1]).alias("demand_p95"),
+        F.when(has_th, F.col("_pq")[0]).alias("price_p95"),
+        F.when(has_th, F.col("_pq")[1]).alias("price_p99"),
+        F.lit(float(vol_k)).alias("vol_k"),
+        "last_ts",
+        "recent_mean",
+        "recent_n",
+        F.when(F.col("recent_n") >= min_std_rows, F.col("_recent_std")).alias("std"),
+        "last_observed_ts",
+        "last_observed_price",
+        F.coalesce("demand_24h", F.array().cast(f"array<{POINT}>")).alias("demand_24h"),
     )
 
 
-def demand_insights(
-    forecast: DataFrame, th: DataFrame, peak_level: str = "p95", keys: Sequence[str] = (KEY,)
-) -> DataFrame:
-    """Forecast hours at or above the chosen demand threshold (ties are peaks), in time order."""
+def with_insights(summary: DataFrame, peak_level: str = "p95") -> DataFrame:
+    """Add peak hours, price regime and volatility columns to the zone summary."""
     if peak_level not in PEAK_LEVELS:
         raise ValueError(f"peak_level must be one of {PEAK_LEVELS}, not {peak_level!r}")
-    tcol = f"demand_{peak_level}"
-    j = th.select(*keys, F.col(tcol).alias("threshold_mw")).join(forecast, list(keys), "left")
-    peak = F.when(F.col("yhat_demand_mw") >= F.col("threshold_mw"), F.col("forecast_ts"))
-    g = j.groupBy(*keys, "threshold_mw").agg(
-        F.sort_array(F.collect_list(peak)).alias("peak_hours"),
-        F.max("yhat_demand_mw").alias("_max"),
-    )
-    n = F.size("peak_hours")
-    expl = F.when(
+    th = F.col(f"demand_{peak_level}")
+    peaks = F.transform(F.filter("demand_24h", lambda p: p["yhat_demand_mw"] >= th), lambda p: p["forecast_ts"])
+    n = F.size(peaks)
+    top = F.array_max(F.transform("demand_24h", lambda p: p["yhat_demand_mw"]))
+    explanation = F.when(
         n > 0,
         F.concat(
-            F.lit("Forecast demand reaches the "), F.lit(peak_level), F.lit(" threshold of "), _num("threshold_mw", 1),
+            F.lit("Forecast demand reaches the "), F.lit(peak_level), F.lit(" threshold of "), _num(th, 1),
             F.lit(" MW in "), n.cast("string"), F.lit(" of the next 24 hours; first at "),
-            _iso(F.try_element_at(F.col("peak_hours"), F.lit(1))), F.lit("."),
+            _iso(F.try_element_at(peaks, F.lit(1))), F.lit("."),
         ),
     ).otherwise(
         F.concat(
-            F.lit("No forecast hour reaches the "), F.lit(peak_level), F.lit(" threshold of "), _num("threshold_mw", 1),
-            F.lit(" MW; the highest forecast is "), F.coalesce(_num("_max", 1), F.lit("unavailable")), F.lit(" MW."),
+            F.lit("No forecast hour reaches the "), F.lit(peak_level), F.lit(" threshold of "), _num(th, 1),
+            F.lit(" MW; the highest forecast is "), F.coalesce(_num(top, 1), F.lit("unavailable")), F.lit(" MW."),
         )
     )
-    return g.select(
-        *keys,
-        "threshold_mw",
+    y = F.col("recent_mean")
+    regime = F.when(y > F.col("price_p99"), "spike").when(y > F.col("price_p95"), "high").otherwise("normal")
+    reason = (
+        F.when(y > F.col("price_p99"), F.concat(F.lit("Forecast price "), _num(y), F.lit(" $/MWh is above the 99th percentile "), _num("price_p99"), F.lit(".")))
+        .when(y > F.col("price_p95"), F.concat(F.lit("Forecast price "), _num(y), F.lit(" $/MWh is above the 95th percentile "), _num("price_p95"), F.lit(".")))
+        .otherwise(F.concat(F.lit("Forecast price "), _num(y), F.lit(" $/MWh is at or below the 95th percentile "), _num("price_p95"), F.lit(".")))
+    )
+    jump = F.abs(y - F.col("last_observed_price"))
+    usable = F.col("std").isNotNull() & (F.col("std") != 0)
+    limit = F.col("vol_k") * F.col("std")
+    flag = F.when(usable, jump > limit).otherwise(F.lit(False))
+    vol_reason = F.when(
+        ~usable, F.lit("Recent price spread unavailable (too few prices or no variation); no volatility flag.")
+    ).otherwise(
+        F.concat(
+            F.lit("Jump of "), _num(jump), F.lit(" $/MWh from the last observed price against a limit of "), _num(limit),
+            F.lit(" ("), F.col("vol_k").cast("string"), F.lit(" x std "), _num("std"), F.lit(")."),
+        )
+    )
+    return summary.select(
+        "*",
+        th.alias("threshold_mw"),
         F.lit(peak_level).alias("peak_level"),
-        "peak_hours",
+        peaks.alias("peak_hours"),
         n.cast("int").alias("peak_count"),
-        expl.alias("explanation"),
+        explanation.alias("explanation"),
+        (F.col("last_ts") + F.expr("INTERVAL 1 HOURS")).alias("forecast_ts"),
+        y.alias("predicted_price"),
+        regime.alias("regime"),
+        reason.alias("regime_reason"),
+        jump.alias("jump"),
+        flag.alias("volatility_flag"),
+        vol_reason.alias("volatility_reason"),
     )
 
 
-def top_peaks(forecast: DataFrame, n: int = 3, keys: Sequence[str] = (KEY,)) -> DataFrame:
+def thresholds(summary: DataFrame) -> DataFrame:
+    return summary.where("has_thresholds").select(KEY, "demand_p90", "demand_p95", "price_p95", "price_p99", "vol_k")
+
+
+def demand_forecast(summary: DataFrame) -> DataFrame:
+    """The baseline 24-hour demand forecast as rows."""
+    return summary.select(KEY, F.explode("demand_24h").alias("p")).select(KEY, "p.*")
+
+
+def price_forecast(summary: DataFrame) -> DataFrame:
+    """The baseline next-hour price; zones without a recent price get none."""
+    return summary.where(F.col("recent_mean").isNotNull()).select(
+        KEY,
+        F.col("last_ts").alias("feature_ts"),
+        (F.col("last_ts") + F.expr("INTERVAL 1 HOURS")).alias("forecast_ts"),
+        F.col("recent_mean").alias("yhat_price_per_mwh"),
+    )
+
+
+def demand_insights(insights: DataFrame) -> DataFrame:
+    """Forecast hours at or above the demand threshold (ties are peaks), in time order."""
+    return insights.where("has_thresholds").select(
+        KEY, "threshold_mw", "peak_level", "peak_hours", "peak_count", "explanation"
+    )
+
+
+def top_peaks(summary: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` highest forecast hours, ties by earlier hour; rank 1 is the highest."""
-    w = Window.partitionBy(*keys).orderBy(F.col("yhat_demand_mw").desc(), F.col("forecast_ts").asc())
+    w = Window.partitionBy(KEY).orderBy(F.col("yhat_demand_mw").desc(), F.col("forecast_ts").asc())
     return (
-        forecast.withColumn("rank", F.row_number().over(w))
+        demand_forecast(summary)
+        .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)
-        .select(*keys, "rank", "forecast_ts", "yhat_demand_mw")
+        .select(KEY, "rank", "forecast_ts", "yhat_demand_mw")
     )
 
 
-def price_regime(price_forecast: DataFrame, th: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
+def price_regime(insights: DataFrame) -> DataFrame:
     """'spike' above p99, 'high' above p95, else 'normal'; equality is not above."""
-    j = price_forecast.join(th, list(keys), "inner")
-    y = F.col("yhat_price_per_mwh")
-    regime = F.when(y > F.col("price_p99"), "spike").when(y > F.col("price_p95"), "high").otherwise("normal")
-    reason = (
-        F.when(
-            y > F.col("price_p99"),
-            F.concat(F.lit("Forecast price "), _num(y), F.lit(" $/MWh is above the 99th percentile "), _num("price_p99"), F.lit(".")),
-        )
-        .when(
-            y > F.col("price_p95"),
-            F.concat(F.lit("Forecast price "), _num(y), F.lit(" $/MWh is above the 95th percentile "), _num("price_p95"), F.lit(".")),
-        )
-        .otherwise(
-            F.concat(F.lit("Forecast price "), _num(y), F.lit(" $/MWh is at or below the 95th percentile "), _num("price_p95"), F.lit("."))
-        )
-    )
-    return j.select(
-        *keys,
-        "forecast_ts",
-        y.alias("predicted_price"),
-        regime.alias("regime"),
-        reason.alias("regime_reason"),
+    return insights.where(F.col("has_thresholds") & F.col("recent_mean").isNotNull()).select(
+        KEY, "forecast_ts", "predicted_price", "regime", "regime_reason"
     )
 
 
-def volatility(state: DataFrame, vol_k: float = 2.0, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Flag a jump of the forecast from the last observed price above ``vol_k`` recent standard deviations."""
-    s = state.where(F.col("recent_mean").isNotNull())
-    jump = F.abs(F.col("recent_mean") - F.col("last_observed_price"))
-    usable = F.col("std").isNotNull() & (F.col("std") != 0)
-    flag = F.when(usable, jump > F.lit(float(vol_k)) * F.col("std")).otherwise(F.lit(False))
-    reason = F.when(
-        ~usable, F.lit("Recent price spread unavailable (too few prices or no variation); no volatility flag.")
-    ).otherwise(
-        F.concat(
-            F.lit("Jump of "), _num(jump), F.lit(" $/MWh from the last observed price against a limit of "),
-            _num(F.lit(float(vol_k)) * F.col("std")), F.lit(" ("), F.lit(str(vol_k)), F.lit(" x std "), _num("std"), F.lit(")."),
-        )
-    )
-    return s.select(
-        *keys,
-        "last_observed_ts",
-        "last_observed_price",
-        "std",
-        jump.alias("jump"),
-        flag.alias("volatility_flag"),
-        reason.alias("volatility_reason"),
+def volatility(insights: DataFrame) -> DataFrame:
+    """A jump of the forecast from the last observed price above ``vol_k`` recent standard deviations."""
+    return insights.where(F.col("recent_mean").isNotNull()).select(
+        KEY, "last_observed_ts", "last_observed_price", "std", "jump", "volatility_flag", "volatility_reason"
     )
 
 
-RULE_TYPE = "struct<type:string,severity:string,message:string,why:string>"
+RULE = "struct<type:string,severity:string,message:string,why:string>"
 
 
-def recommendations(
-    demand: DataFrame,
-    regime: DataFrame,
-    vol: DataFrame,
-    include_normal_notes: bool = True,
-    keys: Sequence[str] = (KEY,),
-) -> DataFrame:
-    """Up to three ordered rules per zone: demand peak or normal, price regime, volatility.
-
-    Price messages mention "price"; demand messages never do, so a reader
-    that prefers price advice picks the right one.
-    """
-    j = demand.join(regime, list(keys), "inner").join(vol, list(keys), "inner")
+def rules(include_normal_notes: bool = True) -> Column:
+    """The ordered recommendation rules of one zone as an array (up to three)."""
     peak_sev = F.when(F.col("peak_level") == "p90", "watch").otherwise("high")
+
+    def rule(t, sev, msg, why):
+        return F.struct(F.lit(t).alias("type"), (sev if isinstance(sev, Column) else F.lit(sev)).alias("severity"),
+                        (msg if isinstance(msg, Column) else F.lit(msg)).alias("message"), F.col(why).alias("why"))
+
     slot1 = F.when(
         F.col("peak_count") > 0,
-        F.struct(
-            F.lit("demand_peak").alias("type"),
-            peak_sev.alias("severity"),
-            F.concat(F.lit("Prepare for peak load: "), F.col("peak_count").cast("string"), F.lit(" forecast hours reach the demand threshold.")).alias("message"),
-            F.col("explanation").alias("why"),
-        ),
+        rule("demand_peak", peak_sev,
+             F.concat(F.lit("Prepare for peak load: "), F.col("peak_count").cast("string"),
+                      F.lit(" forecast hours reach the demand threshold.")), "explanation"),
     )
     if include_normal_notes:
-        slot1 = slot1.otherwise(
-            F.struct(
-                F.lit("demand_normal").alias("type"),
-                F.lit("info").alias("severity"),
-                F.lit("Load looks normal for the next 24 hours; no peak action needed.").alias("message"),
-                F.col("explanation").alias("why"),
-            )
-        )
+        slot1 = slot1.otherwise(rule("demand_normal", "info", "Load looks normal for the next 24 hours; no peak action needed.", "explanation"))
     r = F.col("regime")
-    slot2 = (
-        F.when(
-            r == "spike",
-            F.struct(F.lit("price_spike").alias("type"), F.lit("high").alias("severity"),
-                     F.lit("Price spike expected next hour: shift flexible use away from it.").alias("message"),
-                     F.col("regime_reason").alias("why")),
-        ).when(
-            r == "high",
-            F.struct(F.lit("price_high").alias("type"), F.lit("watch").alias("severity"),
-                     F.lit("High price expected next hour: defer flexible use if possible.").alias("message"),
-                     F.col("regime_reason").alias("why")),
-        )
+    slot2 = F.when(r == "spike", rule("price_spike", "high", "Price spike expected next hour: shift flexible use away from it.", "regime_reason")).when(
+        r == "high", rule("price_high", "watch", "High price expected next hour: defer flexible use if possible.", "regime_reason")
     )
     if include_normal_notes:
-        slot2 = slot2.otherwise(
-            F.struct(F.lit("price_normal").alias("type"), F.lit("info").alias("severity"),
-                     F.lit("Price looks normal next hour.").alias("message"),
-                     F.col("regime_reason").alias("why"))
-        )
+        slot2 = slot2.otherwise(rule("price_normal", "info", "Price looks normal next hour.", "regime_reason"))
     slot3 = F.when(
         F.col("volatility_flag"),
-        F.struct(F.lit("price_volatility").alias("type"), F.lit("watch").alias("severity"),
-                 F.lit("Price is moving sharply from the last observed price: expect volatility.").alias("message"),
-                 F.col("volatility_reason").alias("why")),
+        rule("price_volatility", "watch", "Price is moving sharply from the last observed price: expect volatility.", "volatility_reason"),
     )
-    rules = F.array_compact(F.array(slot1.cast(RULE_TYPE), slot2.cast(RULE_TYPE), slot3.cast(RULE_TYPE)))
-    return j.select(*keys, F.posexplode(rules).alias("_pos", "_r")).select(
-        *keys,
-        (F.col("_pos") + 1).cast("int").alias("slot"),
-        "_r.type",
-        "_r.severity",
-        "_r.message",
-        "_r.why",
+    return F.array_compact(F.array(slot1.cast(RULE), slot2.cast(RULE), slot3.cast(RULE)))
+
+
+def recommendations(insights: DataFrame, include_normal_notes: bool = True) -> DataFrame:
+    """Up to three ordered rules per zone: demand peak or normal, price regime, volatility.
+
+    Price messages mention "price"; demand messages never do, so a reader
+    preferring price advice picks the right one.  Zones need thresholds and
+    a price forecast.
+    """
+    z = insights.where(F.col("has_thresholds") & F.col("recent_mean").isNotNull())
+    return z.select(KEY, F.posexplode(rules(include_normal_notes)).alias("_pos", "_r")).select(
+        KEY, (F.col("_pos") + 1).cast("int").alias("slot"), "_r.type", "_r.severity", "_r.message", "_r.why"
     )

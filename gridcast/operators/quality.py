@@ -38,7 +38,7 @@ def duplicate_counts(df: DataFrame, keys: Sequence[str] = (KEY,), ts: str = TS)
 
 def continuity_breaks(df: DataFrame, keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:
     """Consecutive distinct timestamps of a series whose step is not exactly one hour."""
-    d = df.select(*keys, ts).distinct()
+    d = df.select(*keys, ts).repartition(*keys).distinct()
     w = Window.partitionBy(*keys).orderBy(ts)
     d = d.withColumn("prev_timestamp", F.lag(ts).over(w))
     d = d.where(F.col("prev_timestamp").isNotNull()).withColumn(

@@ -63,9 +63,11 @@ def merge_grid(stored: DataFrame, incoming: DataFrame, source: str = GRID_SOURCE
     """Upsert demand and forecast: incoming hours overwrite region, demand and forecast (even with NULL).
 
     The stored price is kept (NULL on insert); other stored rows stay as they
-    are.  Applying the same incoming rows twice gives the same table.
+    are.  Applying the same incoming rows twice gives the same table.  Stored
+    rows sharing a key are copies, so they are collapsed on the key, which
+    is also the join's partitioning: one exchange per side.
     """
-    s = stored.select(*GRID_COLUMNS).dropDuplicates()
+    s = stored.select(*GRID_COLUMNS).dropDuplicates([TS, KEY])
     i = incoming.select(
         KEY, TS, F.col("region").alias("_r"), F.col("demand_mw").alias("_d"),
         F.col("demand_forecast_mw").alias("_f"), F.lit(True).alias("_in"),
@@ -88,7 +90,7 @@ def merge_prices(stored: DataFrame, incoming: DataFrame, source: str = PRICE_SOU
 
     Region, demand and forecast are kept on matched rows and NULL on inserted ones.
     """
-    s = stored.select(*GRID_COLUMNS).dropDuplicates().withColumn("_st", F.lit(True))
+    s = stored.select(*GRID_COLUMNS).dropDuplicates([TS, KEY]).withColumn("_st", F.lit(True))
     i = incoming.select(KEY, TS, F.col("price_per_mwh").alias("_p"), F.lit(True).alias("_in"))
     j = s.join(i, [TS, KEY], "full_outer")
     inc = F.coalesce(F.col("_in"), F.lit(False))
@@ -105,7 +107,7 @@ def merge_prices(stored: DataFrame, incoming: DataFrame, source: str = PRICE_SOU
 
 def merge_weather(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert weather: an incoming hour replaces all four measures, even with NULL."""
-    s = stored.select(*WEATHER_COLUMNS).dropDuplicates()
+    s = stored.select(*WEATHER_COLUMNS).dropDuplicates([TS, KEY])
     i = incoming.select(KEY, TS, *[F.col(m).alias(f"_{m}") for m in WEATHER_MEASURES], F.lit(True).alias("_in"))
     j = s.join(i, [TS, KEY], "full_outer")
     inc = F.coalesce(F.col("_in"), F.lit(False))
@@ -114,8 +116,8 @@ def merge_weather(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def hourly_base(grid: DataFrame, weather: DataFrame) -> DataFrame:
     """Demand, price and weather side by side per zone-hour; partial rows are kept."""
-    g = grid.select(TS, KEY, "demand_mw", "demand_forecast_mw", "price_per_mwh").dropDuplicates()
-    w = weather.select(*WEATHER_COLUMNS).dropDuplicates()
+    g = grid.select(TS, KEY, "demand_mw", "demand_forecast_mw", "price_per_mwh").dropDuplicates([TS, KEY])
+    w = weather.select(*WEATHER_COLUMNS).dropDuplicates([TS, KEY])
     return g.join(w, [TS, KEY], "full_outer").select(
         TS, KEY, "demand_mw", "demand_forecast_mw", "price_per_mwh", *WEATHER_MEASURES
     )

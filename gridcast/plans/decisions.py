@@ -9,62 +9,46 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import decisions as dc
 from gridcast.plans import oracle_sql as q
 from gridcast.plans.common import clean
-from gridcast.schemas import KEY, TS
+from gridcast.schemas import KEY
 from gridcast.session import run_dir, write_and_reload
 
 FORECAST_POINT = "struct<feature_ts:timestamp,forecast_ts:timestamp,yhat_demand_mw:double>"
 PRICE_POINT = "struct<feature_ts:timestamp,forecast_ts:timestamp,yhat_price_per_mwh:double>"
 
 
-class DecisionInputs:
-    """The per-zone pieces every decision job shares, built lazily from one clean snapshot."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, vol_k: float = 2.0, peak_level: str = "p95"):
-        self.clean = clean(spark, data_dir)
-        self.thresholds = dc.thresholds(self.clean, vol_k=vol_k)
-        self.demand_forecast = dc.naive_demand_forecast(self.clean)
-        self.price_state = dc.price_state(self.clean)
-        self.price_forecast = dc.naive_price_forecast(self.price_state)
-        self.demand_insights = dc.demand_insights(self.demand_forecast, self.thresholds, peak_level)
-        self.price_regime = dc.price_regime(self.price_forecast, self.thresholds)
-        self.volatility = dc.volatility(self.price_state, vol_k)
-        self.recommendations = dc.recommendations(self.demand_insights, self.price_regime, self.volatility)
+def zone_insights(spark: SparkSession, data_dir: str, vol_k: float = 2.0, peak_level: str = "p95") -> DataFrame:
+    """The per-zone summary with every insight column; one exchange on the zone."""
+    return dc.with_insights(dc.zone_summary(clean(spark, data_dir), vol_k=vol_k), peak_level)
 
 
 def zone_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DecisionInputs(spark, data_dir).thresholds
+    return dc.thresholds(dc.zone_summary(clean(spark, data_dir)))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DecisionInputs(spark, data_dir).demand_insights
+    return dc.demand_insights(zone_insights(spark, data_dir))
 
 
 def forecast_top_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dc.top_peaks(DecisionInputs(spark, data_dir).demand_forecast)
+    return dc.top_peaks(dc.zone_summary(clean(spark, data_dir)))
 
 
 def next_hour_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DecisionInputs(spark, data_dir).price_regime
+    return dc.price_regime(zone_insights(spark, data_dir))
 
 
 def volatility_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DecisionInputs(spark, data_dir).volatility
+    return dc.volatility(zone_insights(spark, data_dir))
 
 
 def zone_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DecisionInputs(spark, data_dir).recommendations
-
-
-def _demand_list(forecast: DataFrame) -> DataFrame:
-    return forecast.groupBy(KEY).agg(
-        F.sort_array(F.collect_list(F.struct("feature_ts", "forecast_ts", "yhat_demand_mw"))).alias("demand_24h")
-    )
+    return dc.recommendations(zone_insights(spark, data_dir))
 
 
 def _stamp() -> str:
@@ -78,18 +62,15 @@ def write_bundles(df: DataFrame, spark: SparkSession, job: str, prefix: str) ->
     return spark.read.schema(df.schema).json(path)
 
 
+def _price_list(z: DataFrame) -> Column:
+    item = F.struct(F.col("last_ts").alias("feature_ts"), F.col("forecast_ts"), F.col("recent_mean").alias("yhat_price_per_mwh"))
+    return F.when(F.col("recent_mean").isNotNull(), F.array(item)).otherwise(F.array().cast(f"array<{PRICE_POINT}>"))
+
+
 def forecast_bundle_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per zone: generation time, the ordered 24-hour demand forecast and the next-hour price."""
-    di = DecisionInputs(spark, data_dir)
-    zones = di.clean.select(KEY).distinct()
-    price = di.price_forecast.select(KEY, F.array(F.struct("feature_ts", "forecast_ts", "yhat_price_per_mwh")).alias("price_1h"))
-    out = zones.join(_demand_list(di.demand_forecast), KEY, "left").join(price, KEY, "left")
-    return out.select(
-        KEY,
-        F.current_timestamp().alias("generated_at_utc"),
-        F.coalesce("demand_24h", F.array().cast(f"array<{FORECAST_POINT}>")).alias("demand_24h"),
-        F.coalesce("price_1h", F.array().cast(f"array<{PRICE_POINT}>")).alias("price_1h"),
-    )
+    z = dc.zone_summary(clean(spark, data_dir)).withColumn("forecast_ts", F.col("last_ts") + F.expr("INTERVAL 1 HOURS"))
+    return z.select(KEY, F.current_timestamp().alias("generated_at_utc"), "demand_24h", _price_list(z).alias("price_1h"))
 
 
 def forecast_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,56 +79,36 @@ def forecast_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_bundle_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole decision document per zone as nested columns."""
-    di = DecisionInputs(spark, data_dir)
-    zones = di.clean.groupBy(KEY).agg(F.max(TS).alias("feature_ts_max"))
-    peaks = dc.top_peaks(di.demand_forecast).groupBy(KEY).agg(
-        F.sort_array(F.collect_list(F.struct("rank", F.col("forecast_ts").alias("ts"), "yhat_demand_mw"))).alias("_tp")
-    )
-    window = di.demand_forecast.groupBy(KEY).agg(
-        F.min("forecast_ts").alias("_f0"), F.max("forecast_ts").alias("_f1")
-    )
-    price = di.price_forecast.select(
-        KEY, F.array(F.struct("feature_ts", "forecast_ts", "yhat_price_per_mwh")).alias("price_1h")
-    )
-    recs = di.recommendations.groupBy(KEY).agg(
-        F.sort_array(F.collect_list(F.struct("slot", "type", "severity", "message", "why"))).alias("_recs")
-    )
-    j = (
-        zones.join(di.thresholds, KEY, "left")
-        .join(_demand_list(di.demand_forecast), KEY, "left")
-        .join(window, KEY, "left")
-        .join(price, KEY, "left")
-        .join(di.demand_insights, KEY, "left")
-        .join(peaks, KEY, "left")
-        .join(di.price_regime, KEY, "left")
-        .join(di.volatility, KEY, "left")
-        .join(recs, KEY, "left")
-    )
+    """The whole decision document per zone as nested columns, from one summary row per zone."""
+    z = zone_insights(spark, data_dir)
     evidence = F.struct(
-        F.col("peak_level").alias("peak_level"),
-        F.col("threshold_mw").alias("threshold_mw"),
-        F.col("peak_hours").alias("peak_hours"),
-        F.col("forecast_ts").alias("forecast_ts"),
-        F.col("predicted_price").alias("predicted_price"),
-        F.col("regime").alias("regime"),
-        F.col("volatility_flag").alias("volatility_flag"),
-        F.col("last_observed_ts").alias("last_observed_ts"),
-        F.col("last_observed_price").alias("last_observed_price"),
+        "peak_level", "threshold_mw", "peak_hours", "forecast_ts", "predicted_price", "regime",
+        "volatility_flag", "last_observed_ts", "last_observed_price",
     )
-    recs_col = F.transform(
-        F.coalesce("_recs", F.array().cast("array<struct<slot:int,type:string,severity:string,message:string,why:string>>")),
-        lambda r: F.struct(r["type"].alias("type"), r["severity"].alias("severity"), r["message"].alias("message"),
-                           r["why"].alias("why"), evidence.alias("evidence")),
+    recs = F.when(
+        F.col("has_thresholds") & F.col("recent_mean").isNotNull(),
+        F.transform(dc.rules(), lambda r: F.struct(r["type"].alias("type"), r["severity"].alias("severity"),
+                                                     r["message"].alias("message"), r["why"].alias("why"),
+                                                     evidence.alias("evidence"))),
     )
-    return j.select(
+    tops = F.slice(
+        F.array_sort(
+            F.transform("demand_24h", lambda p: F.struct((-p["yhat_demand_mw"]).alias("k"), p["forecast_ts"].alias("ts"),
+                                                         p["yhat_demand_mw"].alias("yhat_demand_mw")))
+        ),
+        1,
+        3,
+    )
+    has_price = F.col("recent_mean").isNotNull()
+    return z.select(
         KEY,
         F.current_timestamp().alias("generated_at_utc"),
         F.struct(
-            F.col("feature_ts_max").alias("demand_feature_ts_max_utc"),
-            F.col("feature_ts_max").alias("price_feature_ts_max_utc"),
-            F.array("_f0", "_f1").alias("demand_forecast_window_utc"),
-            F.col("forecast_ts").alias("price_forecast_ts_utc"),
+            F.col("last_ts").alias("demand_feature_ts_max_utc"),
+            F.col("last_ts").alias("price_feature_ts_max_utc"),
+            F.array(F.array_min(F.transform("demand_24h", lambda p: p["forecast_ts"])),
+                    F.array_max(F.transform("demand_24h", lambda p: p["forecast_ts"]))).alias("demand_forecast_window_utc"),
+            F.when(has_price, F.col("forecast_ts")).alias("price_forecast_ts_utc"),
         ).alias("as_of"),
         F.struct(
             F.lit(True).alias("frozen_snapshot"),
@@ -156,33 +117,31 @@ def decision_bundle_frame(spark: SparkSession, data_dir: str) -> DataFrame:
                 "note_on_alignment"
             ),
         ).alias("limitations"),
-        F.struct("demand_p90", "demand_p95", "price_p95", "price_p99", "vol_k").alias("thresholds"),
-        F.struct(
-            F.coalesce("demand_24h", F.array().cast(f"array<{FORECAST_POINT}>")).alias("demand_24h"),
-            F.coalesce("price_1h", F.array().cast(f"array<{PRICE_POINT}>")).alias("price_1h"),
-        ).alias("forecasts"),
+        F.when(F.col("has_thresholds"), F.struct("demand_p90", "demand_p95", "price_p95", "price_p99", "vol_k")).alias("thresholds"),
+        F.struct(F.col("demand_24h").alias("demand_24h"), _price_list(z).alias("price_1h")).alias("forecasts"),
         F.struct(
-            F.struct(
-                "threshold_mw",
-                "peak_level",
-                "peak_hours",
-                F.transform(F.coalesce("_tp", F.array().cast("array<struct<rank:int,ts:timestamp,yhat_demand_mw:double>>")),
-                            lambda p: F.struct(p["ts"].alias("ts"), p["yhat_demand_mw"].alias("yhat_demand_mw"))).alias("top_peaks"),
-                "explanation",
+            F.when(
+                F.col("has_thresholds"),
+                F.struct(
+                    "threshold_mw", "peak_level", "peak_hours",
+                    F.transform(tops, lambda t: F.struct(t["ts"].alias("ts"), t["yhat_demand_mw"].alias("yhat_demand_mw"))).alias("top_peaks"),
+                    "explanation",
+                ),
             ).alias("demand"),
-            F.struct(
-                "forecast_ts",
-                "predicted_price",
-                "regime",
-                "regime_reason",
-                "volatility_flag",
-                "volatility_reason",
-                "last_observed_ts",
-                "last_observed_price",
-                F.concat_ws(" ", "regime_reason", "volatility_reason").alias("explanation"),
+            F.when(
+                F.col("has_thresholds") & has_price,
+                F.struct(
+                    "forecast_ts", "predicted_price", "regime", "regime_reason", "volatility_flag", "volatility_reason",
+                    "last_observed_ts", "last_observed_price",
+                    F.concat_ws(" ", "regime_reason", "volatility_reason").alias("explanation"),
+                ),
             ).alias("price"),
         ).alias("insights"),
-        recs_col.alias("recommendations"),
+        F.coalesce(recs, F.array().cast(
+            "array<struct<type:string,severity:string,message:string,why:string,evidence:"
+            "struct<peak_level:string,threshold_mw:double,peak_hours:array<timestamp>,forecast_ts:timestamp,"
+            "predicted_price:double,regime:string,volatility_flag:boolean,last_observed_ts:timestamp,last_observed_price:double>>>"
+        )).alias("recommendations"),
     )
 
 
