@@ -95,3 +95,9 @@ def edge_rows(
     order = F.col(ts).desc() if last else F.col(ts).asc()
     w = Window.partitionBy(*keys).orderBy(order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def first_days(df: DataFrame, days: int = 7, keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:
+    """Rows within the first ``days`` days of each series (from its first timestamp, inclusive)."""
+    d = df.withColumn("_start", F.min(ts).over(Window.partitionBy(*keys)))
+    return d.where(F.col(ts) <= F.col("_start") + F.expr(f"INTERVAL {days} DAYS")).drop("_start")

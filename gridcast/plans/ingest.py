@@ -197,6 +197,12 @@ def month_chunks(start: dt.date, end: dt.date) -> list[tuple[int, dt.date, dt.da
     return out
 
 
+def day_chunks(start: dt.date, end: dt.date) -> list[tuple[int, dt.date, dt.date]]:
+    """One chunk per day of ``[start, end]``; a reversed range gives no chunks (nothing to fetch)."""
+    n = (end - start).days + 1
+    return [(i + 1, start + dt.timedelta(days=i), start + dt.timedelta(days=i)) for i in range(max(n, 0))]
+
+
 def backfill_chunk_counts(
     spark: SparkSession, data_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END
 ) -> DataFrame:
