@@ -38,7 +38,7 @@ def duplicate_counts(df: DataFrame, keys: Sequence[str] = (KEY,), ts: str = TS)
 
 def continuity_breaks(df: DataFrame, keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:
     """Consecutive distinct timestamps of a series whose step is not exactly one hour."""
-    d = df.select(*keys, ts).repartition(*keys).distinct()
+    d = df.select(*keys, ts).distinct()
     w = Window.partitionBy(*keys).orderBy(ts)
     d = d.withColumn("prev_timestamp", F.lag(ts).over(w))
     d = d.where(F.col("prev_timestamp").isNotNull()).withColumn(
@@ -99,23 +99,26 @@ def price_profile(df: DataFrame, col: str = PRICE, keys: Sequence[str] = (KEY,),
     )
 
 
-def _steps(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+def _distinct_steps(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Distinct timestamps per series with their row count and the step (hours) from the previous one.
+
+    Repeated rows are counted first, with partial aggregation, so the window
+    only ever sees one row per (series, timestamp).
+    """
+    d = df.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(*keys).orderBy(ts)
-    return df.withColumn("_step", hours_between(F.lag(ts).over(w), F.col(ts)))
+    return d.withColumn("_step", hours_between(F.lag(ts).over(w), F.col(ts)))
 
 
 def gap_stats(df: DataFrame, keys: Sequence[str] = (KEY,), ts: str = TS, tolerance_hours: float = 1.01) -> DataFrame:
     """Largest step in hours (0 for a single row) and the number of steps above ``tolerance_hours``.
 
-    Repeated timestamps are kept and count as 0-hour steps.
+    Repeated timestamps count as 0-hour steps, which never raise the maximum
+    above 0 or count as gaps.
     """
-    return (
-        _steps(df.select(*keys, ts), keys, ts)
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(F.max("_step"), F.lit(0.0)).alias("max_gap_hours"),
-            F.count_if(F.col("_step") > tolerance_hours).alias("gaps"),
-        )
+    return _distinct_steps(df, keys, ts).groupBy(*keys).agg(
+        F.coalesce(F.max("_step"), F.lit(0.0)).alias("max_gap_hours"),
+        F.count_if(F.col("_step") > tolerance_hours).alias("gaps"),
     )
 
 
@@ -125,33 +128,36 @@ def spike_counts(df: DataFrame, col: str = PRICE, keys: Sequence[str] = (KEY,),
     return df.groupBy(*keys).agg(*[F.count_if(v > t).alias(f"abs_gt_{t}") for t in thresholds])
 
 
-def conflict_flag(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (KEY,), ts: str = TS) -> Column:
-    """Per-series flag: two different rows share a timestamp (NULLs compare equal)."""
-    w = Window.partitionBy(*keys).orderBy(ts, *cols)
-    same_ts = F.lag(ts).over(w) == F.col(ts)
-    same_row = F.lit(True)
-    for c in cols:
-        same_row = same_row & F.col(c).eqNullSafe(F.lag(c).over(w))
-    return F.coalesce(same_ts & ~same_row, F.lit(False))
-
-
-def without_conflicts(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:
-    """Drop series holding two different rows for one timestamp; identical repeats stay."""
-    d = df.withColumn("_c", conflict_flag(df, cols, keys, ts))
-    d = d.withColumn("_bad", F.max("_c").over(Window.partitionBy(*keys)))
-    return d.where(~F.col("_bad")).drop("_c", "_bad")
-
-
 def target_feasibility(df: DataFrame, col: str = PRICE, keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:
-    """Rows whose next row's price is missing (the last row always is), count and percent per series."""
+    """Rows whose next row's price is missing (the last row always is), count and percent per series.
+
+    Series where two different rows share a timestamp give no row; identical
+    repeats stay rows.  Per (series, timestamp) the copies are counted first:
+    all but the last copy have an identical next row, and the last copy's
+    next row is the next timestamp's.
+    """
     measures = [c for c in df.columns if c not in (*keys, ts)]
-    d = without_conflicts(df, measures, keys, ts)
+    per_ts = df.groupBy(*keys, ts).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.count_distinct(F.struct(*[F.col(c) for c in measures])).alias("_versions"),
+        F.first(col).alias("_p"),
+    )
     w = Window.partitionBy(*keys).orderBy(ts)
-    d = d.withColumn("_next", F.lead(col).over(w))
-    return d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_next").isNull()).alias("missing_target"),
-    ).withColumn("missing_pct", F.lit(100.0) * F.col("missing_target") / F.col("rows"))
+    per_ts = per_ts.withColumn("_next", F.lead("_p").over(w))
+    missing = F.when(F.col("_p").isNull(), F.col("_copies") - 1).otherwise(F.lit(0)) + F.when(
+        F.col("_next").isNull(), 1
+    ).otherwise(0)
+    g = per_ts.groupBy(*keys).agg(
+        F.sum("_copies").alias("rows"),
+        F.sum(missing).alias("missing_target"),
+        F.max("_versions").alias("_v"),
+    )
+    return g.where(F.col("_v") == 1).select(
+        *keys,
+        F.col("rows").cast("long").alias("rows"),
+        F.col("missing_target").cast("long").alias("missing_target"),
+        (F.lit(100.0) * F.col("missing_target") / F.col("rows")).alias("missing_pct"),
+    )
 
 
 def quality_flags(
@@ -165,17 +171,15 @@ def quality_flags(
 ) -> DataFrame:
     """Raised flags per series: duplicates, missing_gt_1pct, gaps, tail_gt_200."""
     v = nan_to_null(F.col(col))
-    s = _steps(df.select(*keys, ts, v.alias("_v")), keys, ts)
-    agg = s.groupBy(*keys).agg(
+    values = df.groupBy(*keys).agg(
         (F.count(F.lit(1)) > F.count_distinct(ts)).alias("duplicates"),
-        (F.lit(100.0) * F.count_if(F.col("_v").isNull()) / F.count(F.lit(1)) > missing_pct_limit).alias(
-            "missing_gt_1pct"
-        ),
-        F.coalesce(F.max(F.col("_step") > gap_hours), F.lit(False)).alias("gaps"),
-        F.coalesce(
-            (F.percentile("_v", 0.99) - F.percentile("_v", 0.5)) > tail_limit, F.lit(False)
-        ).alias("tail_gt_200"),
+        (F.lit(100.0) * F.count_if(v.isNull()) / F.count(F.lit(1)) > missing_pct_limit).alias("missing_gt_1pct"),
+        F.coalesce((F.percentile(v, 0.99) - F.percentile(v, 0.5)) > tail_limit, F.lit(False)).alias("tail_gt_200"),
+    )
+    steps = _distinct_steps(df, keys, ts).groupBy(*keys).agg(
+        F.coalesce(F.max(F.col("_step") > gap_hours), F.lit(False)).alias("gaps")
     )
+    agg = values.join(steps, list(keys))
     flags = ["duplicates", "missing_gt_1pct", "gaps", "tail_gt_200"]
     raised = F.array_compact(F.array(*[F.when(F.col(f), F.lit(f)) for f in flags]))
     return agg.select(*keys, F.explode(raised).alias("flag"))

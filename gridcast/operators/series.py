@@ -9,9 +9,9 @@ replaces.
 
 Size bound of a window partition: :func:`clean_snapshot` keeps at most one row
 per ``(zone, hour)``, so a partition holds at most the number of hours in the
-series span (17,544 rows for two years), however many rows the table has.
-Data volume grows with the number of series, which hash partitioning spreads
-over tasks.
+series span (17,544 rows for two years), however many rows or copies the
+table has.  Data volume grows with the number of series, which hash
+partitioning spreads over tasks.
 """
 
 from __future__ import annotations
@@ -33,11 +33,12 @@ def clean_snapshot(df: DataFrame, keys: Sequence[str] = (KEY,), ts: str = TS) ->
     """NaN as NULL, exact repeated rows once, and series with a conflicting repeat removed.
 
     A series where two different rows share a timestamp has no trustworthy
-    order, so it yields no rows.  The input is hash-partitioned on the keys
-    once; de-duplication, conflict detection and every later series window
-    reuse that partitioning.
+    order, so it yields no rows.  Exact copies are collapsed first, with
+    map-side partial aggregation, so even a huge group of copies never
+    reaches one task; the distinct rows are then partitioned by zone once,
+    and conflict detection and every later series window reuse that.
     """
-    d = without_nan(df).repartition(*keys).dropDuplicates()
+    d = without_nan(df).dropDuplicates()
     w = series_window(keys, ts)
     same_ts = F.coalesce(F.lag(ts).over(w) == F.col(ts), F.lit(False))
     d = d.withColumn("_same_ts", same_ts)
