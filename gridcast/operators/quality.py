@@ -281,3 +281,25 @@ def freshness(df: DataFrame, table_name: str, keys: Sequence[str] = (KEY,), ts:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")
     ).select(F.lit(table_name).alias("table_name"), *keys, "rows", "first_ts", "last_ts")
+
+
+def hourly_coverage(df: DataFrame, table_name: str, keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:
+    """Share of the hours between a series' first and last hour that are present in a table.
+
+    ``expected_hours`` counts every hour from first to last inclusive;
+    ``present_hours`` the distinct hours stored; repeats count once.
+    """
+    d = df.select(*keys, F.date_trunc("hour", ts).alias("_h")).distinct()
+    g = d.groupBy(*keys).agg(
+        F.min("_h").alias("first_ts"), F.max("_h").alias("last_ts"), F.count(F.lit(1)).alias("present_hours")
+    )
+    expected = (hours_between(F.col("first_ts"), F.col("last_ts")) + 1).cast("long")
+    return g.select(
+        F.lit(table_name).alias("table_name"),
+        *keys,
+        "first_ts",
+        "last_ts",
+        expected.alias("expected_hours"),
+        "present_hours",
+        (F.lit(100.0) * F.col("present_hours") / expected).alias("coverage_pct"),
+    )

@@ -76,6 +76,16 @@ def freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly coverage per stored table and zone: present hours against the hours between first and last."""
+    use_utc(spark)
+    parts = [qc.hourly_coverage(read_table(spark, data_dir, t), t) for t in ("hourly_snapshot", "grid_load", "weather")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def snapshot_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """SHA-256 of each frozen snapshot file."""
     path = table_path(data_dir, SNAPSHOT)
@@ -268,3 +278,11 @@ SNAPSHOT_VALIDATION_SQL = q.with_ctes(
         for c, s in qc.VALIDATION_CHECKS
     ),
 )
+
+COVERAGE_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, zone_id, min(h) AS first_ts, max(h) AS last_ts,
+  CAST((epoch(max(h)) - epoch(min(h))) / 3600 + 1 AS BIGINT) AS expected_hours, count(*) AS present_hours,
+  100.0 * count(*) / ((epoch(max(h)) - epoch(min(h))) / 3600 + 1) AS coverage_pct
+FROM (SELECT DISTINCT zone_id, date_trunc('hour', timestamp) AS h FROM {t}) GROUP BY zone_id"""
+    for t in ("hourly_snapshot", "grid_load", "weather")
+)

@@ -21,6 +21,7 @@ CASES = {
     "timestamps": (qp.timestamp_report, qp.TIMESTAMP_REPORT_SQL, ["source", "location"]),
     "freshness": (qp.freshness_report, qp.FRESHNESS_REPORT_SQL, ["table_name", "zone_id"]),
     "validation": (qp.snapshot_validation, qp.SNAPSHOT_VALIDATION_SQL, ["zone_id", "check"]),
+    "coverage": (qp.coverage_report, qp.COVERAGE_REPORT_SQL, ["table_name", "zone_id"]),
 }
 
 
