@@ -126,20 +126,70 @@ def run_streams(
         q.awaitTermination()
 
 
+WINNERS = {"grid": _grid_winners, "price": _price_winners, "weather": _weather_winners}
+
+
+def _latest_compaction(spark: SparkSession, root: str, source: str) -> tuple[DataFrame | None, int]:
+    try:
+        comp = spark.read.parquet(f"{root}/compacted/{source}")
+    except Exception:
+        return None, -1
+    upto = comp.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return comp.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def current_winners(spark: SparkSession, root: str, source: str) -> DataFrame:
+    """Winning record per key: the latest compaction plus the candidates of later batches.
+
+    Only candidate folders newer than the compaction are read (partition
+    pruning on ``epoch``).
+    """
+    base, upto = _latest_compaction(spark, root, source)
+    cand = spark.read.parquet(f"{root}/candidates/{source}")
+    newer = cand.where(F.col("epoch") > upto).drop("epoch")
+    rows = newer if base is None else base.unionByName(newer)
+    return WINNERS[source](rows)
+
+
+def compact(spark: SparkSession, root: str) -> dict[str, int]:
+    """Fold every source's candidates into a new winners table ``compacted/<source>/upto=<epoch>``.
+
+    Winners keep their ordering fields, so a batch that arrives later with
+    older data still loses to them.  Existing folders are left in place;
+    readers use the newest compaction.  Returns the last folded epoch per source.
+    """
+    done = {}
+    for source in SOURCES:
+        try:
+            cand = spark.read.parquet(f"{root}/candidates/{source}")
+        except Exception:
+            continue
+        last = cand.agg(F.max("epoch")).first()[0]
+        if last is None:
+            continue
+        _, upto = _latest_compaction(spark, root, source)
+        if int(last) <= upto:
+            done[source] = upto
+            continue
+        winners = current_winners(spark, root, source)
+        winners.write.mode("overwrite").parquet(f"{root}/compacted/{source}/upto={int(last)}")
+        done[source] = int(last)
+    return done
+
+
 def materialize(spark: SparkSession, root: str, stored_grid: DataFrame, stored_weather: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold all candidates into the stored tables; the same merges as the batch jobs."""
-    grid_c = spark.read.parquet(f"{root}/candidates/grid").drop("epoch")
-    gw = _grid_winners(grid_c)
+    """Fold the current winners into the stored tables; the same merges as the batch jobs."""
+    gw = current_winners(spark, root, "grid")
     incoming_grid = gw.groupBy(KEY, TS).agg(
         F.max_by("respondent", up.arrival_order()).alias("region"),
         F.max_by("value", F.when(F.col("type") == "D", up.arrival_order())).alias("demand_mw"),
         F.max_by("value", F.when(F.col("type") == "DF", up.arrival_order())).alias("demand_forecast_mw"),
     )
-    price_c = spark.read.parquet(f"{root}/candidates/price").drop("epoch")
-    incoming_price = _price_winners(price_c).select(KEY, TS, F.col("lmp").alias("price_per_mwh"))
+    incoming_price = current_winners(spark, root, "price").select(KEY, TS, F.col("lmp").alias("price_per_mwh"))
     grid = up.merge_prices(up.merge_grid(stored_grid, incoming_grid), incoming_price)
-    weather_c = spark.read.parquet(f"{root}/candidates/weather").drop("epoch")
-    weather = up.merge_weather(stored_weather, _weather_winners(weather_c))
+    weather = up.merge_weather(stored_weather, current_winners(spark, root, "weather").drop("fetched_at", "page_id"))
     return grid, weather
 
 

@@ -71,6 +71,7 @@ def test_stream_resumes_when_more_files_land(spark, root_dir):
         os.link(os.path.join(full, f), os.path.join(partial, f))
     root = tempfile.mkdtemp(prefix="stream-state-")
     st.run_streams(spark, _landing_map(partial), root)
+    assert set(st.compact(spark, root)) == {"grid", "price", "weather"}
     for f in files:
         if f not in first_batch:
             os.link(os.path.join(full, f), os.path.join(partial, f))
