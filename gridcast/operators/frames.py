@@ -21,7 +21,6 @@ from gridcast.operators.series import (
     trailing_mean,
 )
 from gridcast.schemas import (
-    CALENDAR_FEATURES,
     DEMAND_FEATURES,
     DEMAND_LAGS,
     DEMAND_TARGET,
@@ -165,7 +164,6 @@ def hourly_features(
 
 
 __all__ = [
-    "CALENDAR_FEATURES",
     "calendar_features",
     "demand_features",
     "demand_training_frame",

@@ -16,7 +16,7 @@ from gridcast.operators import decisions as dc
 from gridcast.plans import oracle_sql as q
 from gridcast.plans.common import clean
 from gridcast.schemas import KEY
-from gridcast.session import run_dir, write_and_reload
+from gridcast.session import run_dir
 
 FORECAST_POINT = "struct<feature_ts:timestamp,forecast_ts:timestamp,yhat_demand_mw:double>"
 PRICE_POINT = "struct<feature_ts:timestamp,forecast_ts:timestamp,yhat_price_per_mwh:double>"

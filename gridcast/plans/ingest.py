@@ -20,7 +20,7 @@ from gridcast.session import run_dir, use_utc
 from gridcast.sources import raw
 from gridcast.sources.sinks import log_steps, replace_table
 from gridcast.sources.tables import read_table
-from gridcast.schemas import GRID_COLUMNS, KEY, TS, WEATHER_COLUMNS
+from gridcast.schemas import GRID_COLUMNS, KEY, TS
 
 LOOKBACK_NOW = "2024-01-20 10:37:00"
 BACKFILL_START = "2024-01-31"
