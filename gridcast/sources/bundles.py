@@ -94,3 +94,21 @@ def headline(doc: Column, fallback: str = "No recommendation available") -> Colu
     msgs = F.transform(F.coalesce(doc["recommendations"], F.array().cast("array<struct<message:string>>")), lambda r: r["message"])
     pricey = F.filter(msgs, lambda m: F.lower(m).contains("price"))
     return F.coalesce(F.try_element_at(pricey, F.lit(1)), F.try_element_at(msgs, F.lit(1)), F.lit(fallback))
+
+
+def bundle_files(spark, folder: str, glob: str = "*.json") -> DataFrame:
+    """Bundle documents stored as JSON files in ``folder``, one row per file.
+
+    Columns match the bundles table: ``bundle_id`` (a hash of the path),
+    ``zone_id`` (from the document), ``file_name``, ``modified_at`` (file
+    modification time) and ``body`` (the whole file text).  Files are read
+    whole, one per row, so each must fit in a task's memory.
+    """
+    raw = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True).text(folder, wholetext=True)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("bundle_id"),
+        F.get_json_object("value", "$.zone_id").alias("zone_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"),
+    )

@@ -60,3 +60,25 @@ def test_three_layouts_and_bad_points(spark):
     assert [got[i]["p"] for i in (1, 2, 3)] == [42.0, 30.0, 20.0]
     assert got[1]["h"] == "PRICE high"
     assert got[2]["h"] == "No recommendation available"
+
+
+def test_bundle_files_pick_newest_by_modification_time(spark):
+    import os
+    import tempfile
+
+    d = tempfile.mkdtemp(prefix="bundles-")
+    # Made-up bundle files: the older stamp in the name is the newer file.
+    docs = {
+        "bundle_20240102T000000Z.json": ({"zone_id": "Z", "generated_at_utc": "2024-01-02T00:00:00+00:00"}, 1_700_000_000),
+        "bundle_20240101T000000Z.json": ({"zone_id": "Z", "generated_at_utc": "2024-01-01T00:00:00+00:00"}, 1_700_000_500),
+        "forecasts_only_20240103T000000Z.json": ({"zone_id": "Z"}, 1_700_001_000),
+    }
+    for name, (body, mtime) in docs.items():
+        path = os.path.join(d, name)
+        with open(path, "w") as fh:
+            json.dump(body, fh, indent=2)
+        os.utime(path, (mtime, mtime))
+    files = bd.bundle_files(spark, d)
+    assert files.count() == 3
+    latest = bd.latest_per_zone(files).collect()
+    assert [r["file_name"] for r in latest] == ["bundle_20240101T000000Z.json"]
