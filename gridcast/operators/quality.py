@@ -303,3 +303,16 @@ def hourly_coverage(df: DataFrame, table_name: str, keys: Sequence[str] = (KEY,)
         "present_hours",
         (F.lit(100.0) * F.col("present_hours") / expected).alias("coverage_pct"),
     )
+
+
+def order_breaks(df: DataFrame, order_col: str, keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:
+    """Per series, the number of rows whose timestamp is earlier than the previous row's in stored order.
+
+    ``order_col`` is the stored (arrival) order, e.g. a landing id; Spark has
+    no row order of its own.
+    """
+    w = Window.partitionBy(*keys).orderBy(order_col)
+    d = df.withColumn("_prev", F.lag(ts).over(w))
+    return d.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(ts) < F.col("_prev")).alias("decreases")
+    ).withColumn("ordered", F.col("decreases") == 0)

@@ -114,9 +114,18 @@ def merge_weather(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return j.select(TS, KEY, *[F.when(inc, F.col(f"_{m}")).otherwise(F.col(m)).alias(m) for m in WEATHER_MEASURES])
 
 
-def hourly_base(grid: DataFrame, weather: DataFrame) -> DataFrame:
-    """Demand, price and weather side by side per zone-hour; partial rows are kept."""
-    g = grid.select(TS, KEY, "demand_mw", "demand_forecast_mw", "price_per_mwh").dropDuplicates([TS, KEY])
+def hourly_base(grid: DataFrame, weather: DataFrame, zone_aliases: dict[str, str] | None = None) -> DataFrame:
+    """Demand, price and weather side by side per zone-hour; partial rows are kept.
+
+    ``zone_aliases`` maps grid zone ids to the ids the weather table uses
+    (e.g. when a system-wide series is stored under two names); zones not in
+    the map are kept as they are.
+    """
+    g = grid.select(TS, KEY, "demand_mw", "demand_forecast_mw", "price_per_mwh")
+    if zone_aliases:
+        m = F.create_map(*[x for k, v in zone_aliases.items() for x in (F.lit(k), F.lit(v))])
+        g = g.withColumn(KEY, F.coalesce(m[F.col(KEY)], F.col(KEY)))
+    g = g.dropDuplicates([TS, KEY])
     w = weather.select(*WEATHER_COLUMNS).dropDuplicates([TS, KEY])
     return g.join(w, [TS, KEY], "full_outer").select(
         TS, KEY, "demand_mw", "demand_forecast_mw", "price_per_mwh", *WEATHER_MEASURES

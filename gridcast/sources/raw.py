@@ -78,3 +78,36 @@ def zone_price_rows(prices: DataFrame) -> DataFrame:
         F.date_trunc("hour", parse_offset_time("time_text")).alias("timestamp"),
         nan_to_null(F.col("lmp")).alias("lmp"),
     ).where(F.col("timestamp").isNotNull())
+
+
+GRID_PAGE_SCHEMA = "struct<response:struct<total:string,data:array<struct<period:string,type:string,value:string>>>>"
+WEATHER_PAGE_SCHEMA = (
+    "struct<timezone:string,hourly:struct<time:array<string>,temperature_2m:array<double>,"
+    "relative_humidity_2m:array<double>,wind_speed_10m:array<double>,precipitation:array<double>>>"
+)
+
+
+def grid_pages_to_records(pages: DataFrame, page_size: int = 5000) -> DataFrame:
+    """Landed grid API pages (JSON text in ``body``) to one record per ``response.data`` element.
+
+    ``pages`` carries ``batch_id``, ``fetched_at``, ``respondent``,
+    ``zone_id``, ``page_no`` and ``body``.  Each record keeps its place
+    (``page_offset`` = page number times the page size, ``position`` within
+    the page) so latest-wins selection can prefer the first record of a
+    batch.  An empty or unreadable page gives no records.
+    """
+    doc = F.from_json("body", GRID_PAGE_SCHEMA)
+    return pages.select(
+        "batch_id", "fetched_at", "respondent", "zone_id",
+        (F.col("page_no") * F.lit(page_size)).cast("int").alias("page_offset"),
+        F.posexplode(doc["response"]["data"]).alias("position", "r"),
+    ).select(
+        "batch_id", "fetched_at", "respondent", "zone_id", "page_offset", F.col("position").cast("int").alias("position"),
+        F.col("r.period").alias("period"), F.col("r.type").alias("type"), F.col("r.value").alias("value"),
+    )
+
+
+def weather_json_to_pages(raw: DataFrame) -> DataFrame:
+    """Weather API responses (JSON text in ``body``) to the page layout :func:`parse_weather_pages` reads."""
+    doc = F.from_json("body", WEATHER_PAGE_SCHEMA)
+    return raw.select("page_id", "zone_id", "fetched_at", doc["timezone"].alias("timezone"), doc["hourly"].alias("hourly"))
