@@ -71,3 +71,18 @@ def test_small_upsert_policies(spark):
     price_new = stored.selectExpr("zone_id", "timestamp", "35.0 AS price_per_mwh")
     p = up.merge_prices(stored, price_new).first()
     assert p["demand_mw"] == 100.0 and p["price_per_mwh"] == 35.0
+
+
+def test_grid_ingest_logs_one_row_per_step_with_drop_counts(spark, root_dir):
+    import duckdb
+
+    d = os.path.join(root_dir, "sf0.01")
+    out = ig.grid_ingest(spark, d)
+    base = out.inputFiles()[0].rsplit("/grid_load/", 1)[0]
+    log = {r["step_name"]: r for r in spark.read.parquet(f"{base}/ingestion_runs").collect()}
+    assert set(log) == {"parse", "upsert"} and all(r["status"] == "success" for r in log.values())
+    bad = duckdb.sql(
+        f"SELECT count(*) FROM read_parquet('{d}/grid_obs.parquet') WHERE period IS NULL "
+        "OR NOT regexp_full_match(period, '\\d{4}-\\d{2}-\\d{2}T\\d{2}') OR try_strptime(period, '%Y-%m-%dT%H') IS NULL"
+    ).fetchall()[0][0]
+    assert f"dropped for period {bad}," in log["parse"]["message"]

@@ -47,3 +47,16 @@ def test_checksum_is_sha256_of_file(spark, root_dir):
     row = qp.snapshot_checksums(spark, d).first()
     with open(os.path.join(d, "hourly_snapshot.parquet"), "rb") as fh:
         assert row["sha256"] == hashlib.sha256(fh.read()).hexdigest()
+
+
+def test_validation_summary_has_verdict_shape_and_checksums(spark, root_dir):
+    import os
+
+    d = os.path.join(root_dir, "sf0.01")
+    findings = qp.snapshot_validation(spark, d)
+    base = findings.inputFiles()[0].rsplit("/findings/", 1)[0]
+    s = spark.read.parquet(f"{base}/summary").first()
+    failing = findings.where("severity = 'fail' AND NOT passed").count()
+    assert s["verdict"] == ("fail" if failing else "pass")
+    assert s["rows"] == spark.read.parquet(os.path.join(d, "hourly_snapshot.parquet")).count()
+    assert s["zones"] > 0 and len(s["checksums"]) == 1 and len(s["checksums"][0]["sha256"]) == 64
