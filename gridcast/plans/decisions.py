@@ -56,13 +56,14 @@ def _stamp() -> str:
 
 
 def write_bundles(df: DataFrame, spark: SparkSession, job: str, prefix: str) -> DataFrame:
-    """Write one JSON document per zone under a UTC-stamped name; NULL fields are kept.
+    """Write one JSON document per zone (one per line) under a UTC-stamped name; NULL fields are kept.
 
-    Each zone's document lands in its own folder (``<prefix>_<stamp>.json/zone_id=<zone>/``).
+    Documents share part files rather than getting a folder per zone, which
+    would mean millions of small files for millions of meters.
     """
     path = f"{run_dir(spark, job)}/{prefix}_{_stamp()}.json"
-    df.write.mode("overwrite").partitionBy(KEY).option("ignoreNullFields", "false").json(path)
-    return spark.read.schema(df.schema).json(path).select(*df.columns)
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(df.schema).json(path)
 
 
 def _price_list(z: DataFrame) -> Column:
