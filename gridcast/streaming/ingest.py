@@ -126,6 +126,35 @@ def run_streams(
         q.awaitTermination()
 
 
+def start_streams(
+    spark: SparkSession,
+    landing: dict[str, tuple[str, str]],
+    root: str,
+    every: str = "1 hour",
+    max_files: int | None = None,
+) -> list:
+    """Start the three source streams concurrently on a processing-time trigger (e.g. hourly polling).
+
+    Returns the running ``StreamingQuery`` handles; stop them with ``stop()``.
+    The same checkpoints as :func:`run_streams` are used, so both modes can
+    be mixed on one ``root``.
+    """
+    queries = []
+    for source in SOURCES:
+        if source not in landing:
+            continue
+        folder, glob = landing[source]
+        queries.append(
+            landed_stream(spark, folder, glob, max_files)
+            .writeStream.queryName(f"gridcast_{source}_ingest")
+            .foreachBatch(fold_batch(root, source))
+            .option("checkpointLocation", f"{root}/checkpoints/{source}")
+            .trigger(processingTime=every)
+            .start()
+        )
+    return queries
+
+
 WINNERS = {"grid": _grid_winners, "price": _price_winners, "weather": _weather_winners}
 
 

@@ -84,3 +84,22 @@ def test_query_wrapper_equals_batch(spark, root_dir):
     data_dir = os.path.join(root_dir, "sf0.001")
     got = ig.hourly_ingest_stream(spark, data_dir)
     check(got, ig.GRID_THEN_PRICE_SQL, data_dir, keys=["timestamp", "zone_id"])
+
+
+def test_continuous_streams_start_drain_and_stop(spark, root_dir):
+    data_dir = os.path.join(root_dir, "sf0.001")
+    landing = _landing(data_dir, parts=2, reverse=False)
+    root = tempfile.mkdtemp(prefix="stream-state-")
+    queries = st.start_streams(spark, _landing_map(landing), root, every="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    grid, _ = st.materialize(
+        spark, root,
+        spark.read.parquet(os.path.join(data_dir, "grid_load.parquet")),
+        spark.read.parquet(os.path.join(data_dir, "weather.parquet")),
+    )
+    check(grid, ig.GRID_THEN_PRICE_SQL, data_dir, keys=["timestamp", "zone_id"])
