@@ -51,8 +51,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Grouped Pandas functions are pickled by reference to their module, so
-    executors need the package; this zips it on the driver and registers it
-    with ``addPyFile``, which distributes it like ``--py-files``.
+    executors need the package.  In local mode it is zipped into a driver
+    temporary folder; on a cluster it is zipped below the shared folder when
+    that is a filesystem path, and otherwise the deployment must ship it
+    (``--py-files`` or an installed package).  ``addPyFile`` distributes the
+    zip like ``--py-files``.
     """
     import os
     import tempfile
@@ -61,11 +64,20 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="gridcast-pyfiles-")
+    else:
+        shared = spark.conf.get("spark.checkpoint.dir", "") or ""
+        if "://" in shared and not shared.startswith("file:"):
+            _SHIPPED.add(sc.applicationId)
+            return
+        folder = os.path.join(shared.replace("file://", "").replace("file:", ""), "gridcast", "pyfiles", sc.applicationId)
+        os.makedirs(folder, exist_ok=True)
     import gridcast
 
     pkg = os.path.dirname(os.path.abspath(gridcast.__file__))
     base = os.path.dirname(pkg)
-    path = os.path.join(tempfile.mkdtemp(prefix="gridcast-pyfiles-"), "gridcast.zip")
+    path = os.path.join(folder, "gridcast.zip")
     with zipfile.ZipFile(path, "w") as z:
         for dirpath, _, files in os.walk(pkg):
             for f in files:
