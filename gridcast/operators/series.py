@@ -1,11 +1,12 @@
 """Keyed hourly series: cleaning and row-offset window features.
 
 Every series operator uses one window specification,
-``partitionBy(keys).orderBy(timestamp)``.  Catalyst plans one exchange on the
-keys and one sort, and every lag, lead and rolling statistic of a frame is
+``partitionBy(keys).orderBy(timestamp)``.  After copies are collapsed,
+Catalyst plans one exchange on the keys and one sort, and every lag, lead
+and rolling statistic of a frame is
 computed in that same stage.  Offsets count rows, not hours: across a gap in
-the data ``lag 24`` is 24 rows back, so features mean the same thing
-whether or not hours are missing.
+the data ``lag 24`` is 24 rows back, not 24 hours; training and serving use
+the same definition.
 
 Size bound of a window partition: :func:`clean_snapshot` keeps at most one row
 per ``(zone, hour)``, so a partition holds at most the number of hours in the
