@@ -67,12 +67,12 @@ def merge_grid(stored: DataFrame, incoming: DataFrame, source: str = GRID_SOURCE
     rows sharing a key are copies, so they are collapsed on the key, which
     is also the join's partitioning: one exchange per side.
     """
-    s = stored.select(*GRID_COLUMNS).dropDuplicates([TS, KEY])
+    s = stored.select(*GRID_COLUMNS).dropDuplicates([KEY, TS])
     i = incoming.select(
         KEY, TS, F.col("region").alias("_r"), F.col("demand_mw").alias("_d"),
         F.col("demand_forecast_mw").alias("_f"), F.lit(True).alias("_in"),
     )
-    j = s.join(i, [TS, KEY], "full_outer")
+    j = s.join(i, [KEY, TS], "full_outer")
     inc = F.coalesce(F.col("_in"), F.lit(False))
     return j.select(
         TS,
@@ -90,9 +90,9 @@ def merge_prices(stored: DataFrame, incoming: DataFrame, source: str = PRICE_SOU
 
     Region, demand and forecast are kept on matched rows and NULL on inserted ones.
     """
-    s = stored.select(*GRID_COLUMNS).dropDuplicates([TS, KEY]).withColumn("_st", F.lit(True))
+    s = stored.select(*GRID_COLUMNS).dropDuplicates([KEY, TS]).withColumn("_st", F.lit(True))
     i = incoming.select(KEY, TS, F.col("price_per_mwh").alias("_p"), F.lit(True).alias("_in"))
-    j = s.join(i, [TS, KEY], "full_outer")
+    j = s.join(i, [KEY, TS], "full_outer")
     inc = F.coalesce(F.col("_in"), F.lit(False))
     return j.select(
         TS,
@@ -107,9 +107,9 @@ def merge_prices(stored: DataFrame, incoming: DataFrame, source: str = PRICE_SOU
 
 def merge_weather(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert weather: an incoming hour replaces all four measures, even with NULL."""
-    s = stored.select(*WEATHER_COLUMNS).dropDuplicates([TS, KEY])
+    s = stored.select(*WEATHER_COLUMNS).dropDuplicates([KEY, TS])
     i = incoming.select(KEY, TS, *[F.col(m).alias(f"_{m}") for m in WEATHER_MEASURES], F.lit(True).alias("_in"))
-    j = s.join(i, [TS, KEY], "full_outer")
+    j = s.join(i, [KEY, TS], "full_outer")
     inc = F.coalesce(F.col("_in"), F.lit(False))
     return j.select(TS, KEY, *[F.when(inc, F.col(f"_{m}")).otherwise(F.col(m)).alias(m) for m in WEATHER_MEASURES])
 
@@ -125,8 +125,8 @@ def hourly_base(grid: DataFrame, weather: DataFrame, zone_aliases: dict[str, str
     if zone_aliases:
         m = F.create_map(*[x for k, v in zone_aliases.items() for x in (F.lit(k), F.lit(v))])
         g = g.withColumn(KEY, F.coalesce(m[F.col(KEY)], F.col(KEY)))
-    g = g.dropDuplicates([TS, KEY])
-    w = weather.select(*WEATHER_COLUMNS).dropDuplicates([TS, KEY])
-    return g.join(w, [TS, KEY], "full_outer").select(
+    g = g.dropDuplicates([KEY, TS])
+    w = weather.select(*WEATHER_COLUMNS).dropDuplicates([KEY, TS])
+    return g.join(w, [KEY, TS], "full_outer").select(
         TS, KEY, "demand_mw", "demand_forecast_mw", "price_per_mwh", *WEATHER_MEASURES
     )

@@ -62,7 +62,7 @@ def merged_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly feature table from stored grid demand (not written)."""
-    grid = _t(spark, data_dir, "grid_load").select(*GRID_COLUMNS).dropDuplicates([TS, KEY])
+    grid = _t(spark, data_dir, "grid_load").select(*GRID_COLUMNS).dropDuplicates([KEY, TS])
     return hourly_features(grid)
 
 
