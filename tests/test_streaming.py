@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from gridcast.plans import ingest as ig
 from gridcast.streaming import ingest as st
@@ -103,3 +104,42 @@ def test_continuous_streams_start_drain_and_stop(spark, root_dir):
         spark.read.parquet(os.path.join(data_dir, "weather.parquet")),
     )
     check(grid, ig.GRID_THEN_PRICE_SQL, data_dir, keys=["timestamp", "zone_id"])
+
+
+def test_folding_batch_winners_in_any_order_equals_one_pass(spark):
+    import datetime as dt
+    import random
+
+    from gridcast.operators import upsert as up
+    from gridcast.sources import raw as rw
+
+    for seed in (1, 2, 3):
+        rnd = random.Random(seed)
+        rows = []
+        for obs in range(200):
+            batch = rnd.randint(1, 6)
+            rows.append((
+                obs, batch, dt.datetime(2024, 1, 1 + batch % 3), "R", f"Z{rnd.randint(1, 2)}",
+                rnd.randint(0, 1) * 5000, obs, f"2024-01-01T{rnd.randint(0, 3):02d}",
+                rnd.choice(["D", "DF", "NG"]), rnd.choice([str(rnd.randint(1, 999)), "", "NaN", " 12 "]), "MWh",
+            ))
+        schema = ("obs_id long, batch_id long, fetched_at timestamp, respondent string, zone_id string, page_offset int, "
+                  "position int, period string, type string, value string, value_units string")
+        obs_df = spark.createDataFrame(rows, schema)
+        one_pass = up.latest_grid_values(rw.demand_records(rw.parse_grid_records(obs_df, keep_respondent=True)))
+        batches = sorted({r[1] for r in rows})
+        rnd.shuffle(batches)
+        cands = None
+        for b in batches:
+            c = st.grid_candidates(obs_df.where(f"batch_id = {b}"))
+            cands = c if cands is None else st._grid_winners(cands.unionByName(c))
+        folded = st._grid_winners(cands).groupBy("zone_id", "timestamp").agg(
+            F.max_by("respondent", up.arrival_order()).alias("region")
+        )
+        assert folded.count() == one_pass.count()
+        g = st._grid_winners(cands)
+        for t in ("D", "DF"):
+            a = {(r["zone_id"], r["timestamp"]): r["value"] for r in g.where(f"type = '{t}'").collect()}
+            col = "demand_mw" if t == "D" else "demand_forecast_mw"
+            b = {(r["zone_id"], r["timestamp"]): r[col] for r in one_pass.where(f"{col} IS NOT NULL").collect()}
+            assert a == b, (seed, t)
