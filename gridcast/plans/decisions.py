@@ -51,6 +51,29 @@ def zone_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return dc.recommendations(zone_insights(spark, data_dir))
 
 
+def price_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical daily price shape per zone: mean and exact median price per local hour of day.
+
+    Hours are New York local time, the clock that flexible load follows.
+    ``rank_cheapest`` orders a zone's hours by mean price (1 = cheapest,
+    ties by hour), the shape price advice points to when it suggests moving
+    flexible use.
+    """
+    from pyspark.sql import Window
+
+    from gridcast.functions.calendar import calendar_parts
+
+    c = clean(spark, data_dir).where(F.col("price_per_mwh").isNotNull())
+    hour = calendar_parts("timestamp")["hour"]
+    g = c.groupBy(KEY, hour.alias("local_hour")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("price_per_mwh").alias("mean_price"),
+        F.median("price_per_mwh").alias("median_price"),
+    )
+    w = Window.partitionBy(KEY).orderBy(F.col("mean_price").asc(), F.col("local_hour").asc())
+    return g.withColumn("rank_cheapest", F.row_number().over(w))
+
+
 def _stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
@@ -232,3 +255,14 @@ SELECT zone_id, 2, CASE regime WHEN 'spike' THEN 'price_spike' WHEN 'high' THEN
 UNION ALL
 SELECT zone_id, 3, 'price_volatility', 'watch' FROM z WHERE flag""",
 )
+
+PRICE_HOUR_PROFILE_SQL = q.with_ctes(
+    q.CLEAN_SNAPSHOT
+    + """,
+h AS (
+  SELECT zone_id, CAST(hour(timezone('America/New_York', timestamp)) AS INTEGER) AS local_hour, count(*) AS rows,
+    avg(price_per_mwh) AS mean_price, median(price_per_mwh) AS median_price
+  FROM clean WHERE price_per_mwh IS NOT NULL GROUP BY ALL
+)""",
+    "SELECT *, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY mean_price, local_hour) AS INTEGER) AS rank_cheapest FROM h",
+)

@@ -18,6 +18,7 @@ CASES = {
     "regime": (dp.next_hour_regime, dp.NEXT_HOUR_REGIME_SQL, ["zone_id"], ["regime_reason"]),
     "volatility": (dp.volatility_report, dp.VOLATILITY_REPORT_SQL, ["zone_id"], ["volatility_reason"]),
     "recommendations": (dp.zone_recommendations, dp.ZONE_RECOMMENDATIONS_SQL, ["zone_id", "slot"], ["message", "why"]),
+    "price_hours": (dp.price_hour_profile, dp.PRICE_HOUR_PROFILE_SQL, ["zone_id", "local_hour"], []),
 }
 
 
