@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.values import utc_ts
+from gridcast.functions.values import parse_offset_time, utc_ts
 from gridcast.operators import upsert as up
 from gridcast.operators.frames import hourly_features
 from gridcast.session import run_dir, use_utc
@@ -111,6 +111,7 @@ def price_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         seen,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~zone).alias("not_zone"),
+        F.count_if(zone & parse_offset_time("time_text").isNull()).alias("bad_time"),
     )
     rows = raw.zone_price_rows(prices)
     merged = up.merge_prices(_t(spark, data_dir, "grid_load"), up.latest_prices(rows))
@@ -120,7 +121,7 @@ def price_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         spark,
         "price_ingest",
         [
-            ("filter", "success", f"rows {m['rows']}, not zone rows {m['not_zone']}", None),
+            ("filter", "success", f"rows {m['rows']}, not zone rows {m['not_zone']}, unparseable times {m['bad_time']}", None),
             ("upsert", "success", f"wrote {out_dir}/grid_load", None),
         ],
         f"{out_dir}/ingestion_runs",

@@ -86,3 +86,13 @@ def test_grid_ingest_logs_one_row_per_step_with_drop_counts(spark, root_dir):
         "OR NOT regexp_full_match(period, '\\d{4}-\\d{2}-\\d{2}T\\d{2}') OR try_strptime(period, '%Y-%m-%dT%H') IS NULL"
     ).fetchall()[0][0]
     assert f"dropped for period {bad}," in log["parse"]["message"]
+
+
+def test_price_ingest_logs_filter_and_parse_drops(spark, root_dir):
+    d = os.path.join(root_dir, "sf0.01")
+    out = ig.price_ingest(spark, d)
+    base = out.inputFiles()[0].rsplit("/grid_load/", 1)[0]
+    msg = {r["step_name"]: r["message"] for r in spark.read.parquet(f"{base}/ingestion_runs").collect()}["filter"]
+    prices = spark.read.parquet(os.path.join(d, "zonal_prices.parquet"))
+    not_zone = prices.where("lower(location_type) <> 'zone'").count()
+    assert f"not zone rows {not_zone}," in msg and "unparseable times" in msg
