@@ -1,0 +1,78 @@
+"""A Parquet table versioned by month, for upserts that rewrite only touched months.
+
+Layout: ``<root>/v=<version>_<token>/month=<YYYY-MM>/part-*.parquet`` plus an
+append-only manifest ``<root>/_manifest`` of ``(version, token, month)``.
+The current table is, for every month, the newest version holding it.  An
+upsert reads only the months its incoming rows touch (partition pruning),
+merges them, writes them as a new version, and only then appends the
+manifest rows, so a failed upsert leaves the table as it was and nothing
+is ever deleted or overwritten.  One writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridcast.schemas import TS
+
+MANIFEST_SCHEMA = "version long, token string, month string"
+
+
+class MonthlyTable:
+    def __init__(self, spark: SparkSession, root: str, ts: str = TS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ts = ts
+
+    def _manifest(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_manifest")
+        except Exception:
+            return None
+
+    def _latest(self) -> list[tuple[str, str]]:
+        """(version folder, month) of the newest version of every month; at most one row per month."""
+        man = self._manifest()
+        if man is None:
+            return []
+        newest = man.groupBy("month").agg(F.max_by("token", "version").alias("token"), F.max("version").alias("version"))
+        return [(f"v={r['version']}_{r['token']}", r["month"]) for r in newest.collect()]
+
+    def current(self) -> DataFrame | None:
+        """The table as of the last completed upsert, without the version and month columns."""
+        parts = self._latest()
+        if not parts:
+            return None
+        paths = [f"{self.root}/{v}/month={m}" for v, m in parts]
+        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("v", "month")
+
+    def months(self) -> dict[str, int]:
+        """Month -> version currently serving it."""
+        return {m: int(v.split("=", 1)[1].split("_", 1)[0]) for v, m in self._latest()}
+
+    def upsert(self, incoming: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+        """Merge ``incoming`` into the touched months and publish them as a new version.
+
+        ``merge(stored_or_None, incoming)`` returns the merged rows of those
+        months.  The touched months are collected to the driver: one value
+        per month of the incoming data.
+        """
+        month = F.date_format(self.ts, "yyyy-MM")
+        touched = [r[0] for r in incoming.select(month.alias("m")).distinct().collect() if r[0] is not None]
+        if not touched:
+            return self.current()
+        stored = self.current()
+        if stored is not None:
+            stored = stored.where(month.isin(*touched))
+        merged = merge(stored, incoming).withColumn("month", month)
+        man = self._manifest()
+        version = 1 if man is None else int(man.agg(F.max("version")).first()[0]) + 1
+        token = uuid.uuid4().hex[:8]
+        merged.write.partitionBy("month").parquet(f"{self.root}/v={version}_{token}")
+        rows = [(version, token, m) for m in touched]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(f"{self.root}/_manifest")
+        return self.current()

@@ -1,0 +1,36 @@
+"""Month-versioned upserts rewrite only touched months and equal a whole-table merge."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from gridcast.operators import upsert as up
+from gridcast.sources import raw
+from gridcast.sources.versioned import MonthlyTable
+from tests.oracle import assert_same
+
+
+def _merge_grid(stored, incoming):
+    if stored is None:
+        return incoming
+    return up.merge_grid(stored, incoming)
+
+
+def test_upsert_touches_only_incoming_months(spark, root_dir):
+    d = os.path.join(root_dir, "sf0.01")
+    stored = spark.read.parquet(os.path.join(d, "grid_load.parquet"))
+    table = MonthlyTable(spark, tempfile.mkdtemp(prefix="monthly-"))
+    table.upsert(stored.select(*up.GRID_COLUMNS).dropDuplicates(["zone_id", "timestamp"]), _merge_grid)
+    first = table.months()
+    assert set(first.values()) == {1}
+
+    recs = raw.demand_records(raw.parse_grid_records(spark.read.parquet(os.path.join(d, "grid_obs.parquet")), True))
+    incoming = up.latest_grid_values(recs).where("timestamp >= TIMESTAMP'2024-03-01 00:00:00' AND timestamp < TIMESTAMP'2024-04-01 00:00:00'")
+    got = table.upsert(incoming, _merge_grid)
+    after = table.months()
+    assert after["2024-03"] == 2
+    assert all(v == 1 for m, v in after.items() if m != "2024-03")
+
+    want = up.merge_grid(stored, incoming)
+    assert_same(got.select(*up.GRID_COLUMNS).toPandas(), want.toPandas(), keys=["zone_id", "timestamp"])
