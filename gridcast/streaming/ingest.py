@@ -224,3 +224,62 @@ def materialize(spark: SparkSession, root: str, stored_grid: DataFrame, stored_w
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/run_log")
+
+
+def _applied(spark: SparkSession, root: str, source: str) -> int:
+    try:
+        return int(spark.read.parquet(f"{root}/applied/{source}").agg(F.max("upto")).first()[0])
+    except Exception:
+        return -1
+
+
+def _newer_keys(spark: SparkSession, root: str, source: str, after: int) -> tuple[DataFrame | None, int]:
+    try:
+        cand = spark.read.parquet(f"{root}/candidates/{source}")
+    except Exception:
+        return None, after
+    last = cand.agg(F.max("epoch")).first()[0]
+    if last is None or int(last) <= after:
+        return None, after
+    return cand.where(F.col("epoch") > after).select(KEY, TS).distinct(), int(last)
+
+
+def apply_to_tables(spark: SparkSession, root: str, grid_table, weather_table) -> dict[str, int]:
+    """Upsert the zone-hours touched by batches not yet applied into month-versioned tables.
+
+    ``grid_table`` and ``weather_table`` are
+    :class:`gridcast.sources.versioned.MonthlyTable` instances holding the
+    stored tables.  For every touched key the global winners are used (not
+    just the new batch), so an old record arriving late still loses; only
+    the months of touched keys are rewritten.  The applied epoch per source
+    is recorded afterwards, so a failed run is simply repeated.
+    """
+    done = {}
+    grid_keys, g_upto = _newer_keys(spark, root, "grid", _applied(spark, root, "grid"))
+    price_keys, p_upto = _newer_keys(spark, root, "price", _applied(spark, root, "price"))
+    keys = [k for k in (grid_keys, price_keys) if k is not None]
+    if keys:
+        touched = keys[0] if len(keys) == 1 else keys[0].unionByName(keys[1]).distinct()
+        gw = current_winners(spark, root, "grid").join(touched, [KEY, TS], "left_semi")
+        incoming_grid = gw.groupBy(KEY, TS).agg(
+            F.max_by("respondent", up.arrival_order()).alias("region"),
+            F.max_by("value", F.when(F.col("type") == "D", up.arrival_order())).alias("demand_mw"),
+            F.max_by("value", F.when(F.col("type") == "DF", up.arrival_order())).alias("demand_forecast_mw"),
+        )
+        incoming_price = (
+            current_winners(spark, root, "price").join(touched, [KEY, TS], "left_semi").select(KEY, TS, F.col("lmp").alias("price_per_mwh"))
+        )
+
+        def merge(stored, _keys):
+            return up.merge_prices(up.merge_grid(stored, incoming_grid), incoming_price)
+
+        grid_table.upsert(touched, merge)
+        done.update({"grid": g_upto, "price": p_upto})
+    weather_keys, w_upto = _newer_keys(spark, root, "weather", _applied(spark, root, "weather"))
+    if weather_keys is not None:
+        ww = current_winners(spark, root, "weather").join(weather_keys, [KEY, TS], "left_semi")
+        weather_table.upsert(weather_keys, lambda stored, _k: up.merge_weather(stored, ww))
+        done["weather"] = w_upto
+    for source, upto in done.items():
+        spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{root}/applied/{source}")
+    return done

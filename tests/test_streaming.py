@@ -143,3 +143,34 @@ def test_folding_batch_winners_in_any_order_equals_one_pass(spark):
             col = "demand_mw" if t == "D" else "demand_forecast_mw"
             b = {(r["zone_id"], r["timestamp"]): r[col] for r in one_pass.where(f"{col} IS NOT NULL").collect()}
             assert a == b, (seed, t)
+
+
+def test_incremental_apply_to_month_tables_equals_batch(spark, root_dir):
+    from gridcast.operators import upsert as up
+    from gridcast.sources.versioned import MonthlyTable
+
+    data_dir = os.path.join(root_dir, "sf0.01")
+    full = _landing(data_dir, parts=3, reverse=True)
+    partial = tempfile.mkdtemp(prefix="landing-part-")
+    files = sorted(os.listdir(full))
+    first = [f for f in files if f.endswith("-000.parquet")]
+    for f in first:
+        os.link(os.path.join(full, f), os.path.join(partial, f))
+    root = tempfile.mkdtemp(prefix="stream-state-")
+    grid_t = MonthlyTable(spark, tempfile.mkdtemp(prefix="grid-table-"))
+    weather_t = MonthlyTable(spark, tempfile.mkdtemp(prefix="weather-table-"))
+    grid_t.upsert(spark.read.parquet(os.path.join(data_dir, "grid_load.parquet")).select(*up.GRID_COLUMNS), lambda s, i: i)
+    weather_t.upsert(spark.read.parquet(os.path.join(data_dir, "weather.parquet")).select(*up.WEATHER_COLUMNS), lambda s, i: i)
+
+    st.run_streams(spark, _landing_map(partial), root)
+    st.apply_to_tables(spark, root, grid_t, weather_t)
+    for f in files:
+        if f not in first:
+            os.link(os.path.join(full, f), os.path.join(partial, f))
+    st.run_streams(spark, _landing_map(partial), root)
+    applied = st.apply_to_tables(spark, root, grid_t, weather_t)
+    assert set(applied) == {"grid", "price", "weather"}
+    assert st.apply_to_tables(spark, root, grid_t, weather_t) == {}
+
+    check(grid_t.current().select(*up.GRID_COLUMNS), ig.GRID_THEN_PRICE_SQL, data_dir, keys=["timestamp", "zone_id"])
+    check(weather_t.current().select(*up.WEATHER_COLUMNS), ig.WEATHER_INGEST_SQL, data_dir, keys=["timestamp", "zone_id"])
