@@ -96,17 +96,22 @@ def headline(doc: Column, fallback: str = "No recommendation available") -> Colu
     return F.coalesce(F.try_element_at(pricey, F.lit(1)), F.try_element_at(msgs, F.lit(1)), F.lit(fallback))
 
 
-def bundle_files(spark, folder: str, glob: str = "*.json") -> DataFrame:
-    """Bundle documents stored as JSON files in ``folder``, one row per file.
-
-    Columns match the bundles table: ``bundle_id`` (a hash of the path),
-    ``zone_id`` (from the document), ``file_name``, ``modified_at`` (file
-    modification time) and ``body`` (the whole file text).  Files are read
-    whole, one per row, so each must fit in a task's memory.
+def bundle_files(spark, folder: str, glob: str = "*.json", one_per_line: bool = False) -> DataFrame:
+    """Bundle documents stored as JSON files in ``folder``, one row per document.
+
+    Columns match the bundles table: ``bundle_id`` (a hash of the path, and
+    of the line for JSON-lines files), ``zone_id`` (from the document),
+    ``file_name``, ``modified_at`` (file modification time) and ``body``.
+    By default each file is one (possibly pretty-printed) document read
+    whole; ``one_per_line`` reads JSON-lines files such as those this
+    library writes, one document per line.
     """
-    raw = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True).text(folder, wholetext=True)
+    reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+    raw = reader.text(folder) if one_per_line else reader.text(folder, wholetext=True)
+    ident = F.xxhash64(F.col("_metadata.file_path"), F.col("value")) if one_per_line else F.xxhash64(F.col("_metadata.file_path"))
+    raw = raw.where(F.length(F.trim("value")) > 0)
     return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("bundle_id"),
+        ident.alias("bundle_id"),
         F.get_json_object("value", "$.zone_id").alias("zone_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),

@@ -82,3 +82,35 @@ def test_bundle_files_pick_newest_by_modification_time(spark):
     assert files.count() == 3
     latest = bd.latest_per_zone(files).collect()
     assert [r["file_name"] for r in latest] == ["bundle_20240101T000000Z.json"]
+
+
+def test_written_decision_bundles_read_back_for_the_dashboard(spark, root_dir):
+    import os
+
+    from gridcast.plans import decisions as dp
+
+    d = os.path.join(root_dir, "sf0.01")
+    written = dp.decision_bundle(spark, d)
+    folder = written.inputFiles()[0].rsplit("/", 1)[0]
+    files = bd.bundle_files(spark, folder, glob="part-*.json", one_per_line=True).withColumn(
+        "file_name", F.lit("bundle_20240101T000000Z.json")
+    )
+    latest = bd.latest_per_zone(files)
+    assert latest.count() == written.count()
+    docs = bd.parse_documents(latest)
+    got = {
+        r["zone_id"]: r
+        for r in docs.select(
+            "zone_id",
+            F.array_max(F.transform(bd.demand_points(F.col("doc")), lambda p: p["demand_mw"])).alias("peak"),
+            bd.next_price(F.col("doc")).alias("price"),
+            bd.headline(F.col("doc")).alias("headline"),
+        ).collect()
+    }
+    for r in written.collect():
+        z = got[r["zone_id"]]
+        assert z["peak"] == max(p["yhat_demand_mw"] for p in r["forecasts"]["demand_24h"])
+        price = r["forecasts"]["price_1h"]
+        assert z["price"] == (price[0]["yhat_price_per_mwh"] if price else None)
+        if r["recommendations"]:
+            assert "price" in z["headline"].lower()
