@@ -86,3 +86,21 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, base))
     sc.addPyFile(path)
     _SHIPPED.add(sc.applicationId)
+
+
+def maybe_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet folder that may not exist yet; None if it does not.
+
+    Local paths are checked directly; other file systems are probed by
+    reading.
+    """
+    import os
+
+    if "://" not in path or path.startswith("file:"):
+        local = path.replace("file://", "").replace("file:", "")
+        if not os.path.exists(local):
+            return None
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None

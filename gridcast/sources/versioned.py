@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.schemas import TS
+from gridcast.session import maybe_read_parquet
 
 MANIFEST_SCHEMA = "version long, token string, month string"
 
@@ -29,10 +30,7 @@ class MonthlyTable:
         self.ts = ts
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_manifest")
-        except Exception:
-            return None
+        return maybe_read_parquet(self.spark, f"{self.root}/_manifest")
 
     def _latest(self) -> list[tuple[str, str]]:
         """(version folder, month) of the newest version of every month; at most one row per month."""

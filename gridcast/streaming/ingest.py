@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import upsert as up
 from gridcast.schemas import KEY, TS, WEATHER_MEASURES
+from gridcast.session import maybe_read_parquet
 from gridcast.sources import raw
 
 SOURCES = ("grid", "price", "weather")
@@ -159,9 +160,8 @@ WINNERS = {"grid": _grid_winners, "price": _price_winners, "weather": _weather_w
 
 
 def _latest_compaction(spark: SparkSession, root: str, source: str) -> tuple[DataFrame | None, int]:
-    try:
-        comp = spark.read.parquet(f"{root}/compacted/{source}")
-    except Exception:
+    comp = maybe_read_parquet(spark, f"{root}/compacted/{source}")
+    if comp is None:
         return None, -1
     upto = comp.agg(F.max("upto")).first()[0]
     if upto is None:
@@ -191,9 +191,8 @@ def compact(spark: SparkSession, root: str) -> dict[str, int]:
     """
     done = {}
     for source in SOURCES:
-        try:
-            cand = spark.read.parquet(f"{root}/candidates/{source}")
-        except Exception:
+        cand = maybe_read_parquet(spark, f"{root}/candidates/{source}")
+        if cand is None:
             continue
         last = cand.agg(F.max("epoch")).first()[0]
         if last is None:
@@ -227,16 +226,13 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _applied(spark: SparkSession, root: str, source: str) -> int:
-    try:
-        return int(spark.read.parquet(f"{root}/applied/{source}").agg(F.max("upto")).first()[0])
-    except Exception:
-        return -1
+    done = maybe_read_parquet(spark, f"{root}/applied/{source}")
+    return -1 if done is None else int(done.agg(F.max("upto")).first()[0])
 
 
 def _newer_keys(spark: SparkSession, root: str, source: str, after: int) -> tuple[DataFrame | None, int]:
-    try:
-        cand = spark.read.parquet(f"{root}/candidates/{source}")
-    except Exception:
+    cand = maybe_read_parquet(spark, f"{root}/candidates/{source}")
+    if cand is None:
         return None, after
     last = cand.agg(F.max("epoch")).first()[0]
     if last is None or int(last) <= after:
