@@ -157,6 +157,13 @@ def start_streams(
 
 
 WINNERS = {"grid": _grid_winners, "price": _price_winners, "weather": _weather_winners}
+CANDIDATE_SCHEMAS = {
+    "grid": "zone_id string, timestamp timestamp, type string, value double, respondent string, "
+    "fetched_at timestamp, batch_id long, page_offset int, position int",
+    "price": "zone_id string, timestamp timestamp, lmp double, file_date date, row_id long",
+    "weather": "zone_id string, timestamp timestamp, temp_c double, humidity double, wind_speed double, "
+    "precipitation double, fetched_at timestamp, page_id long",
+}
 
 
 def _latest_compaction(spark: SparkSession, root: str, source: str) -> tuple[DataFrame | None, int]:
@@ -176,8 +183,11 @@ def current_winners(spark: SparkSession, root: str, source: str) -> DataFrame:
     pruning on ``epoch``).
     """
     base, upto = _latest_compaction(spark, root, source)
-    cand = spark.read.parquet(f"{root}/candidates/{source}")
-    newer = cand.where(F.col("epoch") > upto).drop("epoch")
+    cand = maybe_read_parquet(spark, f"{root}/candidates/{source}")
+    if cand is None:
+        newer = spark.createDataFrame([], CANDIDATE_SCHEMAS[source])
+    else:
+        newer = cand.where(F.col("epoch") > upto).drop("epoch")
     rows = newer if base is None else base.unionByName(newer)
     return WINNERS[source](rows)
 

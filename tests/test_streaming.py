@@ -174,3 +174,14 @@ def test_incremental_apply_to_month_tables_equals_batch(spark, root_dir):
 
     check(grid_t.current().select(*up.GRID_COLUMNS), ig.GRID_THEN_PRICE_SQL, data_dir, keys=["timestamp", "zone_id"])
     check(weather_t.current().select(*up.WEATHER_COLUMNS), ig.WEATHER_INGEST_SQL, data_dir, keys=["timestamp", "zone_id"])
+
+
+def test_materialize_with_a_source_that_never_landed(spark, root_dir):
+    data_dir = os.path.join(root_dir, "sf0.001")
+    landing = _landing(data_dir, parts=1, reverse=False)
+    root = tempfile.mkdtemp(prefix="stream-state-")
+    st.run_streams(spark, {"grid": (landing, "grid_obs-*.parquet")}, root)
+    stored_weather = spark.read.parquet(os.path.join(data_dir, "weather.parquet"))
+    grid, weather = st.materialize(spark, root, spark.read.parquet(os.path.join(data_dir, "grid_load.parquet")), stored_weather)
+    check(grid, ig.GRID_INGEST_SQL, data_dir, keys=["timestamp", "zone_id"])
+    assert weather.count() == stored_weather.dropDuplicates(["zone_id", "timestamp"]).count()
