@@ -421,6 +421,7 @@ def hourly_ingest_stream(spark: SparkSession, data_dir: str, root: str | None =
         {"grid": (folder, "grid_obs.parquet"), "price": (folder, "zonal_prices.parquet"), "weather": (folder, "weather_pages.parquet")},
         root,
     )
+    st.compact(spark, root)
     grid, weather = st.materialize(spark, root, _t(spark, data_dir, "grid_load"), _t(spark, data_dir, "weather"))
     replace_table(weather, f"{root}/tables/weather")
     return replace_table(grid, f"{root}/tables/grid_load")
