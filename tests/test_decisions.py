@@ -68,3 +68,23 @@ def test_decision_bundle_has_one_document_per_zone(spark, sf01):
     assert first is not None
     assert first["recommendations"][0]["type"] in ("demand_peak", "demand_normal")
     assert "/bundle_" in df.inputFiles()[0]
+
+
+def test_decision_document_agrees_with_the_standalone_jobs(spark, sf01):
+    docs = {r["zone_id"]: r for r in dp.decision_bundle_frame(spark, sf01).collect()}
+    th = {r["zone_id"]: r for r in dp.zone_thresholds(spark, sf01).collect()}
+    ins = {r["zone_id"]: r for r in dp.peak_hours(spark, sf01).collect()}
+    reg = {r["zone_id"]: r for r in dp.next_hour_regime(spark, sf01).collect()}
+    vol = {r["zone_id"]: r for r in dp.volatility_report(spark, sf01).collect()}
+    recs = {}
+    for r in dp.zone_recommendations(spark, sf01).orderBy("zone_id", "slot").collect():
+        recs.setdefault(r["zone_id"], []).append(r["type"])
+    assert th and set(th) <= set(docs)
+    for z, d in docs.items():
+        if z in th:
+            assert d["thresholds"]["price_p99"] == th[z]["price_p99"]
+            assert list(d["insights"]["demand"]["peak_hours"]) == list(ins[z]["peak_hours"])
+        if z in reg:
+            assert d["insights"]["price"]["regime"] == reg[z]["regime"]
+            assert d["insights"]["price"]["volatility_flag"] == vol[z]["volatility_flag"]
+        assert [x["type"] for x in d["recommendations"]] == recs.get(z, [])
