@@ -154,6 +154,7 @@ def with_insights(summary: DataFrame, peak_level: str = "p95") -> DataFrame:
 
 
 def thresholds(summary: DataFrame) -> DataFrame:
+    """The threshold columns of zones that have thresholds."""
     return summary.where("has_thresholds").select(KEY, "demand_p90", "demand_p95", "price_p95", "price_p99", "vol_k")
 
 

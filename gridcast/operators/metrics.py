@@ -39,6 +39,7 @@ def error_sums(truth: str, pred: str) -> list[Column]:
 
 
 def metrics_from_sums(n: str = "eval_rows", sae: str = "sum_abs_err", sse: str = "sum_sq_err") -> list[Column]:
+    """MAE and RMSE from summed absolute and squared errors; NULL without rows."""
     ok = F.col(n) > 0
     return [
         F.when(ok, F.col(sae) / F.col(n)).alias("mae"),

@@ -27,6 +27,7 @@ from gridcast.sources.tables import without_nan
 
 
 def series_window(keys: Sequence[str] = (KEY,), ts: str = TS) -> WindowSpec:
+    """The window of a series: partitioned by its keys, ordered by time."""
     return Window.partitionBy(*keys).orderBy(ts)
 
 

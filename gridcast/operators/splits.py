@@ -25,6 +25,7 @@ def split_label(ts: Column | str, train_end: str, val_end: str, test_end: str |
 def split_by_cutoff(
     df: DataFrame, train_end: str, val_end: str, test_end: str | None = None, ts: str = TS
 ) -> DataFrame:
+    """Add a ``split`` column by two time cutoffs."""
     return df.withColumn("split", split_label(ts, train_end, val_end, test_end))
 
 
@@ -139,4 +140,5 @@ def folds_array(bounds: list[tuple]) -> Column:
 
 
 def parse_utc(text: str) -> dt.datetime:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` as a naive UTC datetime."""
     return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")

@@ -25,8 +25,10 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean snapshot labelled with demand 24 rows ahead (zero demand as missing)."""
     return demand_training_frame(clean(spark, data_dir))
 
 
 def price_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand frame plus the next row's price, rows with both price and target."""
     return price_training_frame(demand_frame(spark, data_dir))

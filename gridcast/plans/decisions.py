@@ -28,26 +28,32 @@ def zone_insights(spark: SparkSession, data_dir: str, vol_k: float = 2.0, peak_l
 
 
 def zone_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-zone demand p90/p95 and price p95/p99 with the volatility multiplier."""
     return dc.thresholds(dc.zone_summary(clean(spark, data_dir)))
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast hours reaching each zone's demand p95, in time order, with an explanation."""
     return dc.demand_insights(zone_insights(spark, data_dir))
 
 
 def forecast_top_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest hours of each zone's 24-hour demand forecast."""
     return dc.top_peaks(dc.zone_summary(clean(spark, data_dir)))
 
 
 def next_hour_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's next-hour price forecast classified as spike, high or normal."""
     return dc.price_regime(zone_insights(spark, data_dir))
 
 
 def volatility_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each zone's next-hour price jumps more than vol_k recent standard deviations."""
     return dc.volatility(zone_insights(spark, data_dir))
 
 
 def zone_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three ordered recommendations per zone from peaks, regime and volatility."""
     return dc.recommendations(zone_insights(spark, data_dir))
 
 

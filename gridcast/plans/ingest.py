@@ -138,6 +138,7 @@ def system_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_base_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored grid and weather side by side per zone-hour (full outer join), partial rows kept."""
     return up.hourly_base(_t(spark, data_dir, "grid_load"), _t(spark, data_dir, "weather"))
 
 

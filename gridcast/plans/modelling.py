@@ -41,14 +41,17 @@ def price_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand frame with New York calendar parts as sin/cos and a weekend flag."""
     return frames.calendar_features(demand_frame(spark, data_dir))
 
 
 def demand_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15-feature demand frame: calendar, demand lags and guarded rolling statistics, complete rows only."""
     return frames.demand_features(demand_frame(spark, data_dir))
 
 
 def price_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price frame with price lags and guarded rolling statistics; rows lacking a new feature dropped."""
     return frames.price_features(price_training(spark, data_dir))
 
 
@@ -215,6 +218,7 @@ def summarise_folds(folds: DataFrame) -> DataFrame:
 
 
 def naive_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median and max of the per-fold seasonal-naive MAE and RMSE per zone."""
     return summarise_folds(naive_fold_metrics(spark, data_dir))
 
 

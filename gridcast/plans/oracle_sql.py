@@ -39,6 +39,7 @@ price AS (SELECT * FROM plab WHERE price_per_mwh IS NOT NULL AND target_price_pe
 
 
 def over(frame: str = "", order: str = "timestamp") -> str:
+    """Window clause per zone ordered by time, with an optional frame."""
     return f"OVER (PARTITION BY zone_id ORDER BY {order}{' ' + frame if frame else ''})"
 
 
@@ -49,6 +50,7 @@ def rolling(col: str, n: int, stat: str = "avg", trailing: bool = False) -> str:
 
 
 def calendar(ts: str = "timestamp") -> str:
+    """New York calendar features as SQL select items."""
     local = f"timezone('America/New_York', {ts})"
     return ",\n  ".join(
         [
@@ -91,4 +93,5 @@ feat AS (
 
 
 def with_ctes(ctes: str, body: str) -> str:
+    """Prefix a query with common table expressions."""
     return f"WITH {ctes}\n{body}"

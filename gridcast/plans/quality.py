@@ -29,26 +29,32 @@ def continuity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL (or NaN) count and percent per snapshot measure and zone."""
     return qc.missingness(_snap(spark, data_dir))
 
 
 def price_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-zone price profile: size, time range, missing percent, moments and exact quantiles."""
     return qc.price_profile(_snap(spark, data_dir))
 
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest step between consecutive snapshot rows and the number of steps over 1.01 hours, per zone."""
     return qc.gap_stats(_snap(spark, data_dir))
 
 
 def spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per zone whose absolute price exceeds 100, 200, 500 and 1000."""
     return qc.spike_counts(_snap(spark, data_dir))
 
 
 def target_feasibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per zone that cannot get a next-row price target, and their percent."""
     return qc.target_feasibility(without_nan(_snap(spark, data_dir)))
 
 
 def quality_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raised price data quality flags per zone: duplicates, missing over 1%, gaps, wide upper tail."""
     return qc.quality_flags(_snap(spark, data_dir))
 
 

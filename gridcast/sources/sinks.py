@@ -13,6 +13,7 @@ RUN_LOG_SCHEMA = "run_ts timestamp, workflow_name string, step_name string, stat
 
 
 def run_log_path(spark: SparkSession) -> str:
+    """The shared run-log table of the ingestion jobs."""
     return f"{shared_dir(spark)}/gridcast/ingestion_runs"
 
 

@@ -10,6 +10,7 @@ from gridcast.functions.values import nan_to_null
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the stored table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

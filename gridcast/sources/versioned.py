@@ -24,6 +24,8 @@ MANIFEST_SCHEMA = "version long, token string, month string"
 
 
 class MonthlyTable:
+    """A month-versioned Parquet table with an append-only manifest."""
+
     def __init__(self, spark: SparkSession, root: str, ts: str = TS):
         self.spark = spark
         self.root = root.rstrip("/")

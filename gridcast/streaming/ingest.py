@@ -232,6 +232,7 @@ def materialize(spark: SparkSession, root: str, stored_grid: DataFrame, stored_w
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """The per-batch run-log rows written by the streams."""
     return spark.read.parquet(f"{root}/run_log")
 
 
