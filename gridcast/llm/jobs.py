@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import licenses, packing, secrets, simhash, token_files
+from gridcast.llm import embedding_groups, licenses, nearest, packing, secrets, simhash, token_files, toxicity
 from gridcast.llm.tokenization import default_tokenizer_file
 from gridcast.session import run_dir
 from gridcast.sources.tables import read_table
@@ -47,3 +47,20 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that each document names."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.98 or more."""
+    return embedding_groups.embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), neighbours=20)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of every document, from a model fitted to the labelled ones."""
+    scored = toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "expected_severity", "toxic")

@@ -27,7 +27,7 @@ from gridcast.llm.tokenization import encoder
 from gridcast.session import ship_package
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 
 Piece = tuple[int, int, int]  # document's number in the block, start, length
 

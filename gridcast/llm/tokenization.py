@@ -11,12 +11,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
-import numpy as np
+import regex
 
 _SPACE_BEFORE_BLANK = re.compile(r" (?:\s|$)")
 _CHUNK_BORDER = re.compile(r"(?<=\S)(?= )")
 _MARK = "\ue000"
+#: How byte-level BPE splits a text before merging.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 _ENCODERS: dict[str, TextEncoder] = {}
 
@@ -33,32 +36,75 @@ def cut_chunks(text: str) -> list[str]:
     return text.replace(" ", f"{_MARK} ").split(_MARK)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The visible character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for the
+    characters from U+0100 on, in order.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + hidden.index(b)) for b in hidden}
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids without adding special tokens.
 
-    ``cache_chunks`` bounds the number of remembered chunks (about 150 bytes each).
+    New chunks are split into words by the pattern of byte-level BPE, and each
+    word goes straight to the tokenizer's model.
+    ``cache_chunks`` bounds the number of remembered chunks (about 200 bytes
+    each): when half as many are new, those not used since are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, cache_chunks: int = 500_000):
+    def __init__(self, tokenizer_file: str, cache_chunks: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.cache_chunks = cache_chunks
+        self.model = self.tokenizer.model
+        self.generation = cache_chunks // 2
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.letters = _byte_letters()
         spec = json.loads(self.tokenizer.to_str())
+        self.added = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"])) if spec["added_tokens"] else None
         before = spec.get("pre_tokenizer") or {}
         self.cuttable = (
             spec.get("normalizer") is None
             and before.get("type") == "ByteLevel"
             and before.get("use_regex", True)
             and not before.get("add_prefix_space")
-            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
+            and not any(" " in t["content"] or t["content"].isalpha() or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
         )
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a text that the split pattern leaves whole."""
+        if word.isascii() and word.isprintable():
+            letters = word.replace(" ", self.letters[32])
+        else:
+            letters = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Put the ids of all ``chunks`` into the cache."""
+        cache, older, word_ids = self.cache, self.older, self._word
+        for chunk in chunks:
+            if chunk in older:
+                cache[chunk] = older[chunk]
+            elif chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
+                cache[chunk] = word_ids(chunk)
+            elif self.added and self.added.search(chunk):
+                cache[chunk] = self._encode([chunk])[0]
+            else:
+                words = _WORDS.findall(chunk)
+                for word in words:
+                    if word not in cache:
+                        cache[word] = word_ids(word)
+                cache[chunk] = b"".join([cache[word] for word in words])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; NULL counts as empty."""
@@ -66,12 +112,9 @@ class TextEncoder:
         if not self.cuttable:
             return self._encode(whole)
         chunks = [cut_chunks(text) for text in whole]
-        if len(self.cache) > self.cache_chunks:
-            self.cache.clear()
-        new = list(set().union(*chunks).difference(self.cache)) if chunks else []
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            self.cache.update(zip(part, self._encode(part), strict=True))
+        if len(self.cache) > self.generation:
+            self.cache, self.older = {}, self.cache
+        self._learn(set().union(*chunks).difference(self.cache))
         return [b"".join(map(self.cache.__getitem__, c)) for c in chunks]
 
 

@@ -35,7 +35,7 @@ def documents(spark):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(alphabet=" \n\t \x1cab1.'é", max_size=25), max_size=4))
+@given(st.lists(st.text(alphabet=" \n\t\x1c\x85ab1.,'éß中²s", max_size=25), max_size=4))
 def test_cut_texts_encode_like_whole_texts(encoder, plain, texts):
     assert ["".join(cut_chunks(t)) for t in texts] == texts
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [plain(t) for t in texts]
