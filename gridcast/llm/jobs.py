@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import embedding_groups, licenses, nearest, packing, secrets, simhash, token_files, toxicity
+from gridcast.llm import embedding_groups, licenses, nearest, packing, pieces, secrets, simhash, token_files, toxicity
 from gridcast.llm.tokenization import default_tokenizer_file
 from gridcast.session import run_dir
 from gridcast.sources.tables import read_table
@@ -64,3 +64,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of every document, from a model fitted to the labelled ones."""
     scored = toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scored.select("doc_id", "expected_severity", "toxic")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document as a count and checksum, and whether decoding restores its text."""
+    model = default_tokenizer_file("piece_bpe_32k.model")
+    found = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model), model)
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", (F.octet_length("piece_ids") / 4).cast("long").alias("n_pieces"), F.crc32("piece_ids").alias("ids_crc32"), restored.alias("restored"))

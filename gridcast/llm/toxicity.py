@@ -6,25 +6,27 @@ P(severity >= k) = 1 / (1 + exp(threshold_k - sum of the weights of the terms)).
 It is fitted as one logistic regression over a row for each document and
 threshold, so all thresholds share the weights and stay in order.  Only terms
 that set toxic documents clearly apart become features.
-
-Scoring needs no more than the weights, and stays in Spark's own functions.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.session import run_dir, write_and_reload
+from gridcast.session import run_dir, ship_package, write_and_reload
 
 #: Chi-squared value (1 degree of freedom) above which chance doesn't explain a term's share of toxic documents, for millions of terms.
 CLEAR = 40.0
 
+_WORD = re.compile(r"[^\W\d_]+")
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -34,11 +36,10 @@ class SeverityModel:
     thresholds: list[float]
 
 
-def terms(text: Column) -> Column:
+def terms_of(text: str | None) -> set[str]:
     """Distinct lower-case words of a text and beginnings (``begin-``) of words over five letters; none for NULL."""
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
-    begun = F.transform(F.filter(words, lambda w: F.length(w) > 5), lambda w: F.concat(F.left(w, F.lit(5)), F.lit("-")))
-    return F.array_distinct(F.concat(words, begun))
+    words = set(_WORD.findall((text or "").lower()))
+    return words | {word[:5] + "-" for word in words if len(word) > 5}
 
 
 def telling_terms(labelled: DataFrame, least_documents: int = 5, most_terms: int = 2000) -> list[str]:
@@ -81,7 +82,13 @@ def grade_severity(documents: DataFrame, labels: DataFrame, most_labelled: int =
     clean = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, most_labelled / max(1, clean.count()))
     used = clean.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    joined = documents.select("doc_id", "text").join(used, "doc_id").select(terms(F.col("text")).alias("terms"), "toxic")
+    ship_package(documents.sparkSession)
+
+    @F.pandas_udf("array<string>")
+    def terms(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sorted(terms_of(text)))
+
+    joined = documents.select("doc_id", "text").join(used, "doc_id").select(terms("text").alias("terms"), "toxic")
     labelled = write_and_reload(joined, run_dir(documents.sparkSession, "severity_labels"))
     vocabulary = telling_terms(labelled)
     hits = F.size(F.array_intersect("terms", F.array(*map(F.lit, vocabulary)).cast("array<string>")))
@@ -92,12 +99,16 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """``documents`` with expected_severity (the sum of the chances to reach each grade) and toxic (a grade of 1 or more is likelier than not)."""
     if not model.weights:
         return documents.withColumns({"expected_severity": F.lit(0.0), "toxic": F.lit(False)})
-    known = F.array(*map(F.lit, model.weights))
-    weight = F.create_map(*[F.lit(x) for pair in model.weights.items() for x in pair])
-    total = F.aggregate(F.array_intersect(terms(F.col("text")), known), F.lit(0.0), lambda a, w: a + F.element_at(weight, w))
-    chances = F.transform(F.array(*[F.lit(float(t)) for t in model.thresholds]), lambda t: 1 / (1 + F.exp(t - total)))
-    scored = F.aggregate(chances, F.lit(0.0), lambda a, p: a + p, lambda a: F.struct(a.alias("severity"), (chances[0] > 0.5).alias("toxic")))
-    return documents.withColumn("_scored", scored).withColumns({"expected_severity": F.col("_scored.severity"), "toxic": F.col("_scored.toxic")}).drop("_scored")
+    ship_package(documents.sparkSession)
+    known = model.weights.keys()
+
+    @F.pandas_udf("double")
+    def total_weight(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: sum(model.weights[t] for t in sorted(known & terms_of(text)))).astype(float)
+
+    chances = [1 / (1 + F.exp(F.lit(t) - F.col("_total"))) for t in model.thresholds]
+    scored = documents.withColumn("_total", total_weight("text"))
+    return scored.withColumns({"expected_severity": sum(chances[1:], chances[0]), "toxic": chances[0] > 0.5}).drop("_total")
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
