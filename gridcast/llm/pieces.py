@@ -54,7 +54,7 @@ class PieceCoder:
     ``cache_chunks`` bounds the number of chunks whose ids are remembered.
     """
 
-    def __init__(self, model_file: str, cache_chunks: int = 600_000):
+    def __init__(self, model_file: str, cache_chunks: int = 1_500_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -81,14 +81,16 @@ class PieceCoder:
         """Edges of all pieces in the text: start position and row of the piece."""
         order = suffix_array(codes, self.longest)
         padded = np.r_[codes, np.zeros(self.longest, dtype=codes.dtype)]
-        columns = np.arange(self.longest)
-        inside = columns < self.lengths[:, None]
+        # Pieces that begin with a letter the text lacks can't occur.
+        likely = np.flatnonzero(np.isin(self.letters[:, 0], np.unique(codes)))
+        letters, columns = self.letters[likely], np.arange(self.longest)
+        inside = columns < self.lengths[likely, None]
 
         def bound(after_equal: bool) -> np.ndarray:
-            low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(order))
+            low, high = np.zeros(len(likely), np.int64), np.full(len(likely), len(order))
             while (open_ := low < high).any():
                 middle = np.minimum((low + high) // 2, len(order) - 1)
-                differ = np.where(inside, padded[order[middle][:, None] + columns] - self.letters, 0)
+                differ = np.where(inside, padded[order[middle][:, None] + columns] - letters, 0)
                 first = differ[np.arange(len(differ)), (differ != 0).argmax(axis=1)]
                 right = (first <= 0 if after_equal else first < 0) & open_
                 low, high = np.where(right, middle + 1, low), np.where(open_ & ~right, middle, high)
@@ -96,7 +98,7 @@ class PieceCoder:
 
         first, last = bound(False), bound(True)
         counts = last - first
-        rows = np.repeat(np.arange(len(counts)), counts)
+        rows = np.repeat(likely, counts)
         starts = order[np.repeat(first - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())]
         return starts, rows
 
@@ -203,8 +205,8 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         found: list[bytes] = []
-        for at in range(0, len(texts), 1024):
-            found += coder(model_file).encode(texts.iloc[at : at + 1024].tolist())
+        for at in range(0, len(texts), 4096):
+            found += coder(model_file).encode(texts.iloc[at : at + 4096].tolist())
         return pd.Series(found, dtype=object)
 
     return documents.withColumn("piece_ids", encoded("text"))

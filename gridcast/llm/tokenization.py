@@ -56,7 +56,7 @@ class TextEncoder:
     each): when half as many are new, those not used since are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, cache_chunks: int = 800_000):
+    def __init__(self, tokenizer_file: str, cache_chunks: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
