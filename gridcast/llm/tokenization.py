@@ -47,6 +47,18 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(256 + hidden.index(b)) for b in hidden}
 
 
+class _ChunkIds(dict):
+    """Ids of chunks, found when first asked for; ``older`` holds those that may soon be forgotten."""
+
+    def __init__(self, find, older: dict[str, bytes]):
+        super().__init__()
+        self.find, self.older = find, older
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self[chunk] = self.older.get(chunk) or self.find(chunk)
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids without adding special tokens.
 
@@ -56,16 +68,15 @@ class TextEncoder:
     each): when half as many are new, those not used since are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, cache_chunks: int = 2_000_000):
+    def __init__(self, tokenizer_file: str, cache_chunks: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
-        self.generation = cache_chunks // 2
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         self.letters = _byte_letters()
+        self.generation = cache_chunks // 2
+        self.cache = _ChunkIds(self._find, {})
         spec = json.loads(self.tokenizer.to_str())
         self.added = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"])) if spec["added_tokens"] else None
         before = spec.get("pre_tokenizer") or {}
@@ -81,41 +92,28 @@ class TextEncoder:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a text that the split pattern leaves whole."""
-        if word.isascii() and word.isprintable():
-            letters = word.replace(" ", self.letters[32])
+    def _find(self, chunk: str) -> bytes:
+        """Ids of a chunk that the cache lacks."""
+        if not (chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha())):
+            if self.added and self.added.search(chunk):
+                return self._encode([chunk])[0]
+            words = _WORDS.findall(chunk)
+            if len(words) != 1:
+                return b"".join([self.cache[word] for word in words])
+        if chunk.isascii() and chunk.isprintable():
+            letters = chunk.replace(" ", self.letters[32])
         else:
-            letters = word.encode().decode("latin-1").translate(self.letters)
+            letters = chunk.encode().decode("latin-1").translate(self.letters)
         return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Put the ids of all ``chunks`` into the cache."""
-        cache, older, word_ids = self.cache, self.older, self._word
-        for chunk in chunks:
-            if chunk in older:
-                cache[chunk] = older[chunk]
-            elif chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
-                cache[chunk] = word_ids(chunk)
-            elif self.added and self.added.search(chunk):
-                cache[chunk] = self._encode([chunk])[0]
-            else:
-                words = _WORDS.findall(chunk)
-                for word in words:
-                    if word not in cache:
-                        cache[word] = word_ids(word)
-                cache[chunk] = b"".join([cache[word] for word in words])
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; NULL counts as empty."""
-        whole = [text or "" for text in texts]
         if not self.cuttable:
-            return self._encode(whole)
-        chunks = [cut_chunks(text) for text in whole]
+            return self._encode([text or "" for text in texts])
         if len(self.cache) > self.generation:
-            self.cache, self.older = {}, self.cache
-        self._learn(set().union(*chunks).difference(self.cache))
-        return [b"".join(map(self.cache.__getitem__, c)) for c in chunks]
+            self.cache = _ChunkIds(self._find, dict(self.cache))
+        ids_of = self.cache.__getitem__
+        return [b"".join(map(ids_of, cut_chunks(text))) if text else b"" for text in texts]
 
 
 def encoder(tokenizer_file: str) -> TextEncoder:
