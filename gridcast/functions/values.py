@@ -16,9 +16,9 @@ def nan_to_null(col: Column | str) -> Column:
 
 
 def parse_number(text: Column | str) -> Column:
-    """Numeric text to double: trims white space; empty, ``NaN`` and junk give NULL."""
-    c = F.col(text) if isinstance(text, str) else text
-    return nan_to_null(F.trim(c).try_cast("double"))
+    """Decimal text to double: trims white space; anything else (``NaN``, ``Infinity``, ``12d``, ``0x1p3``) gives NULL."""
+    c = F.trim(F.col(text) if isinstance(text, str) else text)
+    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
 
 
 def parse_hour_period(text: Column | str) -> Column:
@@ -40,10 +40,10 @@ def parse_minute_time(text: Column | str) -> Column:
 
 
 def parse_offset_time(text: Column | str) -> Column:
-    """A date-time carrying a UTC offset (``2024-03-10 03:00:00-04:00``) to a UTC instant."""
+    """A date-time carrying a UTC offset (``2024-03-10 03:00:00-04:00``, or ``Z`` for none) to a UTC instant."""
     c = F.col(text) if isinstance(text, str) else text
     return F.when(
-        c.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}$"),
+        c.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:\d{2}|Z)$"),
         F.try_to_timestamp(F.regexp_replace(c, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")),
     )
 

@@ -20,7 +20,7 @@ def _snap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated zone-hours after the first occurrence, and exact repeated rows, per zone."""
-    return qc.duplicate_counts(without_nan(_snap(spark, data_dir)))
+    return qc.duplicate_counts(_snap(spark, data_dir))
 
 
 def continuity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,12 @@ below it; nothing is written to a machine-local temporary folder.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
@@ -50,57 +54,29 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Grouped Pandas functions are pickled by reference to their module, so
-    executors need the package.  In local mode it is zipped into a driver
-    temporary folder; on a cluster it is zipped below the shared folder when
-    that is a filesystem path, and otherwise the deployment must ship it
-    (``--py-files`` or an installed package).  ``addPyFile`` distributes the
-    zip like ``--py-files``.
+    Functions that run in workers are pickled by reference to their module, so
+    executors need the package.  It is zipped on the driver, and ``addPyFile``
+    sends the zip to every executor.
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="gridcast-pyfiles-")
-    else:
-        shared = spark.conf.get("spark.checkpoint.dir", "") or ""
-        if "://" in shared and not shared.startswith("file:"):
-            _SHIPPED.add(sc.applicationId)
-            return
-        folder = os.path.join(shared.replace("file://", "").replace("file:", ""), "gridcast", "pyfiles", sc.applicationId)
-        os.makedirs(folder, exist_ok=True)
     import gridcast
 
-    pkg = os.path.dirname(os.path.abspath(gridcast.__file__))
-    base = os.path.dirname(pkg)
-    path = os.path.join(folder, "gridcast.zip")
+    package = Path(gridcast.__file__).resolve().parent
+    path = Path(tempfile.mkdtemp(prefix="gridcast-pyfiles-")) / "gridcast.zip"
     with zipfile.ZipFile(path, "w") as z:
-        for dirpath, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(dirpath, f)
-                    z.write(full, os.path.relpath(full, base))
-    sc.addPyFile(path)
+        for file in package.rglob("*.py"):
+            z.write(file, file.relative_to(package.parent))
+    sc.addPyFile(str(path))
     _SHIPPED.add(sc.applicationId)
 
 
 def maybe_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet folder that may not exist yet; None if it does not.
-
-    Local paths are checked directly; other file systems are probed by
-    reading.
-    """
-    import os
-
-    if "://" not in path or path.startswith("file:"):
-        local = path.replace("file://", "").replace("file:", "")
-        if not os.path.exists(local):
-            return None
+    """Read a Parquet folder that may not exist yet; None if it does not, and an error if it can't be read."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -28,9 +28,10 @@ BUNDLE_NAME = r"^bundle_.*\.json$"
 
 
 def is_valid_json(body: Column | str) -> Column:
-    """True for a complete JSON object; truncated or malformed text is false."""
+    """True for one complete JSON value; truncated or malformed text, or text after the value, is false."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(c).isNotNull()
+    in_list = F.concat(F.lit("["), c, F.lit("]"))  # the parser ignores what follows a value, but not within a list
+    return F.try_parse_json(c).isNotNull() & F.try_parse_json(in_list).isNotNull() & (F.json_array_length(in_list) == 1)
 
 
 def parse_documents(bundles: DataFrame) -> DataFrame:
