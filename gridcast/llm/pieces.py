@@ -54,7 +54,7 @@ class PieceCoder:
     ``cache_chunks`` bounds the number of chunks whose ids are remembered.
     """
 
-    def __init__(self, model_file: str, cache_chunks: int = 1_500_000):
+    def __init__(self, model_file: str, cache_chunks: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)

@@ -68,7 +68,7 @@ class TextEncoder:
     each): when half as many are new, those not used since are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, cache_chunks: int = 1_500_000):
+    def __init__(self, tokenizer_file: str, cache_chunks: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -111,7 +111,8 @@ class TextEncoder:
         if not self.cuttable:
             return self._encode([text or "" for text in texts])
         if len(self.cache) > self.generation:
-            self.cache = _ChunkIds(self._find, dict(self.cache))
+            self.cache.older = {}
+            self.cache = _ChunkIds(self._find, self.cache)
         ids_of = self.cache.__getitem__
         return [b"".join(map(ids_of, cut_chunks(text))) if text else b"" for text in texts]
 
