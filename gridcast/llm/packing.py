@@ -27,7 +27,7 @@ from gridcast.llm.tokenization import encoder
 from gridcast.session import ship_package
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 512
 
 Piece = tuple[int, int, int]  # document's number in the block, start, length
 
@@ -122,7 +122,7 @@ def _packed(doc_ids: list[int | None], ids: list[bytes], window: int, first: int
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names), first + len(sequences)
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, window: int = 1024, block_tokens: int = 4_000_000) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, window: int = 1024, block_tokens: int = 2_000_000) -> DataFrame:
     """Encode ``documents`` (doc_id, text) and pack their ids; one row per piece.
 
     ``end_id`` closes each document; NULL and empty texts are documents of that

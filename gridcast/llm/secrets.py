@@ -178,8 +178,8 @@ def redact_secrets(documents: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """
     ship_package(documents.sparkSession)
 
-    @F.pandas_udf("string")
-    def redacted(texts):
-        return texts.map(lambda text: redact(text, mask), na_action="ignore")
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        return pa.chunked_array([pa.array([redact(text.as_py(), mask) for text in texts.slice(at, TEXTS_AT_ONCE)], pa.string()) for at in range(0, len(texts), TEXTS_AT_ONCE)], pa.string()).combine_chunks()
 
     return documents.withColumn("text", redacted("text"))

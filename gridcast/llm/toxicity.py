@@ -11,9 +11,10 @@ that set toxic documents clearly apart become features.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -84,11 +85,14 @@ def grade_severity(documents: DataFrame, labels: DataFrame, most_labelled: int =
     used = clean.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     ship_package(documents.sparkSession)
 
-    @F.pandas_udf("array<string>")
-    def terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: sorted(terms_of(text)))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128)
+                terms = pa.array([sorted(terms_of(text.as_py())) for text in part.column(0)], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([terms, part.column(1)], ["terms", "toxic"])
 
-    joined = documents.select("doc_id", "text").join(used, "doc_id").select(terms("text").alias("terms"), "toxic")
+    joined = documents.select("doc_id", "text").join(used, "doc_id").select("text", "toxic").mapInArrow(split, "terms array<string>, toxic int")
     labelled = write_and_reload(joined, run_dir(documents.sparkSession, "severity_labels"))
     vocabulary = telling_terms(labelled)
     hits = F.size(F.array_intersect("terms", F.array(*map(F.lit, vocabulary)).cast("array<string>")))
@@ -102,9 +106,9 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     ship_package(documents.sparkSession)
     known = model.weights.keys()
 
-    @F.pandas_udf("double")
-    def total_weight(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: sum(model.weights[t] for t in sorted(known & terms_of(text)))).astype(float)
+    @F.arrow_udf("double")
+    def total_weight(texts: pa.Array) -> pa.Array:
+        return pa.array([sum(model.weights[t] for t in sorted(known & terms_of(text.as_py()))) for text in texts], pa.float64())
 
     chances = [1 / (1 + F.exp(F.lit(t) - F.col("_total"))) for t in model.thresholds]
     scored = documents.withColumn("_total", total_weight("text"))
