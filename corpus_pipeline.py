@@ -36,8 +36,8 @@ def hide_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> Da
 
 
 def pack(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of the documents, packed into sequences of 1,024 ids."""
-    return packing_digest(documents)
+    """Pieces of the documents, packed into sequences of 1,024 ids; workers keep memory for the other stages."""
+    return packing_digest(documents, cache_chunks=500_000)
 
 
 STAGES = [

@@ -27,9 +27,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_digest(read_table(spark, data_dir, "documents"))
 
 
-def packing_digest(documents: DataFrame) -> DataFrame:
+def packing_digest(documents: DataFrame, cache_chunks: int = 1_500_000) -> DataFrame:
     """Packed pieces of ``documents`` with a checksum in place of their ids."""
-    pieces = packing.pack_documents(documents, default_tokenizer_file(), END_OF_PACKED_DOCUMENT)
+    pieces = packing.pack_documents(documents, default_tokenizer_file(), END_OF_PACKED_DOCUMENT, cache_chunks=cache_chunks)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -122,7 +122,7 @@ def _packed(doc_ids: list[int | None], ids: list[bytes], window: int, first: int
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names), first + len(sequences)
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, window: int = 1024, block_tokens: int = 2_000_000) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, window: int = 1024, block_tokens: int = 2_000_000, cache_chunks: int = 1_500_000) -> DataFrame:
     """Encode ``documents`` (doc_id, text) and pack their ids; one row per piece.
 
     ``end_id`` closes each document; NULL and empty texts are documents of that
@@ -131,11 +131,12 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, windo
     sequence.  Sequences are full but for the last of each block of about
     ``block_tokens`` ids.  Rows with equal or NULL ``doc_id`` stay separate
     documents; an empty table gives no rows; other columns are ignored.
+    ``cache_chunks`` bounds the encoder's memory in each worker.
     """
     ship_package(documents.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer_file, cache_chunks), np.array([end_id], "<u4").tobytes()
         number = TaskContext.get().partitionId() << 33
         doc_ids, ids, size = [], [], 0
         for batch in batches:

@@ -68,7 +68,7 @@ class TextEncoder:
     each): when half as many are new, those not used since are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, cache_chunks: int = 500_000):
+    def __init__(self, tokenizer_file: str, cache_chunks: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -117,8 +117,8 @@ class TextEncoder:
         return [b"".join(map(ids_of, cut_chunks(text))) if text else b"" for text in texts]
 
 
-def encoder(tokenizer_file: str) -> TextEncoder:
-    """This worker's encoder for the file, loaded once."""
+def encoder(tokenizer_file: str, cache_chunks: int = 1_500_000) -> TextEncoder:
+    """This worker's encoder for the file, loaded once; the first call sets its cache."""
     if tokenizer_file not in _ENCODERS:
-        _ENCODERS[tokenizer_file] = TextEncoder(tokenizer_file)
+        _ENCODERS[tokenizer_file] = TextEncoder(tokenizer_file, cache_chunks)
     return _ENCODERS[tokenizer_file]
