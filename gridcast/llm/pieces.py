@@ -54,7 +54,7 @@ class PieceCoder:
     ``cache_chunks`` bounds the number of chunks whose ids are remembered.
     """
 
-    def __init__(self, model_file: str, cache_chunks: int = 1_000_000):
+    def __init__(self, model_file: str, cache_chunks: int = 600_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -154,33 +154,36 @@ class PieceCoder:
         for chunk, a, b in zip(chunks, first, last, strict=True):
             self.cache[chunk] = out[4 * a : 4 * b]
 
-    def _cut(self, text: str) -> list[str]:
-        """Cut before spaces that follow another character, which no piece crosses."""
+    def _cut(self, text: str | None) -> list[str]:
+        """Chunks of a text with visible spaces, cut before spaces that follow another character, which no piece crosses."""
+        if not text:
+            return []
+        text = SPACE + text.replace(" ", SPACE)
         if not self.cuttable:
             return [text]
         if _MARK in text or SPACE * 2 in text:
             return _BORDER.split(text)
-        return text.replace(SPACE, _MARK + SPACE).split(_MARK)
+        return text.replace(SPACE, _MARK + SPACE).removeprefix(_MARK).split(_MARK)
 
-    def encode(self, texts: list[str | None], batch_chars: int = 1_000_000) -> list[bytes]:
+    def encode(self, texts: list[str | None], batch_chars: int = 400_000) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for NULL and empty texts."""
-        whole = [SPACE + text.replace(" ", SPACE) if text else "" for text in texts]
-        chunks = [self._cut(text) for text in whole]
         if len(self.cache) > self.generation:
             self.cache, self.older = {}, self.cache
-        new, size = [], 0
-        for chunk in set().union(*chunks).difference(self.cache):
-            if chunk in self.older or not chunk:
-                self.cache[chunk] = self.older.get(chunk, b"")
-                continue
-            new.append(chunk)
-            size += len(chunk) + 1
+        new, size = set(), 0
+        for text in texts:
+            for chunk in set(self._cut(text)).difference(self.cache, new):
+                if chunk in self.older:
+                    self.cache[chunk] = self.older[chunk]
+                    continue
+                new.add(chunk)
+                size += len(chunk) + 1
             if size > batch_chars:
-                self._learn(new)
-                new, size = [], 0
+                self._learn(list(new))
+                new, size = set(), 0
         if new:
-            self._learn(new)
-        return [b"".join(map(self.cache.__getitem__, c)) for c in chunks]
+            self._learn(list(new))
+        # Cutting again costs less than holding the chunks of all texts.
+        return [b"".join(map(self.cache.__getitem__, self._cut(text))) for text in texts]
 
     def decode(self, ids: bytes | None) -> str:
         """The text of such ids; bytes that are no UTF-8 become U+FFFD."""
