@@ -178,6 +178,24 @@ def decision_bundle_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decision_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision document's values per zone as flat columns, without texts, for zones with thresholds and a price forecast."""
+    documents = decision_bundle_frame(spark, data_dir).where("thresholds IS NOT NULL AND insights.price IS NOT NULL")
+    return documents.select(
+        KEY,
+        "thresholds.*",
+        F.coalesce("forecasts.demand_24h", F.array()).alias("demand_24h"),
+        F.col("insights.price.forecast_ts").alias("price_forecast_ts"),
+        "insights.price.predicted_price",
+        F.coalesce("insights.demand.peak_hours", F.array()).alias("peak_hours"),
+        F.coalesce("insights.demand.top_peaks.ts", F.array()).alias("top_peaks"),
+        "insights.price.regime",
+        "insights.price.volatility_flag",
+        F.col("recommendations.type").alias("recommendation_types"),
+        F.col("recommendations.severity").alias("severities"),
+    )
+
+
 def decision_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole decision job: one nested document per zone, written under a stamped name."""
     return write_bundles(decision_bundle_frame(spark, data_dir), spark, "decision_bundle", "bundle")

@@ -218,7 +218,9 @@ def backfill_chunk_counts(
         [(k, s.isoformat(), e.isoformat()) for k, s, e in chunks], "chunk_no int, chunk_start string, chunk_end string"
     ).select("chunk_no", F.to_date("chunk_start").alias("chunk_start"), F.to_date("chunk_end").alias("chunk_end"))
     days = ch.select("chunk_no", F.explode(F.sequence("chunk_start", "chunk_end")).alias("day"))
-    per_day = _t(spark, data_dir, "weather").groupBy(F.to_date(TS).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    after = (dt.date.fromisoformat(end) + dt.timedelta(days=1)).isoformat()
+    in_range = (F.col(TS) >= utc_ts(f"{start} 00:00:00")) & (F.col(TS) < utc_ts(f"{after} 00:00:00"))
+    per_day = _t(spark, data_dir, "weather").where(in_range).groupBy(F.to_date(TS).alias("day")).agg(F.count(F.lit(1)).alias("n"))
     counts = days.join(per_day, "day", "inner").groupBy("chunk_no").agg(F.sum("n").alias("rows"))
     return ch.join(counts, "chunk_no", "left").select(
         "chunk_no", "chunk_start", "chunk_end", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
@@ -266,7 +268,7 @@ SELECT batch_id, zone_id, timestamp, arg_min(respondent, (page_offset, position)
   arg_min(value, (page_offset, position)) FILTER (WHERE type = 'DF') AS demand_forecast_mw
 FROM recs GROUP BY batch_id, zone_id, timestamp"""
 
-_GRID_MERGED = f"""{_RECS},
+GRID_MERGED_CTES = f"""{_RECS},
 inc AS (
   SELECT zone_id, timestamp,
     arg_max(respondent, (fetched_at, batch_id, -page_offset, -position)) AS region,
@@ -286,7 +288,7 @@ gm AS (
   FROM st FULL OUTER JOIN inc ON st.timestamp = inc.timestamp AND st.zone_id = inc.zone_id
 )"""
 
-GRID_INGEST_SQL = f"WITH {_GRID_MERGED}\nSELECT * FROM gm"
+GRID_INGEST_SQL = f"WITH {GRID_MERGED_CTES}\nSELECT * FROM gm"
 
 WEATHER_HOURS_SQL = """WITH e AS (
   SELECT page_id, zone_id, fetched_at, hourly, unnest(range(len(hourly.time))) AS i FROM weather_pages
@@ -346,7 +348,7 @@ PRICE_INGEST_SQL = (
     "price_per_mwh, source FROM grid_load)\n" + _PRICE_MERGE.format(grid="st")
 )
 
-GRID_THEN_PRICE_SQL = f"WITH {_GRID_MERGED},\n{_PRICE_ROWS}\n" + _PRICE_MERGE.format(grid="gm")
+GRID_THEN_PRICE_SQL = f"WITH {GRID_MERGED_CTES},\n{_PRICE_ROWS}\n" + _PRICE_MERGE.format(grid="gm")
 
 HOURLY_BASE_SQL = """WITH g AS (SELECT DISTINCT timestamp, zone_id, demand_mw, demand_forecast_mw, price_per_mwh FROM grid_load),
 w AS (SELECT DISTINCT * FROM weather)

@@ -88,3 +88,18 @@ def test_decision_document_agrees_with_the_standalone_jobs(spark, sf01):
             assert d["insights"]["price"]["regime"] == reg[z]["regime"]
             assert d["insights"]["price"]["volatility_flag"] == vol[z]["volatility_flag"]
         assert [x["type"] for x in d["recommendations"]] == recs.get(z, [])
+
+
+def test_decision_fields_equal_the_separate_jobs(spark, root_dir):
+    data = os.path.join(root_dir, "sf0.01")
+    fields = {r.zone_id: r for r in dp.decision_fields(spark, data).collect()}
+    regimes = {r.zone_id: r.regime for r in dp.next_hour_regime(spark, data).collect()}
+    peaks = {}
+    for row in dp.forecast_top_peaks(spark, data).orderBy("rank").collect():
+        peaks.setdefault(row.zone_id, []).append(row.forecast_ts)
+    assert fields
+    for zone, row in fields.items():
+        assert row.regime == regimes[zone]
+        assert row.top_peaks == peaks.get(zone, [])
+        assert len(row.recommendation_types) == len(row.severities) > 0
+        assert row.peak_hours == [p.forecast_ts for p in row.demand_24h if p.yhat_demand_mw >= row.demand_p95]
