@@ -104,15 +104,19 @@ def snapshot_validation(spark: SparkSession, data_dir: str, write_reports: bool
     Alongside the per-zone findings, a one-row summary is written with the
     overall verdict (fail if any fail-severity check has violations or an
     expected column is missing), rows, time range, zone count and the file
-    checksums.
+    checksums.  A missing column is an error, raised once all findings are
+    written; without zone or time there are none to write.
     """
     snap = _snap(spark, data_dir)
     columns = qc.check_columns(snap)
-    if any(sev == "fail" for _, sev, _ in columns):
-        missing = [c for kind, sev, c in columns if sev == "fail"]
-        raise ValueError(f"snapshot lacks expected columns {missing}")
-    findings = qc.validate_snapshot(snap)
+    missing = [c for _, severity, c in columns if severity == "fail"]
+    error = ValueError(f"snapshot lacks expected columns {missing}")
+    if {KEY, TS} & set(missing):
+        raise error
+    findings = qc.validate_snapshot(snap.withColumns({c: F.lit(None).cast("double") for c in missing}) if missing else snap)
     if not write_reports:
+        if missing:
+            raise error
         return findings
     base = run_dir(spark, "validate_snapshot")
     findings = write_and_reload(findings, f"{base}/findings")
@@ -120,7 +124,7 @@ def snapshot_validation(spark: SparkSession, data_dir: str, write_reports: bool
         F.sort_array(F.collect_list(F.struct("path", "sha256"))).alias("checksums")
     )
     verdict = findings.agg(
-        F.when(F.max(F.when((F.col("severity") == "fail") & ~F.col("passed"), 1)) == 1, "fail")
+        F.when(F.lit(bool(missing)) | (F.max(F.when((F.col("severity") == "fail") & ~F.col("passed"), 1)) == 1), "fail")
         .otherwise("pass")
         .alias("verdict")
     )
@@ -135,8 +139,11 @@ def snapshot_validation(spark: SparkSession, data_dir: str, write_reports: bool
         verdict.crossJoin(shape)
         .crossJoin(sums)
         .withColumn("extra_columns", F.array(*[F.lit(c) for c in extra]).cast("array<string>"))
+        .withColumn("missing_columns", F.array(*[F.lit(c) for c in missing]).cast("array<string>"))
     )
     summary.write.mode("overwrite").parquet(f"{base}/summary")
+    if missing:
+        raise error
     return findings
 
 

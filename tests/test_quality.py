@@ -60,3 +60,20 @@ def test_validation_summary_has_verdict_shape_and_checksums(spark, root_dir):
     assert s["verdict"] == ("fail" if failing else "pass")
     assert s["rows"] == spark.read.parquet(os.path.join(d, "hourly_snapshot.parquet")).count()
     assert s["zones"] > 0 and len(s["checksums"]) == 1 and len(s["checksums"][0]["sha256"]) == 64
+
+
+def test_missing_column_fails_after_findings_are_written(spark, tmp_path):
+    import glob
+
+    from gridcast.session import shared_dir
+
+    spark.sql("SELECT timestamp'2024-01-01 00:00:00' AS timestamp, 'A' AS zone_id, -1D AS demand_mw").write.parquet(f"{tmp_path}/hourly_snapshot.parquet")
+    folders = f"{shared_dir(spark)}/gridcast/validate_snapshot/*/summary"
+    before = set(glob.glob(folders))
+    with pytest.raises(ValueError, match="humidity"):
+        qp.snapshot_validation(spark, str(tmp_path))
+    (written,) = set(glob.glob(folders)) - before
+    row = spark.read.parquet(written).first()
+    assert row.verdict == "fail" and "humidity" in row.missing_columns
+    findings = spark.read.parquet(written.replace("summary", "findings"))
+    assert findings.where("check = 'negative_demand'").first().violations == 1
