@@ -9,7 +9,7 @@ The JSON has sorted keys and no spaces, so equal calls give equal text.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,38 +52,46 @@ def argument_errors(name: Column, arguments: Column, schemas: Mapping[str, Mappi
     return F.when(~is_object, F.array(F.lit("arguments are no JSON object"))).otherwise(F.coalesce(errors, F.array(F.lit("unknown tool"))))
 
 
+def _latest(turns: Column, fits: Callable[[Column], Column]) -> Column:
+    return F.array_max(F.filter(turns, fits))
+
+
 def call_steps(calls: DataFrame) -> DataFrame:
-    """Step of each call (conv_id, call_id, after: ids of the calls that must come before it), from 0.
+    """Step of the calls of each id and turn (conv_id, call_id, turn, after: ids of the calls that must come before), from 0.
 
-    Ids in ``after`` that name no call of the conversation are ignored.
-    Calls that wait for each other in a circle have no step (NULL).
+    An id that several turns use means its latest call so far, or its first one
+    if all come later.  Ids in ``after`` that name no call of the conversation
+    are ignored.  Calls that wait for each other in a circle have no step (NULL).
     """
     folder = run_dir(calls.sparkSession, "call_steps")
-    ids = ["conv_id", "call_id"]
-    named = calls.select("conv_id", F.col("call_id").alias("before"))
+    ids, before = ["conv_id", "call_id", "turn"], ["conv_id", "before", "before_turn"]
+    nodes = calls.select(*ids).distinct()
+    named = nodes.groupBy("conv_id", F.col("call_id").alias("before")).agg(F.collect_set("turn").alias("turns"))
+    earlier = _latest(F.col("turns"), lambda t: (t < F.col("turn")) | ((t == F.col("turn")) & (F.col("before") != F.col("call_id"))))
     waits = calls.select(*ids, F.explode("after").alias("before")).distinct().join(named, ["conv_id", "before"])
-    waits = write_and_reload(waits.select(*ids, "before"), f"{folder}/waits")
-    steps = write_and_reload(calls.select(*ids).join(waits, ids, "left_anti").withColumn("step", F.lit(0)), f"{folder}/0")
-    open_, number = waits, 0
+    waits = write_and_reload(waits.select(*ids, "before", F.coalesce(earlier, F.array_min("turns")).alias("before_turn")), f"{folder}/waits")
+    steps = write_and_reload(nodes.join(waits, ids, "left_anti").withColumn("step", F.lit(0)), f"{folder}/0")
+    number = 0
     while True:
-        last = steps.where(F.col("step") == number).select("conv_id", F.col("call_id").alias("before"), "step")
-        if last.isEmpty():
+        if steps.where(F.col("step") == number).isEmpty():
             break
         number += 1
-        known = steps.select("conv_id", F.col("call_id").alias("before"), F.lit(True).alias("known"))
-        ready = open_.join(known, ["conv_id", "before"], "left").groupBy(*ids).agg(F.count("*").alias("all"), F.count("known").alias("done")).where("all = done").select(*ids)
+        known = steps.select(*ids, F.lit(True).alias("known")).toDF(*before, "known")
+        ready = waits.join(known, before, "left").groupBy(*ids).agg(F.count("*").alias("all"), F.count("known").alias("done")).where("all = done").select(*ids)
         grown = steps.union(ready.join(steps, ids, "left_anti").withColumn("step", F.lit(number)))
         steps = write_and_reload(grown, f"{folder}/{number}")
-    return calls.select(*ids).join(steps, ids, "left")
+    return nodes.join(steps, ids, "left")
 
 
 def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """One row per tool call, with its result, step, errors and canonical JSON.
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON text), after (ids
-    of earlier calls); ``results``: conv_id, turn, call_id, content.  Of calls or
-    results that share an id in a conversation the one of the smallest turn
-    counts (then the smallest text); results without a call are left out.
+    of earlier calls); ``results``: conv_id, turn, call_id, content.  Only exact
+    repeats of a call are merged: a conversation may use an id anew.  A result
+    belongs to the latest call of its id that isn't after it, and a call has the
+    first of its results (within a turn the smallest text); a result without a
+    turn counts as the last one.  Results without a call are left out.
     Calls without conv_id or call_id are formatted too, each by itself, at step 0.
     Ordering by conv_id, step and turn gives a topological order.  Empty
     tables give no rows; other columns are ignored.
@@ -91,9 +99,16 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
     ids = ["conv_id", "call_id"]
     has_ids = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     body = ["turn", "name", "arguments", "after"]
-    first = calls.where(has_ids).groupBy(*ids).agg(F.min(F.struct(*body)).alias("call")).select(*ids, "call.*")
-    answers = results.where(has_ids).groupBy(*ids).agg(F.min(F.struct("turn", "content")).alias("result")).select(*ids, F.col("result.content").alias("content"), F.lit(True).alias("answered"))
-    linked = first.join(answers, ids, "left").join(call_steps(first), ids)
+    # Calls without a turn come first, results without one last.
+    turn_or = lambda missing: F.coalesce(F.col("turn").cast("long"), F.lit(missing))
+    different = calls.where(has_ids).select(*ids, *body).distinct().withColumn("at", turn_or(-(2**63)))
+    timed = [*ids, "at"]
+    turns = different.groupBy(*ids).agg(F.collect_set("at").alias("turns"))
+    owned = results.where(has_ids).select(*ids, turn_or(2**63 - 1).alias("result_turn"), "content").join(turns, ids)
+    owned = owned.withColumn("at", _latest(F.col("turns"), lambda t: t <= F.col("result_turn")))
+    answers = owned.groupBy(*timed).agg(F.min(F.struct("result_turn", "content")).alias("result")).select(*timed, F.col("result.content").alias("content"), F.lit(True).alias("answered"))
+    steps = call_steps(different.select(*ids, F.col("at").alias("turn"), "after")).withColumnRenamed("turn", "at")
+    linked = different.join(answers, timed, "left").join(steps, timed).drop("at")
     alone = calls.where(~has_ids).select(*ids, *body, F.lit(None).cast("string").alias("content"), F.lit(None).cast("boolean").alias("answered"), F.lit(0).alias("step"))
     every = linked.union(alone).withColumn("errors", argument_errors(F.col("name"), F.col("arguments"), schemas))
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.to_json(F.struct(F.col("arguments").alias("invalid"))))

@@ -33,8 +33,9 @@ def found(spark):
 
 
 def test_calls_are_linked_ordered_and_checked(found):
-    rows = {(r.conv_id, r.call_id): (r.step, r.answered, r.errors) for r in found}
-    assert len(found) == 9
+    rows = {(r.conv_id, r.call_id): (r.step, r.answered, r.errors) for r in found if r.turn != 9}
+    assert len(found) == 10
+    assert [(r.call_id, r.step, r.answered, r.errors) for r in found if r.turn == 9] == [("x", 3, False, [])]
     assert rows == {
         (1, "x"): (0, True, ["a is no number"]),
         (1, "y"): (1, False, []),
@@ -48,11 +49,28 @@ def test_calls_are_linked_ordered_and_checked(found):
 
 
 def test_json_is_canonical(found):
-    texts = {(r.conv_id, r.call_id): r.json for r in found}
+    texts = {(r.conv_id, r.call_id): r.json for r in sorted(found, key=lambda r: -r.turn)}
     assert texts[1, "x"] == '{"arguments":{"a":{"c":[1,2],"z":1},"b":2},"id":"x","name":"add","result":"first"}'
     for text in texts.values():
         assert json.dumps(json.loads(text), sort_keys=True, separators=(",", ":"), ensure_ascii=False) == text
 
 
+def test_ids_that_each_turn_uses_anew(spark):
+    # Calls and results made up for the test.
+    calls = [(1, t, f"call-{k}", "say", f'{{"what":"{t}{k}"}}', ["call-0"] if k else [], None) for t in (1, 3, 5) for k in (0, 1)]
+    calls += [(1, 5, "call-1", "say", '{"what":"other"}', [], None), calls[0]]
+    results = [(1, t + 1, f"call-{k}", f"result {t}{k}", None) for t in (1, 5) for k in (0, 1)]
+    found = format_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), SCHEMAS).collect()
+    texts = [json.loads(r.json) for r in found]
+    assert sorted((r.turn, r.call_id, r.step, t["arguments"]["what"], t["result"]) for r, t in zip(found, texts, strict=True) if r.turn != 3) == [
+        (1, "call-0", 0, "10", "result 10"),
+        (1, "call-1", 1, "11", "result 11"),
+        (5, "call-0", 0, "50", "result 50"),
+        (5, "call-1", 1, "51", "result 51"),
+        (5, "call-1", 1, "other", "result 51"),
+    ]
+    assert [r.answered for r in found if r.turn == 3] == [False, False]
+
+
 def test_empty_tables(spark):
     assert format_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).count() == 0
