@@ -3,14 +3,16 @@
 Three patterns find assigned, access-key and hexadecimal secrets.  Beside
 them, every long run of encoding characters is tested:
 
-* Its encoding (hexadecimal, base 32 or base 64) is inferred from its
-  characters.  A chi-squared test of the alphabet's classes and of its
+* Its encoding (hexadecimal, letters of one case, base 32, 36 or 64) is
+  inferred from its characters.  A chi-squared test of the alphabet's classes and of its
   symbols, a runs test about the alphabet's middle and the serial correlation
   of neighbouring symbols must all agree with uniformly drawn symbols.
 * Ordinary text also holds long strings (paths, names, compounds).  Two
   p-values ask how likely ordinary text would change character class as often
   and repeat symbols as rarely as the string does; both get sharper with its
-  length.  A document's strings form one family: the Benjamini-Hochberg
+  length.  Strings of one case change class seldom or never; for them, ordinary
+  text is judged by how often it uses each letter.
+  A document's strings form one family: the Benjamini-Hochberg
   procedure, weighted by length, holds the share of false discoveries down.
 
 A string that ordinary text does not explain and random symbols do is a secret.
@@ -45,7 +47,12 @@ _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvw
 ENCODINGS = {
     "hex": (_DIGITS, "abcdef"),
     "HEX": (_DIGITS, "ABCDEF"),
+    "lower": (_LOWER,),
+    "upper": (_UPPER,),
     "base32": (_UPPER, "234567"),
+    "base32lower": (_LOWER, "234567"),
+    "base36": (_LOWER, _DIGITS),
+    "BASE36": (_UPPER, _DIGITS),
     "base64": (_UPPER, _LOWER, _DIGITS, "+/"),
     "base64url": (_UPPER, _LOWER, _DIGITS, "-_"),
 }
@@ -54,6 +61,16 @@ _CLASS_OF = {name: {c: k for k, part in enumerate(classes) for c in part} for na
 
 #: How often neighbouring characters of names, paths and compounds change class, and two characters of prose are equal.
 ORDINARY_CHANGE, ORDINARY_REPEAT = 0.25, 0.066
+#: The same between letters and digits alone, where case never changes.
+ORDINARY_DIGIT_CHANGE = 0.15
+#: Encodings with letters of one case, beside hexadecimal.
+ONE_CASE = ("lower", "upper", "base32", "base32lower", "base36", "BASE36")
+#: Percentage of each letter from a to z in English prose.
+_PROSE = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.07)
+#: How much likelier a letter is when drawn than in ordinary text (logarithm); a share of evenly used letters stands for names and other languages.
+_DRAWN = {c: -math.log(0.85 * 26 * share / sum(_PROSE) + 0.15) for letters in (_LOWER, _UPPER) for c, share in zip(letters, _PROSE, strict=True)}
+_DRAWN_MEAN = sum(math.exp(-_DRAWN[c]) / 26 * _DRAWN[c] for c in _LOWER)
+_DRAWN_VARIANCE = sum(math.exp(-_DRAWN[c]) / 26 * (_DRAWN[c] - _DRAWN_MEAN) ** 2 for c in _LOWER)
 
 
 def _upper_tail(z: float) -> float:
@@ -62,11 +79,11 @@ def _upper_tail(z: float) -> float:
 
 
 def infer_encoding(text: str) -> str | None:
-    """The smallest alphabet that holds all of ``text`` (without padding); None if none does or only one class occurs."""
+    """The smallest alphabet that holds all of ``text`` (without padding); None if none does or only one of its classes occurs."""
     body = text.rstrip("=")
     for name, symbols in _SYMBOLS.items():
         if all(c in symbols for c in body):
-            return name if len({_CLASS_OF[name][c] for c in body}) > 1 else None
+            return name if len({_CLASS_OF[name][c] for c in body}) >= min(2, len(ENCODINGS[name])) else None
     return None
 
 
@@ -97,10 +114,25 @@ def randomness_tests(text: str, encoding: str) -> dict[str, float]:
 
 
 def ordinary_text_p(text: str, encoding: str) -> float:
-    """Chance that ordinary text of this length changes class as often and repeats symbols as rarely (Bonferroni over both)."""
+    """Chance that ordinary text of this length changes class as often and repeats symbols as rarely (Bonferroni over both).
+
+    For strings of one case, it is the chance that the letters and changes of
+    class of ordinary text speak as much for drawn symbols.
+    """
     body = text.rstrip("=")
     n, members = len(body), [_CLASS_OF[encoding][c] for c in body]
     changes = sum(a != b for a, b in zip(members, members[1:], strict=False))
+    if encoding in ONE_CASE:
+        letters = [_DRAWN[c] for c in body if c in _DRAWN]
+        score, mean, variance = sum(letters), len(letters) * _DRAWN_MEAN, len(letters) * _DRAWN_VARIANCE
+        if len(ENCODINGS[encoding]) > 1:
+            share = 26 / len(_SYMBOLS[encoding])
+            change = 2 * share * (1 - share)
+            yes, no = math.log(change / ORDINARY_DIGIT_CHANGE), math.log((1 - change) / (1 - ORDINARY_DIGIT_CHANGE))
+            score += changes * yes + (n - 1 - changes) * no
+            mean += (n - 1) * (ORDINARY_DIGIT_CHANGE * yes + (1 - ORDINARY_DIGIT_CHANGE) * no)
+            variance += (n - 1) * ORDINARY_DIGIT_CHANGE * (1 - ORDINARY_DIGIT_CHANGE) * (yes - no) ** 2
+        return _upper_tail((score - mean) / math.sqrt(variance))
     by_change = sum(math.comb(n - 1, k) * ORDINARY_CHANGE**k * (1 - ORDINARY_CHANGE) ** (n - 1 - k) for k in range(changes, n)) if n <= 400 else _upper_tail(
         (changes - (n - 1) * ORDINARY_CHANGE) / math.sqrt((n - 1) * ORDINARY_CHANGE * (1 - ORDINARY_CHANGE))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,15 @@ def test_random_strings_are_told_from_ordinary_long_ones():
     assert not any(secrets.random_strings(s) for s in ordinary)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits, string.ascii_lowercase + "234567", string.ascii_uppercase + "234567", string.ascii_lowercase, string.ascii_uppercase])
+def test_random_strings_of_one_case_are_found(alphabet):
+    rng = random.Random(8)
+    drawn = ["".join(rng.choices(alphabet, k=40)) for _ in range(200)]
+    assert sum(bool(secrets.random_strings(f"The value {s} is set.")) for s in drawn) >= 180
+    ordinary = ["thequickreplyofthecommitteesurprisedeveryone", "donaudampfschifffahrtsgesellschaft", "internationalization2024conference", "pneumonoultramicroscopicsilicovolcanoconiosis", "abcdefghijklmnopqrstuvwxyz", "x" * 50]
+    assert not any(secrets.random_strings(t) for s in ordinary for t in (s, s.upper()))
+
+
 def test_secret_rows_and_redaction(spark):
     rows = [(1, "password=abcdefghijkl1 end", None, None, 5), (None, None, None, None, None), (2, "", None, None, 0)]
     table = spark.createDataFrame(rows, SCHEMA)
