@@ -45,8 +45,8 @@ NOTICE_STARTS = [
     f"{subject}{verb} under {article}"
     for subject in ("", "This work is ", "This project is ", "This program is ", "This software is ", "This file is ", "This content is ", "This text is ")
     for verb in ("licensed", "released", "distributed", "available", "published")
-    for article in ("", "the ", "the terms of the ")
-] + ["SPDX-License-Identifier: ", "License: "]
+    for article in ("", "a ", "an ", "the ", "the terms of the ")
+] + [f"Use of this source code is governed by {article}" for article in ("a ", "an ", "the ")] + ["SPDX-License-Identifier: ", "License: "]
 
 #: Sentences of the license texts themselves and of their standard headers.
 LICENSE_SENTENCES = {
@@ -59,10 +59,17 @@ LICENSE_SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "gpl2-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
-    "gpl3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0-waiver": "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related or neighboring rights to this work",
+}
+
+#: GNU licenses by the clause of their headers that names them: the name there, and the versions with their SPDX identifiers.
+GNU_LICENSES = {
+    "gnu-gpl": ("GNU General Public License", {"2": "GPL-2.0", "3": "GPL-3.0"}),
+    "gnu-library": ("GNU Library General Public License", {"2": "LGPL-2.0"}),
+    "gnu-lesser": ("GNU Lesser General Public License", {"2.1": "LGPL-2.1", "3": "LGPL-3.0"}),
+    "gnu-affero": ("GNU Affero General Public License", {"3": "AGPL-3.0"}),
 }
 
 #: License and the sentences that show it, in the order in which the rules are tried.
@@ -73,16 +80,19 @@ LICENSE_RULES = [
     ("Apache-2.0", ["apache-header"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("GPL-2.0-or-later", ["gpl2-later"]),
-    ("GPL-3.0-or-later", ["gpl3-later"]),
+    *((f"{license}-or-later", [clause, f"version-{version}-later"]) for clause, (_, versions) in GNU_LICENSES.items() for version, license in versions.items()),
+    *((f"{license}-only", [clause, f"version-{version}"]) for clause, (_, versions) in GNU_LICENSES.items() for version, license in versions.items()),
     ("MPL-2.0", ["mpl-header"]),
     ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0-waiver"]),
     *((name, [f"notice-{name}"]) for name in LICENSE_NAMES),
 ]
 
 _WORDS = re.compile(r"[a-z0-9]+")
 #: Sentences end at a blank line or at punctuation before white space; a single letter with a point ("v. 2.0") ends none.
 _SENTENCE_END = re.compile(r"(?<![ \n]\w)[.!?:;]+(?=\s|$)|\n\s*\n")
+#: How notices go on after the name of the license (normalised).
+_NOTICE_END = re.compile(r" (?:(?:please )?(?:see|refer to|read)|(?:as |that can be |which can be )?(?:found|described|included) in)(?: the| our)?(?: (?:accompanying|licen[sc]e|unlicense|copying|md|txt|rst))+(?: file)?(?: for .{1,60}| in .{1,60})?$")
 _CLAUSE_NUMBER = re.compile(r"^\s*(?:\(?[0-9a-z]{1,2}[.)]|[*#/-]+)\s+")
 
 
@@ -91,22 +101,33 @@ def normalise(sentence: str) -> str:
     return " ".join(_WORDS.findall(_CLAUSE_NUMBER.sub("", sentence).lower()))
 
 
-def known_sentences() -> dict[str, str]:
-    """Identifier of each known sentence by its normalised text."""
-    known = {normalise(f"{start}{name}"): f"notice-{license}" for license, names in LICENSE_NAMES.items() for name in names for start in NOTICE_STARTS}
-    for identifier, sentence in LICENSE_SENTENCES.items():
-        # Long sentences may hold sentence ends of their own; their parts are recognised by the last one.
-        parts = [p for p in _SENTENCE_END.split(sentence) if p.strip()]
-        known[normalise(parts[-1])] = identifier
-    return known
+def known_sentences() -> dict[str, list[str]]:
+    """Identifiers of each known sentence by its normalised text; a sentence may join several clauses."""
+    known = {f"{start}{name}": [f"notice-{license}"] for license, names in LICENSE_NAMES.items() for name in names for start in NOTICE_STARTS}
+    known |= {sentence: [identifier] for identifier, sentence in LICENSE_SENTENCES.items()}
+    for clause, (name, versions) in GNU_LICENSES.items():
+        terms, publisher = f"you can redistribute it and/or modify it under the terms of the {name}", "as published by the Free Software Foundation"
+        known[f"{terms} {publisher}"] = [clause]
+        for version in versions:
+            known[f"{terms} version {version} {publisher}"] = known[f"{terms} {publisher}, version {version}"] = [clause, f"version-{version}"]
+            later = [f"either version {version}{of}, or {option}any later version" for of in ("", " of the License") for option in ("", "(at your option) ")]
+            for end, identifier in [(f"version {version} of the License", f"version-{version}"), *((end, f"version-{version}-later") for end in later)]:
+                known[end] = [identifier]
+                known[f"{terms} {publisher}, {end}"] = [clause, identifier]
+    return {normalise(sentence): identifiers for sentence, identifiers in known.items()}
 
 
 _KNOWN = known_sentences()
 #: Every known sentence holds one of these; texts without them need no cutting.
-_HINT = re.compile(r"licen[sc]e|under|permission|redistribution|name of the|version|public", re.IGNORECASE)
+_HINT = re.compile(r"licen[sc]e|under|permission|redistribution|name of the|version|public|governed", re.IGNORECASE)
 assert all(_HINT.search(sentence) for sentence in _KNOWN)
 
 
+def _identifiers(sentence: str) -> list[str]:
+    words = normalise(sentence)
+    return _KNOWN.get(words) or _KNOWN.get(_NOTICE_END.sub("", words), [])
+
+
 def sentence_sequence(text: str | None) -> list[str]:
     """Identifiers of the known sentences of a text, in order."""
     if not text or not _HINT.search(text):
@@ -115,9 +136,8 @@ def sentence_sequence(text: str | None) -> list[str]:
     for sentence in _SENTENCE_END.split(text):
         if not _HINT.search(sentence):
             continue
-        whole = _KNOWN.get(normalise(sentence))
-        found += [whole] if whole else [_KNOWN.get(normalise(line)) for line in sentence.split("\n")]
-    return [identifier for identifier in found if identifier]
+        found += _identifiers(sentence) or [identifier for line in sentence.split("\n") for identifier in _identifiers(line)]
+    return found
 
 
 def match_rules(sequence: list[str]) -> list[str]:

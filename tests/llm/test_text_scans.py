@@ -60,6 +60,39 @@ def test_license_rules_read_texts_and_notices(spark):
     assert found == {1: ["MIT"], 2: [], 3: []}
 
 
+@pytest.mark.parametrize(
+    ("name", "version", "mark", "license"),
+    [
+        ("GNU General Public License", "2", ";", "GPL-2.0"),
+        ("GNU General Public License", "3", ";", "GPL-3.0"),
+        ("GNU General Public License", "3", ",", "GPL-3.0"),
+        ("GNU Library General Public License", "2", ";", "LGPL-2.0"),
+        ("GNU Lesser General Public License", "2.1", ";", "LGPL-2.1"),
+        ("GNU Lesser General Public License", "3", ",", "LGPL-3.0"),
+        ("GNU Affero General Public License", "3", ",", "AGPL-3.0"),
+    ],
+)
+def test_gnu_headers_are_told_apart(name, version, mark, license):
+    start = f"# This library is free software: you can redistribute it and/or modify\n# it under the terms of the {name} as published by\n# the Free Software Foundation{mark} "
+    assert match_rules(sentence_sequence(f"{start}either version {version} of the License, or\n# (at your option) any later version.\n")) == [f"{license}-or-later"]
+    assert match_rules(sentence_sequence(f"{start}version {version} of the License.\n")) == [f"{license}-only"]
+    assert match_rules(sentence_sequence(f"Either version {version} of the License, or (at your option) any later version.")) == []
+
+
+@pytest.mark.parametrize(
+    ("notice", "license"),
+    [
+        ("This project is licensed under the MIT License - see the LICENSE file for details", "MIT"),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", "MIT"),
+        ("Distributed under the MIT License. See `LICENSE` for more information.", "MIT"),
+        ("Use of this source code is governed by an MIT license that can be found in the LICENSE file.", "MIT"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ],
+)
+def test_usual_notices_are_read(notice, license):
+    assert match_rules(sentence_sequence(notice)) == [license]
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     rng = random.Random(7)
