@@ -24,10 +24,16 @@ def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of SimHash near-duplicates (rows without an id stay)."""
-    groups = simhash_components(documents, words=3, max_bits=2)
-    others = write_and_reload(groups.where("doc_id <> component_id").select("doc_id").distinct(), run_dir(spark, "near_duplicates"))
-    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group of SimHash near-duplicates, that with the smallest doc_id (one without an id only if none has any).
+
+    Rows are told apart by a key of their own, since ids may repeat or be missing.
+    """
+    folder = run_dir(spark, "near_duplicates")
+    keyed = write_and_reload(documents.withColumn("row_key", F.monotonically_increasing_id()), f"{folder}/keyed")
+    groups = simhash_components(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=3, max_bits=2).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    return keyed.join(write_and_reload(first, f"{folder}/first"), "row_key", "left_semi").select(*documents.columns)
 
 
 def hide_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -122,3 +122,11 @@ def test_pipeline_drops_toxic_documents_and_copies(spark, documents, tmp_path):
     documents.where("doc_id < 600").select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 6 == 0).cast("int").alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
     assert kept == {i for i in range(600) if i % 6} | {1001}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Ids that repeat or are missing are made up for the test.
+    texts = [" ".join(random.Random(k).choices(["river", "stone", "garden", "silver", "paper", "engine", "window", "letter"], k=60)) for k in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[0]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (7, texts[3])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(texts[0], 1), (texts[1], 2), (texts[2], 0), (texts[3], 7)])
