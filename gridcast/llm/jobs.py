@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import embedding_groups, licenses, nearest, packing, pieces, secrets, simhash, token_files, toxicity
+from gridcast.llm import (
+    embedding_groups,
+    lexical,
+    licenses,
+    nearest,
+    packing,
+    pieces,
+    secrets,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    whitening,
+)
 from gridcast.llm.tokenization import default_tokenizer_file
 from gridcast.session import run_dir
 from gridcast.sources.tables import read_table
@@ -72,3 +85,25 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model), model)
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return found.select("doc_id", (F.octet_length("piece_ids") / 4).cast("long").alias("n_pieces"), F.crc32("piece_ids").alias("ids_crc32"), restored.alias("restored"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    index = lexical.build_index(read_table(spark, data_dir, "documents"), run_dir(spark, "lexical_index"))
+    return lexical.search(index, read_table(spark, data_dir, "benchmark"), limit=20)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards by their id: size, checksum, place, and shard if there were one more."""
+    sizes = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    return sharding.assign_shards(sizes, "doc_id", 24).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16).withColumn("deviation", F.col("deviation").cast("long"))
