@@ -287,7 +287,8 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, dict]]:
 def _search_block(index: DataFrame, queries: list[tuple[int, int | None, dict[str, int]]], limit: int) -> DataFrame:
     spark = index.sparkSession
     asked = spark.createDataFrame([(t,) for t in {DOCUMENTS}.union(*(terms for _, _, terms in queries))], "term string")
-    found = index.join(asked, "term", "left_semi")
+    # The terms of one block have a bounded size, so the index needn't be shuffled to find them.
+    found = index.join(F.broadcast(asked), "term", "left_semi")
     totals = {r.term: r for r in found.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences")).collect()}
     whole = totals.pop(DOCUMENTS, None)
     statistics = Statistics(whole.documents, whole.occurrences, {t: r.documents for t, r in totals.items()}) if whole else Statistics(0, 0, {})
@@ -311,8 +312,8 @@ def _search_block(index: DataFrame, queries: list[tuple[int, int | None, dict[st
     return found.repartition("segment").sortWithinPartitions("segment").mapInArrow(search, "number long, item_id long, doc_id long, score long")
 
 
-def _blocks(queries: DataFrame, terms_at_once: int) -> Iterator[list[tuple[int, int | None, dict[str, int]]]]:
-    """Queries with their number and counted terms, in blocks with a bounded number of terms."""
+def _blocks(queries: DataFrame, bytes_at_once: int) -> Iterator[list[tuple[int, int | None, dict[str, int]]]]:
+    """Queries with their number and counted terms, in blocks with a bounded size of terms."""
     block, size = [], 0
     for number, row in enumerate(queries.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text")).toLocalIterator()):
         terms: dict[str, int] = defaultdict(int)
@@ -321,15 +322,15 @@ def _blocks(queries: DataFrame, terms_at_once: int) -> Iterator[list[tuple[int,
                 terms[word.decode()] += 1
         if terms:
             block.append((number, row.item_id, dict(terms)))
-            size += len(terms)
-        if size >= terms_at_once:
+            size += sum(map(len, terms))
+        if size >= bytes_at_once:
             yield block
             block, size = [], 0
     if block:
         yield block
 
 
-def search(index: DataFrame, queries: DataFrame, limit: int = 20, terms_at_once: int = 500_000) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, limit: int = 20, bytes_at_once: int = 4_000_000) -> DataFrame:
     """The ``limit`` best documents of ``index`` for each row of ``queries`` (item_id, text).
 
     Returns item_id, rank (from 1), doc_id and score, which is above 0; equal
@@ -339,11 +340,11 @@ def search(index: DataFrame, queries: DataFrame, limit: int = 20, terms_at_once:
 
     NULL, empty and unknown texts find nothing.  Rows that repeat an ``item_id``
     each get their own results, and so do repeated documents.  Queries reach
-    the tasks in blocks of about ``terms_at_once`` terms, which bounds memory.
+    the tasks in blocks with about ``bytes_at_once`` bytes of terms, which bounds memory.
     """
     ship_package(index.sparkSession)
     found = index.sparkSession.createDataFrame([], "number long, item_id long, doc_id long, score long")
-    for block in _blocks(queries, terms_at_once):
+    for block in _blocks(queries, bytes_at_once):
         found = found.unionByName(_search_block(index, block, limit))
     best = Window.partitionBy("number").orderBy(F.desc("score"), F.asc_nulls_first("doc_id"))
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit).select("item_id", "rank", "doc_id", "score")

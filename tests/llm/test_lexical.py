@@ -59,8 +59,8 @@ def test_search_equals_scoring_every_document(spark, rows, monkeypatch, segment)
     monkeypatch.setattr(lexical, "SEGMENT_TERMS", segment)
     documents = spark.createDataFrame([(*r, None, "x") for r in rows], SCHEMA).coalesce(1)
     index = lexical.build_index(documents, run_dir(spark, "test_index"))
-    for terms_at_once in (3, 500_000):
-        found = lexical.search(index, spark.createDataFrame(QUERIES, "item_id long, text string"), limit=15, terms_at_once=terms_at_once)
+    for bytes_at_once in (9, 4_000_000):
+        found = lexical.search(index, spark.createDataFrame(QUERIES, "item_id long, text string"), limit=15, bytes_at_once=bytes_at_once)
         assert sorted(map(tuple, found.collect()), key=str) == score_all(rows, QUERIES, 15)
 
 
