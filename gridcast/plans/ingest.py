@@ -18,11 +18,12 @@ from gridcast.operators import upsert as up
 from gridcast.operators.frames import hourly_features
 from gridcast.session import run_dir, use_utc
 from gridcast.sources import raw
-from gridcast.sources.sinks import log_steps, replace_table
+from gridcast.sources.sinks import log_steps, publish_table, replace_table, store_by_month, upsert_months
 from gridcast.sources.tables import read_table
-from gridcast.schemas import GRID_COLUMNS, KEY, TS
+from gridcast.schemas import GRID_COLUMNS, KEY, TS, WEATHER_COLUMNS
 
 LOOKBACK_NOW = "2024-01-20 10:37:00"
+FEATURE_TABLE = "features_hourly"
 BACKFILL_START = "2024-01-31"
 BACKFILL_END = "2024-12-31"
 
@@ -94,15 +95,17 @@ def grid_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def weather_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold all landed weather pages into the stored weather table, newest fetch winning."""
+    """Fold all landed weather pages into the weather table stored by month, newest fetch winning."""
     out_dir = out_dir or run_dir(spark, "weather_ingest")
-    out = replace_table(merged_weather(spark, data_dir), f"{out_dir}/weather")
-    log_steps(spark, "weather_ingest", [("upsert", "success", f"wrote {out_dir}/weather", None)], f"{out_dir}/ingestion_runs")
-    return out
+    hours = up.latest_weather(raw.parse_weather_pages(_t(spark, data_dir, "weather_pages")))
+    store_by_month(_t(spark, data_dir, "weather").select(*WEATHER_COLUMNS).dropDuplicates([KEY, TS]), f"{out_dir}/weather")
+    months, rows = upsert_months(f"{out_dir}/weather", hours, up.merge_weather, out_dir)
+    log_steps(spark, "weather_ingest", [("upsert", "success", f"upserted {rows} rows in {len(months)} months", None)], f"{out_dir}/ingestion_runs")
+    return spark.read.parquet(f"{out_dir}/weather").select(*WEATHER_COLUMNS)
 
 
 def price_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold zonal market prices into the stored grid table's price column."""
+    """Fold zonal market prices into the price column of the grid table stored by month."""
     out_dir = out_dir or run_dir(spark, "price_ingest")
     prices = _t(spark, data_dir, "zonal_prices")
     seen = Observation("price_parse")
@@ -114,19 +117,19 @@ def price_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.count_if(zone & parse_offset_time("time_text").isNull()).alias("bad_time"),
     )
     rows = raw.zone_price_rows(prices)
-    merged = up.merge_prices(_t(spark, data_dir, "grid_load"), up.latest_prices(rows))
-    out = replace_table(merged, f"{out_dir}/grid_load")
+    store_by_month(_t(spark, data_dir, "grid_load").select(*GRID_COLUMNS).dropDuplicates([KEY, TS]), f"{out_dir}/grid_load")
+    months, upserted = upsert_months(f"{out_dir}/grid_load", up.latest_prices(rows), up.merge_prices, out_dir)
     m = seen.get
     log_steps(
         spark,
         "price_ingest",
         [
             ("filter", "success", f"rows {m['rows']}, not zone rows {m['not_zone']}, unparseable times {m['bad_time']}", None),
-            ("upsert", "success", f"wrote {out_dir}/grid_load", None),
+            ("upsert", "success", f"upserted {upserted} rows in {len(months)} months", None),
         ],
         f"{out_dir}/ingestion_runs",
     )
-    return out
+    return spark.read.parquet(f"{out_dir}/grid_load").select(*GRID_COLUMNS)
 
 
 def system_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +146,9 @@ def hourly_base_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the stored hourly feature table from grid demand and replace it."""
+    """Build the hourly feature table from grid demand and replace what ``features_hourly`` in Spark's catalog stands for."""
     out_dir = out_dir or run_dir(spark, "hourly_features")
-    return replace_table(hourly_feature_frame(spark, data_dir), f"{out_dir}/features_hourly")
+    return publish_table(hourly_feature_frame(spark, data_dir), FEATURE_TABLE, f"{out_dir}/features_hourly")
 
 
 def refresh_windows(now: dt.datetime) -> dict[str, tuple[dt.datetime, dt.datetime]]:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from gridcast.functions.calendar import local_time
 from gridcast.functions.values import nan_to_null, parse_bundle_time
 from gridcast.operators import upsert as up
+from gridcast.operators.frames import hourly_features
 from gridcast.operators.quality import validate_snapshot
 from gridcast.plans import ingest
 from gridcast.schemas import GRID_COLUMNS, KEY, LOCAL_TZ, TS
 from gridcast.session import run_dir, use_utc, write_and_reload
 from gridcast.sources import bundles as bd
 from gridcast.sources import raw
+from gridcast.sources.sinks import month_of, publish_table, store_by_month, upsert_months
 from gridcast.sources.tables import file_checksums, read_table, without_nan
 
 
@@ -26,10 +28,6 @@ def _landed_grid(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     return up.latest_grid_values(raw.demand_records(raw.parse_grid_records(records, keep_respondent=True)))
 
 
-def _month() -> Column:
-    return F.trunc(TS, "month")
-
-
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy, peak, prices, temperature and completeness per zone and local day."""
     demand, price = F.nullif("demand_mw", F.lit(0.0)), F.col("price_per_mwh")
@@ -63,7 +61,7 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     same = F.col("demand").eqNullSafe(F.col("new_demand")) & F.col("forecast").eqNullSafe(F.col("new_forecast"))
     missing, stale = F.col("stored").isNull(), F.col("stored").isNotNull() & F.col("landed").isNotNull() & ~same
     due = F.when(missing | stale, F.to_date(TS))
-    return stored.join(landed, [KEY, TS], "full_outer").groupBy(KEY, _month().alias("month")).agg(
+    return stored.join(landed, [KEY, TS], "full_outer").groupBy(KEY, month_of().alias("month")).agg(
         F.count("stored").alias("stored_hours"),
         F.count("landed").alias("landed_hours"),
         F.count_if(missing).alias("missing_hours"),
@@ -94,28 +92,15 @@ def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_grid_months(table: str, incoming: DataFrame, scratch: str) -> list:
-    """Upsert landed grid hours into the table stored by month at ``table``; returns the months rewritten.
-
-    Only the months that ``incoming`` touches are read and overwritten; the
-    files of all others stay.  The merged months are first written to
-    ``scratch``, since a table can't be overwritten while it is read.
-    """
-    spark = incoming.sparkSession
-    incoming = write_and_reload(incoming, f"{scratch}/incoming")
-    months = [row.month for row in incoming.select(_month().alias("month")).distinct().collect()]
-    touched = spark.read.parquet(table).where(F.col("month").isin(months))
-    merged = write_and_reload(up.merge_grid(touched, incoming).withColumn("month", _month()), f"{scratch}/merged")
-    by_month = merged.hint("rebalance", F.col("month"))
-    by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table)
-    return months
+    """Upsert landed grid hours into the table stored by month at ``table``; returns the months rewritten."""
+    return upsert_months(table, incoming, up.merge_grid, scratch)[0]
 
 
 def late_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the grid table by month, upsert the late landing, and return all rows with the months rewritten marked."""
     late = _landed_grid(spark, data_dir, "grid_late")
     folder = run_dir(spark, "late_grid_upsert")
-    stored = read_table(spark, data_dir, "grid_load").select(*GRID_COLUMNS).dropDuplicates([KEY, TS]).withColumn("month", _month())
-    stored.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(f"{folder}/grid_load")
+    store_by_month(read_table(spark, data_dir, "grid_load").select(*GRID_COLUMNS).dropDuplicates([KEY, TS]), f"{folder}/grid_load")
     months = upsert_grid_months(f"{folder}/grid_load", late, folder)
     return spark.read.parquet(f"{folder}/grid_load").select(*GRID_COLUMNS, "month", F.col("month").isin(months).alias("rewritten"))
 
@@ -137,6 +122,35 @@ def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot
 
 
+def feature_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Every row of two hourly feature tables with ``change``: added, removed, changed or same.
+
+    Values are those of ``new``, NULL for removed rows.  NULL equals NULL only;
+    numbers within ``tolerance`` of their size are equal, since sums of equal
+    numbers may differ in their last digits.
+    """
+    values = [c for c in new.columns if c not in (KEY, TS)]
+    pairs = old.select(KEY, TS, F.struct(*values).alias("old")).join(new.select(KEY, TS, F.struct(*values).alias("new")), [KEY, TS], "full_outer")
+
+    def differs(column: str) -> Column:
+        a, b = F.col(f"old.{column}"), F.col(f"new.{column}")
+        return F.coalesce(F.abs(a - b) > tolerance * F.greatest(F.abs(a), F.abs(b)), a.isNull() != b.isNull())
+
+    any_change = F.exists(F.array(*[differs(c) for c in values]), lambda x: x)
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(any_change, "changed").otherwise("same")
+    return pairs.select(KEY, TS, change.alias("change"), *[F.col(f"new.{c}").alias(c) for c in values])
+
+
+def feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the hourly feature table after the late landing, publish it, and return every row with what changed."""
+    stored = read_table(spark, data_dir, "grid_load").select(*GRID_COLUMNS).dropDuplicates([KEY, TS])
+    merged = up.merge_grid(stored, _landed_grid(spark, data_dir, "grid_late"))
+    old, new = (hourly_features(without_nan(grid)) for grid in (stored, merged))
+    folder = run_dir(spark, "feature_refresh")
+    new = publish_table(new, ingest.FEATURE_TABLE, f"{folder}/features_hourly")
+    return write_and_reload(feature_changes(old, new), f"{folder}/changes")
+
+
 # Reference SQL (DuckDB over the stored tables) stating what each job returns.
 
 DAILY_SUMMARY_SQL = f"""WITH base AS ({ingest.HOURLY_BASE_SQL}),
@@ -184,3 +198,15 @@ w AS ({ingest.WEATHER_INGEST_SQL})
 SELECT coalesce(g.timestamp, w.timestamp) AS timestamp, coalesce(g.zone_id, w.zone_id) AS zone_id,
   {", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in _NUMBERS)}
 FROM g FULL OUTER JOIN w ON g.timestamp = w.timestamp AND g.zone_id = w.zone_id"""
+
+_STORED_FEATURES = ingest.HOURLY_FEATURE_TABLE_SQL.replace("SELECT DISTINCT * FROM grid_load", "SELECT * REPLACE (CASE WHEN isnan(demand_mw) THEN NULL ELSE demand_mw END AS demand_mw) FROM {}")
+_FEATURE_VALUES = ["demand_mw", "hour", "dayofweek", "month", *(f"demand_lag_{k}" for k in (1, 2, 24, 48, 168)), *(f"demand_rollmean_{n}" for n in (3, 6, 24))]
+FEATURE_REFRESH_SQL = f"""WITH {ingest.GRID_MERGED_CTES.replace("FROM grid_obs", "FROM grid_late")},
+o AS ({_STORED_FEATURES.format("st")}),
+n AS ({_STORED_FEATURES.format("gm")})
+SELECT coalesce(o.zone_id, n.zone_id) AS zone_id, coalesce(o.timestamp, n.timestamp) AS timestamp,
+  CASE WHEN o.zone_id IS NULL THEN 'added' WHEN n.zone_id IS NULL THEN 'removed'
+    WHEN {" OR ".join(f"coalesce(abs(o.{c} - n.{c}) > 1e-9 * greatest(abs(o.{c}), abs(n.{c})), (o.{c} IS NULL) <> (n.{c} IS NULL))" for c in _FEATURE_VALUES)}
+    THEN 'changed' ELSE 'same' END AS change,
+  {", ".join(f"n.{c}" for c in _FEATURE_VALUES)}
+FROM o FULL OUTER JOIN n ON o.zone_id = n.zone_id AND o.timestamp = n.timestamp"""
