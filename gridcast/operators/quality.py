@@ -316,3 +316,28 @@ def order_breaks(df: DataFrame, order_col: str, keys: Sequence[str] = (KEY,), ts
     return d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(ts) < F.col("_prev")).alias("decreases")
     ).withColumn("ordered", F.col("decreases") == 0)
+
+
+def order_break_rows(df: DataFrame, order_col: str, keys: Sequence[str] = (KEY,), ts: str = TS, block_bits: int = 20) -> DataFrame:
+    """Rows whose timestamp is earlier than that of the series' row before, with that row and the hours between.
+
+    ``order_col`` holds distinct whole numbers in order of arrival.  Rows are
+    compared within blocks of 2 to the power ``block_bits`` numbers, and the
+    first of each block with the last of the block before, so a series of any
+    length is spread over tasks.
+    """
+    block = [*keys, "_block"]
+    rows = df.select(*keys, order_col, ts, F.shiftright(order_col, block_bits).alias("_block"))
+    this = F.struct(F.col(order_col).alias("number"), F.col(ts).alias("time"))
+    borders = rows.groupBy(*block).agg(F.max_by(this, order_col).alias("_last"))
+    borders = borders.select(*block, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")).alias("_before"))
+    inside = F.lag(this).over(Window.partitionBy(*block).orderBy(order_col))
+    found = rows.withColumn("_inside", inside).join(borders, block).withColumn("_previous", F.coalesce("_inside", "_before"))
+    return found.where(F.col(ts) < F.col("_previous.time")).select(
+        order_col,
+        *keys,
+        ts,
+        F.col("_previous.number").alias(f"prev_{order_col}"),
+        F.col("_previous.time").alias(f"prev_{ts}"),
+        hours_between(F.col(ts), F.col("_previous.time")).cast("long").alias("hours_back"),
+    )

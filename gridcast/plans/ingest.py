@@ -324,7 +324,7 @@ SELECT coalesce(st.timestamp, inc.timestamp) AS timestamp, coalesce(st.zone_id,
   CASE WHEN inc.zone_id IS NOT NULL THEN inc.w[4] ELSE st.precipitation END AS precipitation
 FROM st FULL OUTER JOIN inc ON st.timestamp = inc.timestamp AND st.zone_id = inc.zone_id"""
 
-_PRICE_ROWS = """zp AS (
+PRICE_ROWS_CTES = """zp AS (
   SELECT row_id, file_date, location_name AS zone_id,
     date_trunc('hour', CASE WHEN regexp_full_match(time_text, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?[+-]\\d{2}:\\d{2}')
       THEN try_strptime(replace(time_text, 'T', ' '), '%Y-%m-%d %H:%M:%S%z') END) AS timestamp,
@@ -336,7 +336,7 @@ lp AS (
   FROM zp WHERE timestamp IS NOT NULL GROUP BY zone_id, timestamp
 )"""
 
-SYSTEM_PRICE_SQL = f"""WITH {_PRICE_ROWS}
+SYSTEM_PRICE_SQL = f"""WITH {PRICE_ROWS_CTES}
 SELECT timestamp, 'ALL' AS zone_id, avg(price_per_mwh) AS price_per_mwh, count(price_per_mwh) AS zones
 FROM lp GROUP BY timestamp"""
 
@@ -347,11 +347,11 @@ _PRICE_MERGE = """SELECT coalesce(g.timestamp, lp.timestamp) AS timestamp, g.reg
 FROM {grid} g FULL OUTER JOIN lp ON g.timestamp = lp.timestamp AND g.zone_id = lp.zone_id"""
 
 PRICE_INGEST_SQL = (
-    f"WITH {_PRICE_ROWS},\nst AS (SELECT DISTINCT timestamp, region, zone_id, demand_mw, demand_forecast_mw, "
+    f"WITH {PRICE_ROWS_CTES},\nst AS (SELECT DISTINCT timestamp, region, zone_id, demand_mw, demand_forecast_mw, "
     "price_per_mwh, source FROM grid_load)\n" + _PRICE_MERGE.format(grid="st")
 )
 
-GRID_THEN_PRICE_SQL = f"WITH {GRID_MERGED_CTES},\n{_PRICE_ROWS}\n" + _PRICE_MERGE.format(grid="gm")
+GRID_THEN_PRICE_SQL = f"WITH {GRID_MERGED_CTES},\n{PRICE_ROWS_CTES}\n" + _PRICE_MERGE.format(grid="gm")
 
 HOURLY_BASE_SQL = """WITH g AS (SELECT DISTINCT timestamp, zone_id, demand_mw, demand_forecast_mw, price_per_mwh FROM grid_load),
 w AS (SELECT DISTINCT * FROM weather)
@@ -429,5 +429,7 @@ def hourly_ingest_stream(spark: SparkSession, data_dir: str, root: str | None =
     )
     st.compact(spark, root)
     grid, weather = st.materialize(spark, root, _t(spark, data_dir, "grid_load"), _t(spark, data_dir, "weather"))
-    replace_table(weather, f"{root}/tables/weather")
-    return replace_table(grid, f"{root}/tables/grid_load")
+    weather = replace_table(weather, f"{root}/tables/weather")
+    grid = replace_table(grid, f"{root}/tables/grid_load")
+    st.log_merge(spark, root, grid.count() + weather.count())
+    return grid

@@ -26,6 +26,7 @@ from gridcast.operators import upsert as up
 from gridcast.schemas import KEY, TS, WEATHER_MEASURES
 from gridcast.session import maybe_read_parquet
 from gridcast.sources import raw
+from gridcast.sources.sinks import upsert_months
 
 SOURCES = ("grid", "price", "weather")
 GRID_ORDER = ("fetched_at", "batch_id", "page_offset", "position")
@@ -34,11 +35,11 @@ GRID_ORDER = ("fetched_at", "batch_id", "page_offset", "position")
 def grid_candidates(batch: DataFrame) -> DataFrame:
     """Per (zone, hour, type) the winning D/DF record of this batch, with its ordering fields."""
     recs = raw.demand_records(raw.parse_grid_records(batch, keep_respondent=True))
-    return _grid_winners(recs.select(KEY, TS, "type", "value", "respondent", *GRID_ORDER))
+    return _grid_winners(recs.select(KEY, TS, "type", "value", "respondent", "obs_id", *GRID_ORDER))
 
 
 def _grid_winners(recs: DataFrame) -> DataFrame:
-    fields = ["value", "respondent", *GRID_ORDER]
+    fields = ["value", "respondent", "obs_id", *GRID_ORDER]
     pick = F.max_by(F.struct(*fields), up.arrival_order())
     return recs.groupBy(KEY, TS, "type").agg(pick.alias("w")).select(KEY, TS, "type", *[F.col(f"w.{f}").alias(f) for f in fields])
 
@@ -77,6 +78,13 @@ def _run_log_row(spark: SparkSession, source: str, epoch: int, rows: int) -> Dat
     return df.withColumn("run_ts", F.to_timestamp(F.concat("run_ts", F.lit("+00:00")), "yyyy-MM-dd HH:mm:ssXXX"))
 
 
+def log_merge(spark: SparkSession, root: str, rows: int) -> None:
+    """Log that the winners so far were merged into the stored tables, which now hold ``rows`` rows."""
+    now = dt.datetime.now(dt.timezone.utc)
+    row = _run_log_row(spark, "tables", 0, rows).withColumns({"step_name": F.lit("merge"), "message": F.lit(f"stored tables hold {rows} rows")})
+    row.write.parquet(f"{root}/run_log/source=tables/epoch={int(now.timestamp() * 1_000_000)}")
+
+
 def fold_batch(root: str, source: str):
     """The ``foreachBatch`` handler of one source: write this batch's candidates and one run-log row."""
 
@@ -158,7 +166,7 @@ def start_streams(
 
 WINNERS = {"grid": _grid_winners, "price": _price_winners, "weather": _weather_winners}
 CANDIDATE_SCHEMAS = {
-    "grid": "zone_id string, timestamp timestamp, type string, value double, respondent string, "
+    "grid": "zone_id string, timestamp timestamp, type string, value double, respondent string, obs_id long, "
     "fetched_at timestamp, batch_id long, page_offset int, position int",
     "price": "zone_id string, timestamp timestamp, lmp double, file_date date, row_id long",
     "weather": "zone_id string, timestamp timestamp, temp_c double, humidity double, wind_speed double, "
@@ -217,16 +225,19 @@ def compact(spark: SparkSession, root: str) -> dict[str, int]:
     return done
 
 
+def incoming_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Region, demand and forecast of each zone and hour by the current winners."""
+    return up.latest_grid_values(current_winners(spark, root, "grid"))
+
+
+def incoming_price(spark: SparkSession, root: str) -> DataFrame:
+    """Price of each zone and hour by the current winners."""
+    return current_winners(spark, root, "price").select(KEY, TS, F.col("lmp").alias("price_per_mwh"))
+
+
 def materialize(spark: SparkSession, root: str, stored_grid: DataFrame, stored_weather: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fold the current winners into the stored tables; the same merges as the batch jobs."""
-    gw = current_winners(spark, root, "grid")
-    incoming_grid = gw.groupBy(KEY, TS).agg(
-        F.max_by("respondent", up.arrival_order()).alias("region"),
-        F.max_by("value", F.when(F.col("type") == "D", up.arrival_order())).alias("demand_mw"),
-        F.max_by("value", F.when(F.col("type") == "DF", up.arrival_order())).alias("demand_forecast_mw"),
-    )
-    incoming_price = current_winners(spark, root, "price").select(KEY, TS, F.col("lmp").alias("price_per_mwh"))
-    grid = up.merge_prices(up.merge_grid(stored_grid, incoming_grid), incoming_price)
+    grid = up.merge_prices(up.merge_grid(stored_grid, incoming_grid(spark, root)), incoming_price(spark, root))
     weather = up.merge_weather(stored_weather, current_winners(spark, root, "weather").drop("fetched_at", "page_id"))
     return grid, weather
 
@@ -251,41 +262,32 @@ def _newer_keys(spark: SparkSession, root: str, source: str, after: int) -> tupl
     return cand.where(F.col("epoch") > after).select(KEY, TS).distinct(), int(last)
 
 
-def apply_to_tables(spark: SparkSession, root: str, grid_table, weather_table) -> dict[str, int]:
-    """Upsert the zone-hours touched by batches not yet applied into month-versioned tables.
+def apply_to_tables(spark: SparkSession, root: str, grid_table: str, weather_table: str) -> dict[str, int]:
+    """Upsert the zone-hours touched by batches not yet applied into the tables stored by month at the given paths.
 
-    ``grid_table`` and ``weather_table`` are
-    :class:`gridcast.sources.versioned.MonthlyTable` instances holding the
-    stored tables.  For every touched key the global winners are used (not
-    just the new batch), so an old record arriving late still loses; only
-    the months of touched keys are rewritten.  The applied epoch per source
-    is recorded afterwards, so a failed run is simply repeated.
+    For every touched key the winners over all batches are used (not just the
+    new one), so an old record arriving late still loses; only the months of
+    touched keys are rewritten.  The applied epoch per source is recorded
+    afterwards, so a failed run is simply repeated.
     """
+    scratch = f"{root}/scratch/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     done = {}
     grid_keys, g_upto = _newer_keys(spark, root, "grid", _applied(spark, root, "grid"))
     price_keys, p_upto = _newer_keys(spark, root, "price", _applied(spark, root, "price"))
     keys = [k for k in (grid_keys, price_keys) if k is not None]
     if keys:
         touched = keys[0] if len(keys) == 1 else keys[0].unionByName(keys[1]).distinct()
-        gw = current_winners(spark, root, "grid").join(touched, [KEY, TS], "left_semi")
-        incoming_grid = gw.groupBy(KEY, TS).agg(
-            F.max_by("respondent", up.arrival_order()).alias("region"),
-            F.max_by("value", F.when(F.col("type") == "D", up.arrival_order())).alias("demand_mw"),
-            F.max_by("value", F.when(F.col("type") == "DF", up.arrival_order())).alias("demand_forecast_mw"),
-        )
-        incoming_price = (
-            current_winners(spark, root, "price").join(touched, [KEY, TS], "left_semi").select(KEY, TS, F.col("lmp").alias("price_per_mwh"))
-        )
 
-        def merge(stored, _keys):
-            return up.merge_prices(up.merge_grid(stored, incoming_grid), incoming_price)
+        def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            grid = incoming_grid(spark, root).join(incoming, [KEY, TS], "left_semi")
+            return up.merge_prices(up.merge_grid(stored, grid), incoming_price(spark, root).join(incoming, [KEY, TS], "left_semi"))
 
-        grid_table.upsert(touched, merge)
+        upsert_months(grid_table, touched, merge, f"{scratch}/grid")
         done.update({"grid": g_upto, "price": p_upto})
     weather_keys, w_upto = _newer_keys(spark, root, "weather", _applied(spark, root, "weather"))
     if weather_keys is not None:
-        ww = current_winners(spark, root, "weather").join(weather_keys, [KEY, TS], "left_semi")
-        weather_table.upsert(weather_keys, lambda stored, _k: up.merge_weather(stored, ww))
+        winners = current_winners(spark, root, "weather").join(weather_keys, [KEY, TS], "left_semi")
+        upsert_months(weather_table, winners, up.merge_weather, f"{scratch}/weather")
         done["weather"] = w_upto
     for source, upto in done.items():
         spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{root}/applied/{source}")

@@ -147,7 +147,7 @@ def test_folding_batch_winners_in_any_order_equals_one_pass(spark):
 
 def test_incremental_apply_to_month_tables_equals_batch(spark, root_dir):
     from gridcast.operators import upsert as up
-    from gridcast.sources.versioned import MonthlyTable
+    from gridcast.sources.sinks import store_by_month
 
     data_dir = os.path.join(root_dir, "sf0.01")
     full = _landing(data_dir, parts=3, reverse=True)
@@ -157,10 +157,9 @@ def test_incremental_apply_to_month_tables_equals_batch(spark, root_dir):
     for f in first:
         os.link(os.path.join(full, f), os.path.join(partial, f))
     root = tempfile.mkdtemp(prefix="stream-state-")
-    grid_t = MonthlyTable(spark, tempfile.mkdtemp(prefix="grid-table-"))
-    weather_t = MonthlyTable(spark, tempfile.mkdtemp(prefix="weather-table-"))
-    grid_t.upsert(spark.read.parquet(os.path.join(data_dir, "grid_load.parquet")).select(*up.GRID_COLUMNS), lambda s, i: i)
-    weather_t.upsert(spark.read.parquet(os.path.join(data_dir, "weather.parquet")).select(*up.WEATHER_COLUMNS), lambda s, i: i)
+    grid_t, weather_t = f"{root}/grid_load", f"{root}/weather"
+    store_by_month(spark.read.parquet(os.path.join(data_dir, "grid_load.parquet")).select(*up.GRID_COLUMNS), grid_t)
+    store_by_month(spark.read.parquet(os.path.join(data_dir, "weather.parquet")).select(*up.WEATHER_COLUMNS), weather_t)
 
     st.run_streams(spark, _landing_map(partial), root)
     st.apply_to_tables(spark, root, grid_t, weather_t)
@@ -172,8 +171,8 @@ def test_incremental_apply_to_month_tables_equals_batch(spark, root_dir):
     assert set(applied) == {"grid", "price", "weather"}
     assert st.apply_to_tables(spark, root, grid_t, weather_t) == {}
 
-    check(grid_t.current().select(*up.GRID_COLUMNS), ig.GRID_THEN_PRICE_SQL, data_dir, keys=["timestamp", "zone_id"])
-    check(weather_t.current().select(*up.WEATHER_COLUMNS), ig.WEATHER_INGEST_SQL, data_dir, keys=["timestamp", "zone_id"])
+    check(spark.read.parquet(grid_t).select(*up.GRID_COLUMNS), ig.GRID_THEN_PRICE_SQL, data_dir, keys=["timestamp", "zone_id"])
+    check(spark.read.parquet(weather_t).select(*up.WEATHER_COLUMNS), ig.WEATHER_INGEST_SQL, data_dir, keys=["timestamp", "zone_id"])
 
 
 def test_materialize_with_a_source_that_never_landed(spark, root_dir):
