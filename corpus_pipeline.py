@@ -6,6 +6,7 @@ written as Parquet and read again for the next one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +27,25 @@ def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of SimHash near-duplicates, that with the smallest doc_id (one without an id only if none has any).
 
-    Rows are told apart by a key of their own, since ids may repeat or be missing.
+    Ids may repeat or be missing, so rows are told apart by their place in the
+    files they are read from; documents that don't come straight from files are
+    written first.  Texts are only moved to meet the list of rows that go.
     """
     folder = run_dir(spark, "near_duplicates")
-    keyed = write_and_reload(documents.withColumn("row_key", F.monotonically_increasing_id()), f"{folder}/keyed")
-    groups = simhash_components(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=3, max_bits=2).select(F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
-    return keyed.join(write_and_reload(first, f"{folder}/first"), "row_key", "left_semi").select(*documents.columns)
+    places = ["_metadata.file_path", "_metadata.row_index"]
+    try:
+        documents.select(*places)
+    except AnalysisException:
+        documents = write_and_reload(documents, f"{folder}/documents")
+    texts = documents.select("doc_id", "text", F.struct(*places).alias("place"))
+    groups = simhash_components(texts, words=3, max_bits=2, keep=["place"])
+    groups = write_and_reload(groups.select("component", "doc_id", "place"), f"{folder}/groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "place")
+    first = groups.groupBy("component").agg(F.min(order)["place"].alias("first"))
+    others = groups.join(first, "component").where("place <> first").select("place.*")
+    # The list grows with the documents, so it isn't broadcast.
+    same = [F.col(f"documents.{place}") == F.col(f"others.{place.split('.')[1]}") for place in places]
+    return documents.alias("documents").join(others.hint("merge").alias("others"), same, "left_anti")
 
 
 def hide_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

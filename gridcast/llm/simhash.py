@@ -16,7 +16,7 @@ been collapsed before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import combinations
 
@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gridcast.llm.components import connected_components
 from gridcast.session import run_dir, ship_package, write_and_reload
@@ -53,16 +54,17 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (as a signed long) of each row of ``documents`` (doc_id, text)."""
+def fingerprints(documents: DataFrame, words: int = 3, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, fingerprint (as a signed long) and the columns ``keep`` of each row of ``documents`` (doc_id, text)."""
     ship_package(documents.sparkSession)
+    schema = StructType([StructField("doc_id", LongType()), StructField("fingerprint", LongType()), *documents.select(*keep).schema])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(text.as_py(), words) for text in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]], schema.names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return documents.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(compute, schema)
 
 
 @lru_cache(maxsize=4)
@@ -136,24 +138,29 @@ def near_fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     return groups.select("members").mapInArrow(compare, "a long, b long")
 
 
-def simhash_components(documents: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
+def simhash_components(documents: DataFrame, words: int = 3, max_bits: int = 2, keep: Sequence[str] = ()) -> DataFrame:
     """Groups of near-duplicates among ``documents`` (doc_id, text).
 
-    Returns one row per input row: doc_id, fingerprint (long) and
-    component_id, the smallest doc_id that links of at most ``max_bits``
-    differing bits reach.  NULL and empty texts have fingerprint 0 and link
+    Returns one row per input row: doc_id, fingerprint (long), component_id,
+    the smallest doc_id that links of at most ``max_bits`` differing bits
+    reach, ``component``, a number that all rows of a group and no others
+    have, and the columns ``keep``.  NULL and empty texts have fingerprint 0 and link
     like any other; rows with a NULL doc_id belong to their group but never
     name it, unless it has no other; an empty table gives no rows; other
     columns are ignored.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "simhash")
-    found = write_and_reload(fingerprints(documents, words), f"{folder}/fingerprints")
+    found = write_and_reload(fingerprints(documents, words, keep), f"{folder}/fingerprints")
     classes = write_and_reload(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{folder}/classes")
     links = near_fingerprint_links(classes, max_bits)
     parts = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = classes.join(parts, "fingerprint")
     least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = write_and_reload(linked.join(least, "component").select("fingerprint", "component_id"), f"{folder}/groups")
-    named = classes.join(groups, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = write_and_reload(linked.join(least, "component").select("fingerprint", "component", "component_id"), f"{folder}/groups")
+    named = classes.join(groups, "fingerprint", "left").select(
+        "fingerprint",
+        F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("component"),
+    )
+    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "component", *keep)
