@@ -9,8 +9,9 @@ the true neighbours found reach the wanted recall.  The sample is sparser than
 the table, so its neighbours lie further away and the recall on the whole table
 is higher rather than lower.
 
-Leaves and the queries that visit them are dealt into blocks of bounded size,
-each compared as one matrix product.
+Queries are searched in blocks of bounded size, which reach every task.  A task
+goes through its vectors leaf by leaf, compares each leaf with the queries that
+visit it, and hands on only the best rows of each query over all its leaves.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ from pyspark.sql.window import Window
 from gridcast.llm.vectors import by_length, matrix, usable
 from gridcast.session import run_dir, ship_package, write_and_reload
 
+SCORES_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 65_536
+#: Stand for missing ids of rows and of queries, which are equal to none.
+NO_ROW, NO_QUERY = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+
 
 @dataclass
 class Tree:
@@ -136,8 +141,61 @@ def _calibrated_visits(tree: Tree, sample: np.ndarray, tests: np.ndarray, neighb
     return int(np.quantile(needed, recall, method="higher"))
 
 
+class BestRows:
+    """The best rows for each of a block of queries so far, with ties to the smaller id."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, neighbours: int):
+        self.own, self.queries, self.limit = ids, queries, neighbours
+        self.least = np.full(len(queries), -np.inf)
+        self.kept = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        self.waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.size = 0
+
+    def compare(self, asking: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+        """Score ``rows`` for the queries numbered ``asking``.
+
+        The matrix product only screens: its rounding depends on a row's place,
+        so all rows that may enter are scored again one by one, and equal vectors
+        get equal scores.
+        """
+        step = max(1, SCORES_AT_ONCE // len(rows))
+        for at in range(0, len(asking), step):
+            part = asking[at : at + step]
+            screened = self.queries[part] @ rows.T
+            screened[self.own[part][:, None] == ids[None, :]] = -np.inf
+            least = self.least[part]
+            new = np.flatnonzero(np.isneginf(least))
+            if len(new) and len(rows) > self.limit:
+                least[new] = np.partition(screened[new], len(rows) - self.limit, axis=1)[:, len(rows) - self.limit]
+            slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0)))
+            who, which = np.nonzero((screened >= (least - slack)[:, None]) & (screened > -np.inf))
+            for start in range(0, len(who), PAIRS_AT_ONCE):
+                query, row = part[who[start : start + PAIRS_AT_ONCE]], which[start : start + PAIRS_AT_ONCE]
+                self.waiting.append((query, ids[row], (rows[row] * self.queries[query]).sum(axis=1)))
+                self.size += len(query)
+                if self.size >= max(PAIRS_AT_ONCE, self.limit * len(self.queries)):
+                    self.settle()
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keep the best of all scores so far; returns query number, id and score."""
+        query, ids, scores = (np.concatenate(x) for x in zip(self.kept, *self.waiting, strict=True))
+        order = np.lexsort((ids, -scores, query))
+        query, ids, scores = query[order], ids[order], scores[order]
+        first = np.searchsorted(query, query)
+        place = np.arange(len(query)) - first
+        last = place == self.limit - 1
+        self.least[query[last]] = scores[last]
+        best = place < self.limit
+        self.kept, self.waiting, self.size = (query[best], ids[best], scores[best]), [], 0
+        return self.kept
+
+
+def _ids(column: pa.ChunkedArray | pa.Array, missing: int) -> np.ndarray:
+    return column.fill_null(missing).to_numpy()
+
+
 def nearest_neighbours(
-    embeddings: DataFrame, queries: DataFrame, neighbours: int = 20, sample_rows: int = 20_000, block: int = 4096, recall: float = 0.97
+    embeddings: DataFrame, queries: DataFrame, neighbours: int = 20, sample_rows: int = 20_000, block_bytes: int = 64_000_000, recall: float = 0.97
 ) -> DataFrame:
     """The rows of ``embeddings`` with the largest inner products with each of ``queries`` (both vec_id, embedding).
 
@@ -145,8 +203,9 @@ def nearest_neighbours(
     ties go to the smaller vec_id, and a row is no neighbour of its own id.
     Vectors that are NULL, empty, zero or hold NULL or non-finite numbers take
     no part, nor do vectors of another length than most; equal ids are
-    separate rows; empty tables give no rows; other columns are ignored.
-    ``sample_rows`` bounds the sample on which the tree is fitted.
+    separate rows and separate queries, NULL ids equal no other; empty tables
+    give no rows; other columns are ignored.  ``sample_rows`` bounds the sample
+    on which the tree is fitted, ``block_bytes`` the queries searched at once.
     """
     spark = embeddings.sparkSession
     ship_package(spark)
@@ -158,8 +217,10 @@ def nearest_neighbours(
     if common is None:
         return spark.createDataFrame([], result)
     fit = fit.where(F.col("length") == common.length)
+    # Whole rows decide, so that a repeated id can't fill the sample; copies of one row can't be told apart, and are limited.
     share = min(1.0, sample_rows / common.rows)
-    sample = fit.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20)).select("embedding").toArrow().column(0).combine_chunks()
+    sampled = fit.where(F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1 << 20)) < share * (1 << 20)).select("embedding").limit(2 * sample_rows)
+    sample = sampled.toArrow().column(0).combine_chunks()
     rows = matrix(sample) if len(sample) else np.zeros((1, common.length))
     tree = spark.sparkContext.broadcast(fit_tree(rows, common.norm, neighbours=neighbours, recall=recall))
 
@@ -173,63 +234,48 @@ def nearest_neighbours(
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 visited = tree.value.visited(matrix(part.column(1)))
-                rows = np.repeat(np.arange(len(visited)), [len(v) for v in visited])
-                leaves = pa.array(np.concatenate(visited).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)), leaves], ["query_id", "query", "leaf"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(visited, pa.list_(pa.int32()))], ["vec_id", "embedding", "leaves"])
 
     folder = run_dir(spark, "nearest")
-    indexed = write_and_reload(fit.select("vec_id", "embedding").mapInArrow(index, "vec_id long, embedding array<double>, leaf int"), f"{folder}/leaves")
+    indexed = fit.select("vec_id", "embedding").mapInArrow(index, "vec_id long, embedding array<double>, leaf int")
+    indexed = write_and_reload(indexed.sortWithinPartitions("leaf"), f"{folder}/leaves")
     asked = chosen(queries).where(F.col("length") == common.length).select("vec_id", "embedding")
-    visits = asked.mapInArrow(visit, "query_id long, query array<double>, leaf int")
-    parts = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / block).cast("int").alias("row_blocks"))
-    query_blocks = max(1, -(-asked.count() // block))
-    dealt_rows = indexed.join(parts, "leaf").select(
-        "leaf",
-        F.pmod(F.xxhash64("vec_id"), "row_blocks").cast("int").alias("row_block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
-        "vec_id",
-        "embedding",
-    )
-    dealt_queries = visits.join(parts, "leaf").select(
-        "leaf",
-        F.explode(F.sequence(F.lit(0), F.col("row_blocks") - 1)).alias("row_block"),
-        F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("query_block"),
-        "query_id",
-        "query",
-    )
-
-    def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        return best_in_block(asked, held, neighbours)
-
-    keys = ["leaf", "row_block", "query_block"]
-    found = dealt_queries.groupBy(*keys).cogroup(dealt_rows.groupBy(*keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
+    asked = write_and_reload(asked.mapInArrow(visit, "vec_id long, embedding array<double>, leaves array<int>"), f"{folder}/visits")
+    # Queries that begin at one leaf share a block, which then needs few of the leaves.
+    blocks = max(1, -(-asked.count() * 8 * (common.length + tree.value.visits) // block_bytes))
+    dealt = asked.repartitionByRange(blocks, F.col("leaves")[0], F.xxhash64("vec_id", "embedding")).withColumn("block", F.spark_partition_id())
+    dealt = write_and_reload(dealt, f"{folder}/blocks")
+    for block in range(blocks):
+        _search(indexed, dealt.where(F.col("block") == block).toArrow(), block, neighbours).write.mode("append").parquet(f"{folder}/found")
+    order = Window.partitionBy("block", "query").orderBy(F.desc("score"), F.asc_nulls_first("vec_id"))
+    ranked = spark.read.parquet(f"{folder}/found").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
-def best_in_block(asked: pd.DataFrame, held: pd.DataFrame, neighbours: int) -> pd.DataFrame:
-    """The best rows of a block for each of its queries.
-
-    The matrix product only screens: its rounding depends on a row's place, so
-    all rows near the last rank are scored again one by one, and equal vectors
-    get equal scores.
-    """
-    found: list[pd.DataFrame] = []
-    if len(asked) and len(held):
-        rows, ids = np.stack(held["embedding"].to_numpy()), held["vec_id"].to_numpy()
-        for at in range(0, len(asked), 256):
-            part = asked.iloc[at : at + 256]
-            queries = np.stack(part["query"].to_numpy())
-            screened = queries @ rows.T
-            own = part["query_id"].to_numpy()[:, None] == ids[None, :]
-            screened[own] = -np.inf
-            rank = min(neighbours, len(ids)) - 1
-            last = -np.partition(-screened, rank, axis=1)[:, rank]
-            slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(last), last, 0)))
-            for number, query_id in enumerate(part["query_id"]):
-                near = np.flatnonzero((screened[number] >= last[number] - slack[number]) & ~own[number])
-                scores = (rows[near] * queries[number]).sum(axis=1)
-                best = np.lexsort((ids[near], -scores))[:neighbours]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+def _search(indexed: DataFrame, asked: pa.Table, block: int, neighbours: int) -> DataFrame:
+    """Each task's best rows for every query of a block."""
+    names = pa.array(asked.column("vec_id").combine_chunks())
+    ids = _ids(asked.column("vec_id"), NO_QUERY)
+    queries = matrix(asked.column("embedding").combine_chunks())
+    leaves = asked.column("leaves").combine_chunks()
+    leaf = leaves.flatten().to_numpy()
+    order = np.argsort(leaf, kind="stable")
+    needed, starts = np.unique(leaf[order], return_index=True)
+    visitors = dict(zip(needed.tolist(), np.split(leaves.value_parent_indices().to_numpy()[order], starts[1:]), strict=False))
+    shared = indexed.sparkSession.sparkContext.broadcast((ids, queries, visitors, names))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, queries, visitors, names = shared.value
+        best = BestRows(ids, queries, neighbours)
+        for batch in batches:
+            if batch.num_rows:
+                rows, row_ids, at = matrix(batch.column(1)), _ids(batch.column(0), NO_ROW), batch.column(2).to_numpy()
+                for leaf in np.unique(at).tolist():
+                    here = at == leaf
+                    best.compare(visitors[leaf], row_ids[here], rows[here])
+        query, found, scores = best.settle()
+        found = pa.array(found, mask=found == NO_ROW)
+        yield pa.record_batch([pa.array(np.full(len(query), block)), pa.array(query), names.take(pa.array(query)), found, pa.array(scores)], ["block", "query", "query_id", "vec_id", "score"])
+
+    held = indexed.where(F.col("leaf").isin(needed.tolist()))
+    return held.mapInArrow(search, "block long, query long, query_id long, vec_id long, score double")
