@@ -47,6 +47,9 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
         key = rank * (len(rank) + 1) + after
         span *= 2
 
+#: Texts whose chunks are held at once.
+TEXTS_AT_ONCE = 1024
+
 
 class PieceCoder:
     """Encodes and decodes with a SentencePiece BPE model file whose text is used as it is.
@@ -81,22 +84,37 @@ class PieceCoder:
         """Edges of all pieces in the text: start position and row of the piece."""
         order = suffix_array(codes, self.longest)
         padded = np.r_[codes, np.zeros(self.longest, dtype=codes.dtype)]
-        # Pieces that begin with a letter the text lacks can't occur.
-        likely = np.flatnonzero(np.isin(self.letters[:, 0], np.unique(codes)))
+        alphabet, rank = np.unique(padded, return_inverse=True)
+        # Only pieces whose letters are all in the text can occur.
+        likely = np.flatnonzero(np.isin(self.letters[:, 0], alphabet))
         letters, columns = self.letters[likely], np.arange(self.longest)
         inside = columns < self.lengths[likely, None]
+        ranks = np.minimum(np.searchsorted(alphabet, letters), len(alphabet) - 1)
+        whole = ((alphabet[ranks] == letters) | ~inside).all(axis=1)
+        likely, letters, inside, ranks = likely[whole], letters[whole], inside[whole], ranks[whole]
+
+        # The first letters of suffixes and pieces fit into one number, which finds short pieces at once.
+        bits = int(len(alphabet)).bit_length()
+        span = min(62 // bits, self.longest)
+        starts, low, high = (np.zeros(n, np.int64) for n in (len(order), len(likely), len(likely)))
+        for ahead in range(span):
+            starts = starts << bits | rank[order + ahead]
+            low, high = (x << bits | np.where(inside[:, ahead], ranks[:, ahead], rest) for x, rest in ((low, 0), (high, (1 << bits) - 1)))
+        first, last = np.searchsorted(starts, low), np.searchsorted(starts, high, "right")
+        long = np.flatnonzero((self.lengths[likely] > span) & (first < last))
+        letters, inside = letters[long], inside[long]
 
         def bound(after_equal: bool) -> np.ndarray:
-            low, high = np.zeros(len(likely), np.int64), np.full(len(likely), len(order))
+            low, high = first[long], last[long]
             while (open_ := low < high).any():
                 middle = np.minimum((low + high) // 2, len(order) - 1)
                 differ = np.where(inside, padded[order[middle][:, None] + columns] - letters, 0)
-                first = differ[np.arange(len(differ)), (differ != 0).argmax(axis=1)]
-                right = (first <= 0 if after_equal else first < 0) & open_
+                unequal = differ[np.arange(len(differ)), (differ != 0).argmax(axis=1)]
+                right = (unequal <= 0 if after_equal else unequal < 0) & open_
                 low, high = np.where(right, middle + 1, low), np.where(open_ & ~right, middle, high)
             return low
 
-        first, last = bound(False), bound(True)
+        first[long], last[long] = bound(False), bound(True)
         counts = last - first
         rows = np.repeat(likely, counts)
         starts = order[np.repeat(first - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())]
@@ -170,8 +188,9 @@ class PieceCoder:
         if len(self.cache) > self.generation:
             self.cache, self.older = {}, self.cache
         new, size = set(), 0
-        for text in texts:
-            for chunk in set(self._cut(text)).difference(self.cache, new):
+        cut = [self._cut(text) for text in texts]
+        for chunks in cut:
+            for chunk in set(chunks).difference(self.cache, new):
                 if chunk in self.older:
                     self.cache[chunk] = self.older[chunk]
                     continue
@@ -182,8 +201,7 @@ class PieceCoder:
                 new, size = set(), 0
         if new:
             self._learn(list(new))
-        # Cutting again costs less than holding the chunks of all texts.
-        return [b"".join(map(self.cache.__getitem__, self._cut(text))) for text in texts]
+        return [b"".join(map(self.cache.__getitem__, chunks)) for chunks in cut]
 
     def decode(self, ids: bytes | None) -> str:
         """The text of such ids; bytes that are no UTF-8 become U+FFFD."""
@@ -208,8 +226,8 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         found: list[bytes] = []
-        for at in range(0, len(texts), 4096):
-            found += coder(model_file).encode(texts.iloc[at : at + 4096].tolist())
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            found += coder(model_file).encode(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
         return pd.Series(found, dtype=object)
 
     return documents.withColumn("piece_ids", encoded("text"))
