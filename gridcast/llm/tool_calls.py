@@ -9,6 +9,7 @@ The JSON has sorted keys and no spaces, so equal calls give equal text.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,28 +25,53 @@ JSON_TYPES = {
     "boolean": ["BOOLEAN"],
     "array": ["ARRAY"],
     "object": ["OBJECT"],
+    "null": ["VOID"],
 }
 
 
+def value_errors(value: Column, rule: Mapping, place: str) -> list[Column]:
+    """Messages (or NULLs) on how a variant ``value``, found at ``place``, breaks a JSON schema rule.
+
+    Checked are ``type`` (one or several), ``enum``, ``minimum``, ``maximum``,
+    ``required`` and, for objects, the rules of their ``properties``.  A missing
+    value breaks none of them.
+    """
+    kind = F.schema_of_variant(value)
+    kinds = [rule["type"]] if isinstance(rule.get("type"), str) else list(rule.get("type", []))
+    found = []
+    if kinds:
+        fits = F.lit(False)
+        for start in [s for k in kinds for s in JSON_TYPES[k]]:
+            fits = fits | kind.startswith(start)
+        found.append(F.when(kind.isNotNull() & ~fits, F.lit(f"{place} is no {' or '.join(kinds)}")))
+    if "enum" in rule:
+        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(v)))) for v in rule["enum"]]
+        found.append(F.when(kind.isNotNull() & ~F.to_json(value).isin(*allowed), F.lit(f"{place} has a value that isn't allowed")))
+    number = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
+    if "minimum" in rule:
+        found.append(F.when(number < rule["minimum"], F.lit(f"{place} is below {rule['minimum']}")))
+    if "maximum" in rule:
+        found.append(F.when(number > rule["maximum"], F.lit(f"{place} is above {rule['maximum']}")))
+    properties = rule.get("properties", {})
+    for key in dict.fromkeys([*properties, *rule.get("required", [])]):
+        inner, name = F.try_variant_get(value, f"$['{key}']", "variant"), f"{place}.{key}" if place else key
+        if key in rule.get("required", []):
+            found.append(F.when(kind.startswith("OBJECT") & F.schema_of_variant(inner).isNull(), F.lit(f"missing {name}")))
+        found += value_errors(inner, properties.get(key, {}), name)
+    return found
+
+
 def argument_errors(name: Column, arguments: Column, schemas: Mapping[str, Mapping]) -> Column:
     """What is wrong with a call's ``arguments`` (JSON text), as an array of messages.
 
-    ``schemas`` has a JSON schema for each tool, of which ``properties`` with
-    their ``type``, and ``required``, are checked.
+    ``schemas`` has a JSON schema for each tool; see ``value_errors`` for what
+    is checked.  Arguments that the schema doesn't name are errors too.
     """
     parsed = F.try_parse_json(arguments)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     errors = F.when(F.lit(False), F.array().cast("array<string>"))
     for tool, schema in schemas.items():
-        checks = []
-        for key, rule in schema.get("properties", {}).items():
-            kind = F.schema_of_variant(F.try_variant_get(parsed, f"$['{key}']", "variant"))
-            fits = F.lit(False)
-            for start in JSON_TYPES[rule["type"]]:
-                fits = fits | kind.startswith(start)
-            if key in schema.get("required", []):
-                checks.append(F.when(kind.isNull(), F.lit(f"missing {key}")))
-            checks.append(F.when(kind.isNotNull() & ~fits, F.lit(f"{key} is no {rule['type']}")))
+        checks = value_errors(parsed, {k: v for k, v in schema.items() if k in ("properties", "required")}, "")
         known = F.array(*[F.lit(key) for key in sorted(schema.get("properties", {}))]).cast("array<string>")
         unknown = F.transform(F.array_except(F.json_object_keys(arguments), known), lambda key: F.concat(F.lit("unknown "), key))
         errors = errors.when(name == tool, F.concat(F.array_compact(F.array(*checks).cast("array<string>")), F.array_sort(unknown)))
@@ -114,5 +140,5 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.to_json(F.struct(F.col("arguments").alias("invalid"))))
     quoted = lambda column: F.coalesce(F.regexp_extract(F.to_json(F.struct(F.col(column).alias("v"))), r"(?s)^\{\"v\":(.*)\}$", 1), F.lit(""))
     text = lambda column: F.when(F.col(column).isNull(), F.lit("null")).otherwise(quoted(column))
-    json = F.concat(F.lit('{"arguments":'), arguments, F.lit(',"id":'), text("call_id"), F.lit(',"name":'), text("name"), F.lit(',"result":'), text("content"), F.lit("}"))
-    return every.select(*ids, "turn", "step", F.coalesce("answered", F.lit(False)).alias("answered"), "errors", json.alias("json"))
+    formatted = F.concat(F.lit('{"arguments":'), arguments, F.lit(',"id":'), text("call_id"), F.lit(',"name":'), text("name"), F.lit(',"result":'), text("content"), F.lit("}"))
+    return every.select(*ids, "turn", "step", F.coalesce("answered", F.lit(False)).alias("answered"), "errors", formatted.alias("json"))

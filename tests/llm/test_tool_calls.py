@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridcast.llm.tool_calls import format_tool_calls
+from gridcast.llm.tool_calls import argument_errors, format_tool_calls
 
 SCHEMAS = {"add": {"properties": {"a": {"type": "number"}, "b": {"type": "integer"}}, "required": ["a", "b"]}, "say": {"properties": {"what": {"type": "string"}}}}
 CALLS = "conv_id long, turn long, call_id string, name string, arguments string, after array<string>, content string"
@@ -72,5 +73,25 @@ def test_ids_that_each_turn_uses_anew(spark):
     assert [r.answered for r in found if r.turn == 3] == [False, False]
 
 
+def test_schema_rules(spark):
+    # Tool schema and arguments made up for the test.
+    schema = {
+        "properties": {
+            "any": {}, "size": {"type": ["integer", "null"], "minimum": 1, "maximum": 9}, "unit": {"enum": ["kW", 2]},
+            "place": {"type": "object", "properties": {"city": {"type": "string"}}, "required": ["city"]},
+        },
+        "required": ["any"],
+    }
+    cases = {
+        '{"any":[1]}': [], '{"any":null,"size":null}': [], '{"size":3}': ["missing any"],
+        '{"any":1,"size":10}': ["size is above 9"], '{"any":1,"size":0,"unit":"W"}': ["size is below 1", "unit has a value that isn't allowed"],
+        '{"any":1,"unit":2,"size":"x"}': ["size is no integer or null"], '{"any":1,"place":{}}': ["missing place.city"],
+        '{"any":1,"place":{"city":4}}': ["place.city is no string"], '{"any":1,"place":"here"}': ["place is no object"],
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "arguments string")
+    found = rows.select("arguments", argument_errors(F.lit("t"), F.col("arguments"), {"t": schema}).alias("errors")).collect()
+    assert {r.arguments: r.errors for r in found} == cases
+
+
 def test_empty_tables(spark):
     assert format_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).count() == 0
