@@ -17,7 +17,7 @@ def nan_to_null(col: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """Decimal text to double: trims white space; anything else (``NaN``, ``Infinity``, ``12d``, ``0x1p3``) gives NULL."""
-    c = F.trim(F.col(text) if isinstance(text, str) else text)
+    c = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\n\r\x0b\x0c"))
     return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
 
 

@@ -15,7 +15,7 @@ from gridcast.sources.bundles import is_valid_json
 
 
 def test_only_decimal_text_is_a_number(spark):
-    texts = {" 12.5 ": 12.5, "-3": -3.0, "1e3": 1000.0, ".5": 0.5, "12d": None, "7F": None, "0x1p3": None, "Infinity": None, "NaN": None, "": None, "1 2": None}
+    texts = {" 12.5 ": 12.5, "\t12\r\n": 12.0, "-3": -3.0, "1e3": 1000.0, ".5": 0.5, "12d": None, "7F": None, "0x1p3": None, "Infinity": None, "NaN": None, "": None, "1 2": None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_number("t").alias("n")).collect()
     assert {r.t: r.n for r in rows} == texts
 
