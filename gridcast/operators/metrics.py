@@ -1,8 +1,8 @@
 """Forecast error metrics and diagnostics.
 
-Everything is a grouped aggregate with map-side partial aggregation, or a
-window over one (zone, model) group, whose size is bounded by the hours of
-the evaluated span.
+Everything is a grouped aggregate with map-side partial aggregation.  Where
+rows are compared with a figure of their group (a percentile, the range), the
+figures are aggregated first and joined back, so no task needs a whole group.
 """
 
 from __future__ import annotations
@@ -53,17 +53,21 @@ def with_residuals(df: DataFrame, truth: str = "y_true", pred: str = "y_pred") -
     return df.withColumns({"err": e, "abs_err": F.abs(e), "resid": F.col(truth) - F.col(pred)})
 
 
+def with_group_figures(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Each row with the aggregates ``figures`` of its group; NULL keys form groups too."""
+    groups = df.groupBy(*[F.col(k).alias(f"_group_{k}") for k in keys]).agg(*figures)
+    same = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    return df.join(groups, same).drop(*[f"_group_{k}" for k in keys])
+
+
 def metrics_by_regime(
     df: DataFrame, keys: Sequence[str] = ("zone_id", "model"), truth: str = "y_true"
 ) -> DataFrame:
     """Error by regime, cutting each group's own truth at its exact p95 and p99."""
-    g = Window.partitionBy(*keys)
-    d = df.withColumn("_p95", F.percentile(truth, 0.95).over(g)).withColumn(
-        "_p99", F.percentile(truth, 0.99).over(g)
-    )
+    d = with_group_figures(df, keys, F.percentile(truth, F.array(F.lit(0.95), F.lit(0.99))).alias("_cuts"))
     regime = (
-        F.when(F.col(truth) <= F.col("_p95"), "normal")
-        .when(F.col(truth) <= F.col("_p99"), "high")
+        F.when(F.col(truth) <= F.col("_cuts")[0], "normal")
+        .when(F.col(truth) <= F.col("_cuts")[1], "high")
         .otherwise("spike")
     )
     return (
@@ -116,8 +120,7 @@ def equal_width_histogram(
     """Bin counts between each group's min and max; the maximum lands in the last bin."""
     long = df.unpivot(list(keys), list(measures), "measure", "value").where(F.col("value").isNotNull())
     gk = [*keys, "measure"]
-    g = Window.partitionBy(*gk)
-    d = long.withColumn("_lo", F.min("value").over(g)).withColumn("_hi", F.max("value").over(g))
+    d = with_group_figures(long, gk, F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     d = d.withColumn("_w", width)
     b = F.when(

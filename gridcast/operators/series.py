@@ -35,17 +35,19 @@ def clean_snapshot(df: DataFrame, keys: Sequence[str] = (KEY,), ts: str = TS) ->
     """NaN as NULL, exact repeated rows once, and series with a conflicting repeat removed.
 
     A series where two different rows share a timestamp has no trustworthy
-    order, so it yields no rows.  Exact copies are collapsed first, with
-    map-side partial aggregation, so even a huge group of copies never
-    reaches one task; the distinct rows are then partitioned by zone once,
-    and conflict detection and every later series window reuse that.
+    order, so it yields no rows.  All rows of a series and hour, copies or in
+    conflict, are reduced to one first, with map-side partial aggregation: they
+    agree if each column is NULL in all of them or has one value in all.  So
+    at most one row per hour reaches the partitioning by series, which every
+    later series window reuses.
     """
-    d = without_nan(df).dropDuplicates()
-    w = series_window(keys, ts)
-    same_ts = F.coalesce(F.lag(ts).over(w) == F.col(ts), F.lit(False))
-    d = d.withColumn("_same_ts", same_ts)
-    d = d.withColumn("_conflict", F.max("_same_ts").over(Window.partitionBy(*keys)))
-    return d.where(~F.col("_conflict")).drop("_same_ts", "_conflict")
+    values = [c for c in df.columns if c not in (*keys, ts)]
+    rows, conflict = F.count(F.lit(1)), F.lit(False)
+    for c in values:
+        conflict |= (F.count(c) > 0) & ((F.count(c) < rows) | (F.min(c) < F.max(c)))
+    hours = without_nan(df).groupBy(*keys, ts).agg(*[F.min(c).alias(c) for c in values], conflict.alias("_conflict"))
+    spoilt = F.max("_conflict").over(Window.partitionBy(*keys))
+    return hours.withColumn("_spoilt", spoilt).where(~F.col("_spoilt")).select(*df.columns)
 
 
 def conflicting_keys(df: DataFrame, keys: Sequence[str] = (KEY,), ts: str = TS) -> DataFrame:

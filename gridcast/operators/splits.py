@@ -139,6 +139,29 @@ def folds_array(bounds: list[tuple]) -> Column:
     )
 
 
+def fold_months(monthly: DataFrame, bounds: list[tuple], keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """Every series paired with every fold, from one row per series and month.
+
+    ``monthly`` holds the keys, ``month`` (its first hour), ``rows`` and any
+    other sums.  Returns train_end, test_start, test_end, train_rows (rows of
+    all earlier months) and ``test`` (the test month's row as a struct; NULL if
+    the series has none).  A series has one entry per month of the span, so
+    its months fit into one array and no join is needed.
+    """
+    months = F.collect_list(F.struct(*[c for c in monthly.columns if c not in keys]))
+    paired = monthly.groupBy(*keys).agg(months.alias("_months")).withColumn("_fold", F.explode(folds_array(bounds)))
+    start = F.col("_fold.test_start")
+    earlier = F.filter("_months", lambda m: m["month"] < start)
+    return paired.select(
+        *keys,
+        "_fold.train_end",
+        "_fold.test_start",
+        "_fold.test_end",
+        F.aggregate(earlier, F.lit(0).cast("long"), lambda n, m: n + m["rows"]).alias("train_rows"),
+        F.get(F.filter("_months", lambda m: m["month"] == start), F.lit(0)).alias("test"),
+    )
+
+
 def parse_utc(text: str) -> dt.datetime:
     """Parse ``yyyy-MM-dd HH:mm:ss`` as a naive UTC datetime."""
     return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")

@@ -10,7 +10,7 @@ from gridcast.operators import frames
 from gridcast.operators.metrics import error_aggs, error_sums, metrics_from_sums
 from gridcast.operators.series import edge_rows, rolling_mean, series_window
 from gridcast.operators.splits import (
-    folds_array,
+    fold_months,
     last_timestamp,
     monthly_fold_bounds,
     parse_utc,
@@ -145,55 +145,30 @@ def monthly_folds(spark: SparkSession, data_dir: str, first_train_end: str = FIR
     return folds_frame(spark, fold_bounds(spark, data_dir, first_train_end))
 
 
-def _zone_folds(zones: DataFrame, bounds: list[tuple]) -> DataFrame:
-    """Every zone paired with every fold: a bounded literal array exploded per zone."""
-    return zones.select(KEY, F.explode(folds_array(bounds)).alias("f")).select(KEY, "f.*")
-
-
 def naive_fold_metrics(spark: SparkSession, data_dir: str, first_train_end: str = FIRST_TRAIN_END) -> DataFrame:
     """Per zone and fold: train/test/eval row counts and the seasonal naive MAE and RMSE.
 
-    The demand frame is reduced to per-(zone, month) sums first; folds only
-    combine those sums (test = one month, train = all earlier months), so the
-    cost does not grow with the number of folds.
+    The snapshot is cleaned once and reduced to sums per zone and month; folds
+    only combine those (test = one month, train = all earlier months), so the
+    cost does not grow with the number of folds.  Rows without a target count
+    nowhere, but keep their zone in the report.
     """
-    bounds = fold_bounds(spark, data_dir, first_train_end)
-    c = clean(spark, data_dir)
-    d = frames.demand_training_frame(c)
-    month = F.date_trunc("month", TS)
-    per_month = d.groupBy(KEY, month.alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"), *error_sums(DEMAND_TARGET, "demand_mw")
-    )
-    zf = _zone_folds(c.select(KEY).distinct(), bounds)
-    events = per_month.select(KEY, "month", "rows", F.lit(1).alias("_kind")).unionByName(
-        zf.select(KEY, F.col("test_start").alias("month"), F.lit(0).cast("long").alias("rows"), F.lit(0).alias("_kind"))
-    )
-    w = Window.partitionBy(KEY).orderBy("month", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    train = (
-        events.withColumn("train_rows", F.sum("rows").over(w))
-        .where(F.col("_kind") == 0)
-        .select(KEY, F.col("month").alias("test_start"), "train_rows")
-    )
-    test = per_month.select(
-        KEY,
-        F.col("month").alias("test_start"),
-        F.col("rows").alias("test_rows"),
-        "eval_rows",
-        "sum_abs_err",
-        "sum_sq_err",
+    d = frames.demand_training_frame(clean(spark, data_dir), keep_unlabelled=True)
+    per_month = d.groupBy(KEY, F.date_trunc("month", TS).alias("month")).agg(
+        F.count(DEMAND_TARGET).alias("rows"), *error_sums(DEMAND_TARGET, "demand_mw")
     )
-    out = zf.join(train, [KEY, "test_start"], "left").join(test, [KEY, "test_start"], "left")
-    out = out.fillna(0, subset=["train_rows", "test_rows", "eval_rows"])
-    return out.select(
+    folds = fold_months(per_month, fold_bounds(spark, data_dir, first_train_end))
+    counts = {name: F.coalesce(F.col(f"test.{name}"), F.lit(0)).cast("long") for name in ("rows", "eval_rows")}
+    return folds.select(
         KEY,
         "train_end",
         "test_start",
         "test_end",
-        F.col("train_rows").cast("long"),
-        F.col("test_rows").cast("long"),
-        F.col("eval_rows").cast("long"),
-        (F.col("test_rows") - F.col("eval_rows")).cast("long").alias("dropped_eval_rows"),
-        *metrics_from_sums(),
+        "train_rows",
+        counts["rows"].alias("test_rows"),
+        counts["eval_rows"].alias("eval_rows"),
+        (counts["rows"] - counts["eval_rows"]).alias("dropped_eval_rows"),
+        *metrics_from_sums("test.eval_rows", "test.sum_abs_err", "test.sum_sq_err"),
     )
 
 

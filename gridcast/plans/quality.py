@@ -103,8 +103,8 @@ def snapshot_validation(spark: SparkSession, data_dir: str, write_reports: bool
 
     Alongside the per-zone findings, a one-row summary is written with the
     overall verdict (fail if any fail-severity check has violations or an
-    expected column is missing), rows, time range, zone count and the file
-    checksums.  A missing column is an error, raised once all findings are
+    expected column is missing), rows, time range and zone count, and a table
+    with the checksum of each file.  A missing column is an error, raised once all findings are
     written; without zone or time there are none to write.
     """
     snap = _snap(spark, data_dir)
@@ -120,9 +120,7 @@ def snapshot_validation(spark: SparkSession, data_dir: str, write_reports: bool
         return findings
     base = run_dir(spark, "validate_snapshot")
     findings = write_and_reload(findings, f"{base}/findings")
-    sums = snapshot_checksums(spark, data_dir).agg(
-        F.sort_array(F.collect_list(F.struct("path", "sha256"))).alias("checksums")
-    )
+    snapshot_checksums(spark, data_dir).write.mode("overwrite").parquet(f"{base}/checksums")
     verdict = findings.agg(
         F.when(F.lit(bool(missing)) | (F.max(F.when((F.col("severity") == "fail") & ~F.col("passed"), 1)) == 1), "fail")
         .otherwise("pass")
@@ -137,7 +135,6 @@ def snapshot_validation(spark: SparkSession, data_dir: str, write_reports: bool
     extra = [c for kind, sev, c in columns if kind == "extra_column"]
     summary = (
         verdict.crossJoin(shape)
-        .crossJoin(sums)
         .withColumn("extra_columns", F.array(*[F.lit(c) for c in extra]).cast("array<string>"))
         .withColumn("missing_columns", F.array(*[F.lit(c) for c in missing]).cast("array<string>"))
     )

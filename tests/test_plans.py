@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from gridcast.plans import decisions, ingest, modelling, quality
+from gridcast.plans import decisions, diagnostics, ingest, modelling, quality
 
 
 def _plan(df) -> str:
@@ -44,3 +44,13 @@ def test_time_window_filter_reaches_the_scan(spark, sf01):
     p = _plan(modelling.snapshot_window(spark, sf01))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in p, p
     assert "Exchange" not in p
+
+
+def test_naive_backtest_cleans_the_snapshot_once(spark, sf01):
+    p = _plan(modelling.naive_fold_metrics(spark, sf01))
+    assert p.count("FileScan") == 1 and p.count("Exchange hashpartitioning") == 2 and "Join" not in p, p
+
+
+@pytest.mark.parametrize("job", [diagnostics.regime_report, diagnostics.error_histogram], ids=lambda j: j.__name__)
+def test_no_task_needs_a_whole_group_of_predictions(spark, sf01, job):
+    assert "Window" not in _plan(job(spark, sf01))

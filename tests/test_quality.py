@@ -59,7 +59,8 @@ def test_validation_summary_has_verdict_shape_and_checksums(spark, root_dir):
     failing = findings.where("severity = 'fail' AND NOT passed").count()
     assert s["verdict"] == ("fail" if failing else "pass")
     assert s["rows"] == spark.read.parquet(os.path.join(d, "hourly_snapshot.parquet")).count()
-    assert s["zones"] > 0 and len(s["checksums"]) == 1 and len(s["checksums"][0]["sha256"]) == 64
+    assert s["zones"] > 0
+    assert [len(r["sha256"]) for r in spark.read.parquet(f"{base}/checksums").collect()] == [64]
 
 
 def test_missing_column_fails_after_findings_are_written(spark, tmp_path):
