@@ -7,11 +7,11 @@ them, every long run of encoding characters is tested:
   inferred from its characters.  A chi-squared test of the alphabet's classes and of its
   symbols, a runs test about the alphabet's middle and the serial correlation
   of neighbouring symbols must all agree with uniformly drawn symbols.
-* Ordinary text also holds long strings (paths, names, compounds).  Two
-  p-values ask how likely ordinary text would change character class as often
-  and repeat symbols as rarely as the string does; both get sharper with its
-  length.  Strings of one case change class seldom or never; for them, ordinary
-  text is judged by how often it uses each letter.
+* Ordinary text also holds long strings (paths, names, compounds).  A p-value
+  asks how likely its use of letters and its changes between upper case, lower
+  case and digits would speak as much for drawn symbols as the string's do; it
+  gets sharper with the length.  For hexadecimal strings it asks how likely no
+  letter after F would occur.  Hyphens between hexadecimal groups don't count.
   A document's strings form one family: the Benjamini-Hochberg
   procedure, weighted by length, holds the share of false discoveries down.
 
@@ -40,6 +40,7 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
+_HEX_GROUPS = re.compile(r"[0-9a-f]{4,}(?:-[0-9a-f]{4,})+|[0-9A-F]{4,}(?:-[0-9A-F]{4,})+")
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
@@ -59,18 +60,16 @@ ENCODINGS = {
 _SYMBOLS = {name: {c: i for i, c in enumerate("".join(classes))} for name, classes in ENCODINGS.items()}
 _CLASS_OF = {name: {c: k for k, part in enumerate(classes) for c in part} for name, classes in ENCODINGS.items()}
 
-#: How often neighbouring characters of names, paths and compounds change class, and two characters of prose are equal.
-ORDINARY_CHANGE, ORDINARY_REPEAT = 0.25, 0.066
-#: The same between letters and digits alone, where case never changes.
-ORDINARY_DIGIT_CHANGE = 0.15
-#: Encodings with letters of one case, beside hexadecimal.
-ONE_CASE = ("lower", "upper", "base32", "base32lower", "base36", "BASE36")
+#: How often neighbouring characters of names, paths and compounds change class, with letters of both cases and of one.
+ORDINARY_CHANGE, ORDINARY_DIGIT_CHANGE = 0.25, 0.15
 #: Percentage of each letter from a to z in English prose.
 _PROSE = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.07)
 #: How much likelier a letter is when drawn than in ordinary text (logarithm); a share of evenly used letters stands for names and other languages.
 _DRAWN = {c: -math.log(0.85 * 26 * share / sum(_PROSE) + 0.15) for letters in (_LOWER, _UPPER) for c, share in zip(letters, _PROSE, strict=True)}
 _DRAWN_MEAN = sum(math.exp(-_DRAWN[c]) / 26 * _DRAWN[c] for c in _LOWER)
 _DRAWN_VARIANCE = sum(math.exp(-_DRAWN[c]) / 26 * (_DRAWN[c] - _DRAWN_MEAN) ** 2 for c in _LOWER)
+#: Share of the letters a to f in ordinary text.
+_ORDINARY_HEX = sum(math.exp(-_DRAWN[c]) / 26 for c in "abcdef")
 
 
 def _upper_tail(z: float) -> float:
@@ -78,9 +77,15 @@ def _upper_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
-def infer_encoding(text: str) -> str | None:
-    """The smallest alphabet that holds all of ``text`` (without padding); None if none does or only one of its classes occurs."""
+def symbols_of(text: str) -> str:
+    """The part of a string that carries its value: no padding, and no hyphens between hexadecimal groups (as in UUIDs)."""
     body = text.rstrip("=")
+    return body.replace("-", "") if _HEX_GROUPS.fullmatch(body) else body
+
+
+def infer_encoding(text: str) -> str | None:
+    """The smallest alphabet that holds all symbols of ``text``; None if none does or only one of its classes occurs."""
+    body = symbols_of(text)
     for name, symbols in _SYMBOLS.items():
         if all(c in symbols for c in body):
             return name if len({_CLASS_OF[name][c] for c in body}) >= min(2, len(ENCODINGS[name])) else None
@@ -97,7 +102,7 @@ def _chi_squared_z(counts: list[int], shares: list[float], n: int) -> float:
 
 def randomness_tests(text: str, encoding: str) -> dict[str, float]:
     """Standard scores of the battery; all are near 0 to a few units for uniformly drawn symbols."""
-    body = text.rstrip("=")
+    body = symbols_of(text)
     codes, size, n = [_SYMBOLS[encoding][c] for c in body], len(_SYMBOLS[encoding]), len(body)
     classes = ENCODINGS[encoding]
     members = [_CLASS_OF[encoding][c] for c in body]
@@ -114,32 +119,25 @@ def randomness_tests(text: str, encoding: str) -> dict[str, float]:
 
 
 def ordinary_text_p(text: str, encoding: str) -> float:
-    """Chance that ordinary text of this length changes class as often and repeats symbols as rarely (Bonferroni over both).
-
-    For strings of one case, it is the chance that the letters and changes of
-    class of ordinary text speak as much for drawn symbols.
-    """
-    body = text.rstrip("=")
-    n, members = len(body), [_CLASS_OF[encoding][c] for c in body]
+    """Chance that the letters and changes of class of ordinary text speak as much for drawn symbols as those of ``text``."""
+    body = symbols_of(text)
+    pairs, members = len(body) - 1, [_CLASS_OF[encoding][c] for c in body]
     changes = sum(a != b for a, b in zip(members, members[1:], strict=False))
-    if encoding in ONE_CASE:
-        letters = [_DRAWN[c] for c in body if c in _DRAWN]
-        score, mean, variance = sum(letters), len(letters) * _DRAWN_MEAN, len(letters) * _DRAWN_VARIANCE
-        if len(ENCODINGS[encoding]) > 1:
-            share = 26 / len(_SYMBOLS[encoding])
-            change = 2 * share * (1 - share)
-            yes, no = math.log(change / ORDINARY_DIGIT_CHANGE), math.log((1 - change) / (1 - ORDINARY_DIGIT_CHANGE))
-            score += changes * yes + (n - 1 - changes) * no
-            mean += (n - 1) * (ORDINARY_DIGIT_CHANGE * yes + (1 - ORDINARY_DIGIT_CHANGE) * no)
-            variance += (n - 1) * ORDINARY_DIGIT_CHANGE * (1 - ORDINARY_DIGIT_CHANGE) * (yes - no) ** 2
-        return _upper_tail((score - mean) / math.sqrt(variance))
-    by_change = sum(math.comb(n - 1, k) * ORDINARY_CHANGE**k * (1 - ORDINARY_CHANGE) ** (n - 1 - k) for k in range(changes, n)) if n <= 400 else _upper_tail(
-        (changes - (n - 1) * ORDINARY_CHANGE) / math.sqrt((n - 1) * ORDINARY_CHANGE * (1 - ORDINARY_CHANGE))
-    )
-    pairs = n * (n - 1) / 2
-    equal = sum(c * (c - 1) / 2 for c in map(body.count, set(body)))
-    by_repeat = _upper_tail((pairs * ORDINARY_REPEAT - equal) / math.sqrt(pairs * ORDINARY_REPEAT * (1 - ORDINARY_REPEAT) * 2))
-    return min(1.0, 2 * min(by_change, by_repeat))
+    letters = [_DRAWN[c] for c in body if c in _DRAWN]
+    both_cases = _CLASS_OF[encoding].keys() >= {"a", "A"}
+    usual = ORDINARY_CHANGE if both_cases else ORDINARY_DIGIT_CHANGE
+    if encoding in ("hex", "HEX"):
+        by_change = _upper_tail((changes - pairs * usual) / math.sqrt(pairs * usual * (1 - usual)))
+        both = max(_ORDINARY_HEX ** len(letters) * by_change, 1e-300)
+        return both * (1 - math.log(both))  # Fisher's combination of two p-values
+    score, mean, variance = sum(letters), len(letters) * _DRAWN_MEAN, len(letters) * _DRAWN_VARIANCE
+    if len(ENCODINGS[encoding]) > 1:
+        change = 1 - sum((len(part) / len(_SYMBOLS[encoding])) ** 2 for part in ENCODINGS[encoding])
+        yes, no = math.log(change / usual), math.log((1 - change) / (1 - usual))
+        score += changes * yes + (pairs - changes) * no
+        mean += pairs * (usual * yes + (1 - usual) * no)
+        variance += pairs * usual * (1 - usual) * (yes - no) ** 2
+    return _upper_tail((score - mean) / math.sqrt(variance))
 
 
 def random_strings(text: str, false_share: float = 0.001, most_z: float = 4.0) -> list[tuple[int, int]]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import random
 import string
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridcast.llm import secrets
-from gridcast.llm.licenses import LICENSE_SENTENCES, match_rules, scan_licenses, sentence_sequence
+from gridcast.llm.licenses import LICENSE_RULES, LICENSE_SENTENCES, match_rules, scan_licenses, sentence_sequence
 from gridcast.llm.toxicity import toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -41,6 +42,67 @@ def test_random_strings_of_one_case_are_found(alphabet):
     assert not any(secrets.random_strings(t) for s in ordinary for t in (s, s.upper()))
 
 
+@pytest.mark.parametrize(("alphabet", "length", "share"), [("0123456789ABCDEF", 40, 0.95), ("0123456789ABCDEF", 24, 0.9), (string.ascii_letters + string.digits, 24, 0.95), (string.ascii_letters + string.digits, 20, 0.9)])
+def test_short_random_strings_are_found(alphabet, length, share):
+    rng = random.Random(9)
+    drawn = ["".join(rng.choices(alphabet, k=length)) for _ in range(400)]
+    assert sum(bool(secrets.random_strings(f"The value {s} is set.")) for s in drawn) >= share * len(drawn)
+
+
+def test_identifiers_in_hyphenated_groups_are_found_but_not_dates_and_names():
+    rng = random.Random(10)
+    drawn = [str(uuid.UUID(int=rng.getrandbits(128), version=4)) for _ in range(200)]
+    assert sum(secrets.random_strings(f"id {s}!") == [(3, 39)] for s in drawn) >= 190
+    ordinary = ["20240110-20240111-20240112", "FF0000-00FF00-0000FF-FFFFFF", "0123456789ABCDEF0123456789ABCDEF", "AbstractSingletonProxyFactoryBean", "iPhone15ProMaxCaseWithMagSafe2023Edition", "the-quick-brown-fox-jumps-over-the-lazy-dog"]
+    assert not any(secrets.random_strings(s) for s in ordinary)
+
+
+def longest_matches(text: str, begins, allowed: str, least: int) -> list[tuple[int, int]]:
+    """Leftmost spans, by trying every place: a beginning (its length from ``begins(text, at)``), then all allowed characters."""
+    found, at = [], 0
+    while at < len(text):
+        start = begins(text, at)
+        end = at + (start or 0)
+        while start is not None and end < len(text) and text[end] in allowed:
+            end += 1
+        value = end - at - (start or 0)
+        if start is None or value == 0:
+            at += 1
+            continue
+        if value >= least:
+            found.append((at, end))
+        at = end
+    return found
+
+
+def assignment(text: str, at: int) -> int | None:
+    """Length of a secret's name, sign and quotes at a place; None if there are none."""
+    names = ["password", "passwd", "secret", "token", "api_key", "apikey"]
+    name = next((n for n in names if text[at : at + len(n)].lower() == n), None)
+    if name is None:
+        return None
+    end = at + len(name)
+    end += text[end : end + 1] in ("'", '"')
+    end += len(text[end:]) - len(text[end:].lstrip(" "))
+    if text[end : end + 1] not in (":", "="):
+        return None
+    end += 1
+    end += len(text[end:]) - len(text[end:].lstrip(" "))
+    return end + (text[end : end + 1] in ("'", '"')) - at
+
+
+def test_patterns_equal_a_search_from_every_place():
+    rng = random.Random(11)
+    parts = ["password", "Token", "api_key", "APIKEY", "secret", "passwd", "AKIA", "=", ":", " ", '"', "'", "abc123", "0f0f0f0f", "ABCDEFGHIJKLMN", "xyz+/_.", "é", "\n", "K"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=14))
+        base = {kind: [(a, b) for k, a, b in secrets.find_secrets(text) if k == kind] for kind in ("assign", "access", "hex")}
+        letters = string.ascii_letters + string.digits
+        assert base["assign"] == longest_matches(text, assignment, letters + "+/_.=-", 12)
+        assert base["access"] == longest_matches(text, lambda t, at: 4 if t.startswith("AKIA", at) else None, string.ascii_uppercase + string.digits, 14)
+        assert base["hex"] == longest_matches(text, lambda t, at: 0, "0123456789abcdef", 16)
+
+
 def test_secret_rows_and_redaction(spark):
     rows = [(1, "password=abcdefghijkl1 end", None, None, 5), (None, None, None, None, None), (2, "", None, None, 0)]
     table = spark.createDataFrame(rows, SCHEMA)
@@ -87,12 +149,40 @@ def test_gnu_headers_are_told_apart(name, version, mark, license):
         ("Distributed under the MIT License. See `LICENSE` for more information.", "MIT"),
         ("Use of this source code is governed by an MIT license that can be found in the LICENSE file.", "MIT"),
         ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("// SPDX-License-Identifier: GPL-2.0-only\n// Copyright of the authors", "GPL-2.0-only"),
+        ("/* SPDX-License-Identifier: GPL-3.0-or-later */", "GPL-3.0-or-later"),
+        ("# SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0", "GPL-2.0-or-later"),
+        ("License: MIT", "MIT"),
+        ("MIT License\n\nCopyright (c) the authors", "MIT"),
+        ("        Apache License\n    Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\nTERMS", "Apache-2.0"),
+        ("  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", "GPL-3.0"),
+        ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/", "EPL-2.0"),
+        ("This code is released under the zlib License.", "Zlib"),
     ],
 )
 def test_usual_notices_are_read(notice, license):
     assert match_rules(sentence_sequence(notice)) == [license]
 
 
+def test_every_license_of_an_expression_is_read():
+    assert match_rules(sentence_sequence("SPDX-License-Identifier: (MIT OR Apache-2.0)")) == ["MIT", "Apache-2.0"]
+
+
+def test_rules_equal_a_search_by_place_and_order():
+    rng = random.Random(12)
+    identifiers = sorted({i for _, rule in LICENSE_RULES[:16] for i in rule})
+    for _ in range(500):
+        sequence = rng.choices(identifiers, k=12) + LICENSE_RULES[rng.randrange(16)][1]
+        matches = [(at, order) for at in range(len(sequence)) for order, (_, rule) in enumerate(LICENSE_RULES) if sequence[at : at + len(rule)] == rule]
+        want, free = [], 0
+        for at, order in sorted(matches):
+            if at >= free:
+                want.append(LICENSE_RULES[order][0])
+                free = at + len(LICENSE_RULES[order][1])
+        assert match_rules(sequence) == want
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     rng = random.Random(7)
