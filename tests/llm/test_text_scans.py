@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import base64
+import math
 import random
 import string
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridcast.llm import secrets
 from gridcast.llm.licenses import LICENSE_RULES, LICENSE_SENTENCES, match_rules, scan_licenses, sentence_sequence
-from gridcast.llm.toxicity import toxicity_scores
+from gridcast.llm.toxicity import minimise, severity_loss, toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -207,6 +209,30 @@ def test_severity_finds_held_out_toxic_documents(spark, documents):
     assert toxicity_scores(documents.limit(0), labels).count() == 0
 
 
+def test_severity_model_has_the_greatest_likelihood():
+    rng = np.random.default_rng(5)
+    held = rng.random((400, 4)) < 0.4
+    chance = 1 / (1 + np.exp([[0.5], [1.5], [3.0]] - held @ [2.0, 1.0, 0.5, -1.0]))
+    grade = (rng.random(400) < chance).sum(axis=0)
+
+    def plain(x):
+        """Negative log-likelihood, row by row."""
+        thresholds = [-math.inf, x[4], x[4] + math.exp(x[5]), x[4] + math.exp(x[5]) + math.exp(x[6]), math.inf]
+        reach = [[0.0 if t == math.inf else 1.0 if t == -math.inf else 1 / (1 + math.exp(t - sum(x[:4][h]))) for t in thresholds] for h in held]
+        return -sum(math.log(r[g] - r[g + 1]) for r, g in zip(reach, grade, strict=True)) / 400 + 5e-7 * sum(x[:4] ** 2)
+
+    rows, terms = np.nonzero(held)
+    loss = severity_loss(rows, terms, grade, np.ones(400), 4, 1e-6)
+    for x in (np.zeros(7), rng.normal(size=7)):
+        value, slope = loss(x)
+        assert value == pytest.approx(plain(x), rel=1e-12)
+        steps = np.eye(7) * 1e-6
+        np.testing.assert_allclose(slope, [(plain(x + s) - plain(x - s)) / 2e-6 for s in steps], atol=1e-7)
+    best = minimise(loss, np.zeros(7))
+    assert np.abs(loss(best)[1]).max() < 1e-6
+    assert all(plain(best) <= plain(best + rng.normal(size=7) / 20) for _ in range(50))
+
+
 def test_pipeline_drops_toxic_documents_and_copies(spark, documents, tmp_path):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     documents.where("doc_id < 600").select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 6 == 0).cast("int").alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
