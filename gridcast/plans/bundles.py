@@ -57,15 +57,15 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB over the stored tables) stating what each job returns.
 
-_TS = """CASE
+TIME_SQL = """CASE
   WHEN regexp_full_match(replace(trim({t}), 'T', ' '), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?([+-]\\d{{2}}:\\d{{2}}|Z)')
     THEN try_cast(replace(trim({t}), 'T', ' ') AS TIMESTAMPTZ)
   WHEN regexp_full_match(replace(trim({t}), 'T', ' '), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?')
     THEN try_cast(replace(trim({t}), 'T', ' ') || '+00:00' AS TIMESTAMPTZ) END"""
 
-_NUM = "CASE WHEN isnan(try_cast(trim({v}) AS DOUBLE)) THEN NULL ELSE try_cast(trim({v}) AS DOUBLE) END"
+NUMBER_SQL = "CASE WHEN isnan(try_cast(trim({v}) AS DOUBLE)) THEN NULL ELSE try_cast(trim({v}) AS DOUBLE) END"
 
-_POINTS = f"""v AS (SELECT * FROM bundles WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+POINTS_CTES = f"""v AS (SELECT * FROM bundles WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
 pa AS (
   SELECT bundle_id, zone_id, unnest(json_extract(body, '$.forecasts.demand_24h[*]')) AS p FROM v
   WHERE json_type(body, '$.forecasts.demand_24h') = 'ARRAY'
@@ -85,10 +85,10 @@ raw AS (
         WHERE json_type(body, '$.demand_forecast.forecast_ts') = 'ARRAY')
 ),
 pts AS (
-  SELECT bundle_id, zone_id, {_TS.format(t='t')} AS ts_utc, {_NUM.format(v='y')} AS demand_mw FROM raw
+  SELECT bundle_id, zone_id, {TIME_SQL.format(t='t')} AS ts_utc, {NUMBER_SQL.format(v='y')} AS demand_mw FROM raw
 )"""
 
-FLATTENED_DEMAND_SQL = f"WITH {_POINTS}\nSELECT * FROM pts WHERE ts_utc IS NOT NULL AND demand_mw IS NOT NULL"
+FLATTENED_DEMAND_SQL = f"WITH {POINTS_CTES}\nSELECT * FROM pts WHERE ts_utc IS NOT NULL AND demand_mw IS NOT NULL"
 
 _LATEST = """latest AS (
   SELECT * FROM (
@@ -100,7 +100,7 @@ _LATEST = """latest AS (
 LATEST_BUNDLE_SQL = f"""WITH {_LATEST}
 SELECT zone_id, bundle_id, file_name, modified_at,
   CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
-       THEN {_TS.format(t="json_extract_string(body, '$.generated_at_utc')")} END AS generated_at_utc
+       THEN {TIME_SQL.format(t="json_extract_string(body, '$.generated_at_utc')")} END AS generated_at_utc
 FROM latest"""
 
 HEADLINES_SQL = """WITH v AS (SELECT * FROM bundles WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
@@ -118,12 +118,12 @@ DASHBOARD_KPIS_SQL = (
     "WITH "
     + _LATEST
     + ",\n"
-    + _POINTS.replace("FROM bundles WHERE json_valid", "FROM latest WHERE json_valid", 1)
+    + POINTS_CTES.replace("FROM bundles WHERE json_valid", "FROM latest WHERE json_valid", 1)
     + f""",
 good AS (SELECT * FROM pts WHERE ts_utc IS NOT NULL AND demand_mw IS NOT NULL),
 agg AS (SELECT bundle_id, max(demand_mw) AS peak_demand_mw, avg(demand_mw) AS mean_demand_mw FROM good GROUP BY bundle_id),
 price AS (
-  SELECT bundle_id, zone_id, {_NUM.format(v='''coalesce(
+  SELECT bundle_id, zone_id, {NUMBER_SQL.format(v='''coalesce(
       CASE WHEN json_type(body, '$.forecasts.price_1h') = 'ARRAY' THEN json_extract_string(body, '$.forecasts.price_1h[0].yhat_price_per_mwh') END,
       CASE WHEN json_type(body, '$.forecasts.price_1h') = 'OBJECT' THEN json_extract_string(body, '$.forecasts.price_1h.yhat_price_per_mwh') END,
       CASE WHEN json_type(body, '$.price_forecast') = 'ARRAY' THEN json_extract_string(body, '$.price_forecast[0].yhat_price_per_mwh') END)''')} AS p

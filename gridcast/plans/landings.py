@@ -1,4 +1,4 @@
-"""Jobs over landed records as they arrive: winners of the streams, records out of order, and records that can't be used."""
+"""Jobs over landed records as they arrive: winners of the streams, records out of order, records that can't be used, and revisions."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.values import parse_hour_period, parse_minute_time, parse_number, parse_offset_time
+from gridcast.operators import upsert as up
 from gridcast.operators.quality import order_break_rows
 from gridcast.plans import ingest
 from gridcast.schemas import KEY, TS
 from gridcast.session import run_dir, use_utc, write_and_reload
 from gridcast.sources import raw
+from gridcast.sources.sinks import month_of
 from gridcast.sources.tables import read_table
 from gridcast.streaming import ingest as streams
 
@@ -82,6 +84,31 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(reduce(DataFrame.unionByName, parts), f"{run_dir(spark, 'rejected_records')}/quarantine")
 
 
+def revision_report(spark: SparkSession, data_dir: str, window_hours: int = 48) -> DataFrame:
+    """How often landed demand and forecast values are revised, per zone, type and month.
+
+    ``late`` counts hours without any value fetched by ``window_hours`` after
+    the hour, ``missed`` also those revised since, so it says how many hours a
+    refresh of that length would leave wrong.
+    """
+    use_utc(spark)
+    landed = reduce(DataFrame.unionByName, [read_table(spark, data_dir, table) for table in GRID_TABLES])
+    records = raw.demand_records(raw.parse_grid_records(landed))
+    earliest, latest = F.struct("fetched_at", "batch_id", "page_offset", "position"), up.arrival_order()
+    in_time = F.col("fetched_at") <= F.col(TS) + F.expr(f"INTERVAL {window_hours} HOURS")
+    hours = records.groupBy(KEY, "type", TS).agg(
+        F.min_by("value", earliest).alias("first"), F.max_by("value", latest).alias("last"), F.max_by("value", F.when(in_time, latest)).alias("seen")
+    )
+    change = F.abs(F.col("last") - F.col("first"))
+    return hours.groupBy(KEY, "type", month_of().alias("month")).agg(
+        F.count("*").alias("hours"),
+        F.count_if(change > 0).alias("revised"),
+        F.avg(F.when(change > 0, change)).alias("mean_abs_change"),
+        F.count_if(F.col("seen").isNull()).alias("late"),
+        F.count_if(~F.col("seen").eqNullSafe(F.col("last"))).alias("missed"),
+    )
+
+
 # Reference SQL (DuckDB over the stored tables) stating what each job returns.
 
 GRID_ORDER_BREAKS_SQL = f"""WITH r AS (
@@ -125,3 +152,16 @@ FROM zp WHERE timestamp IS NOT NULL GROUP BY zone_id, timestamp
 UNION ALL
 SELECT 'weather', zone_id, timestamp, max(fetched_at), arg_max(page_id, (fetched_at, page_id)), arg_max(page_id, (fetched_at, page_id)), NULL
 FROM ({ingest.WEATHER_HOURS_SQL}) GROUP BY zone_id, timestamp"""
+
+REVISION_REPORT_SQL = f"""WITH v AS (
+  SELECT zone_id, type, timestamp, batch_id, arg_min(value, (page_offset, position)) AS value, min(fetched_at) AS fetched_at
+  FROM ({_LANDED}) WHERE type IN ('D', 'DF') AND timestamp IS NOT NULL AND value IS NOT NULL GROUP BY ALL
+),
+h AS (
+  SELECT zone_id, type, timestamp, arg_min(value, (fetched_at, batch_id)) AS a, arg_max(value, (fetched_at, batch_id)) AS z,
+    arg_max(value, (fetched_at, batch_id)) FILTER (WHERE fetched_at <= timestamp + INTERVAL 48 HOUR) AS s
+  FROM v GROUP BY ALL
+)
+SELECT zone_id, type, CAST(date_trunc('month', timestamp) AS DATE) AS month, count(*) AS hours, count(*) FILTER (WHERE a <> z) AS revised,
+  avg(abs(z - a)) FILTER (WHERE a <> z) AS mean_abs_change, count(*) FILTER (WHERE s IS NULL) AS late, count(*) FILTER (WHERE s IS DISTINCT FROM z) AS missed
+FROM h GROUP BY ALL"""

@@ -16,6 +16,7 @@ from tests.oracle import check
 CASES = {
     "order_breaks": (landings.grid_order_breaks, landings.GRID_ORDER_BREAKS_SQL, ["obs_id"]),
     "rejected_records": (landings.rejected_records, landings.REJECTED_RECORDS_SQL, ["table_name", "record_id", "element"]),
+    "revision_report": (landings.revision_report, landings.REVISION_REPORT_SQL, ["zone_id", "type", "month"]),
     "stream_winners": (landings.stream_winners, landings.STREAM_WINNERS_SQL, ["source", "zone_id", "timestamp"]),
 }
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from gridcast.plans import decisions, diagnostics, ingest, modelling, quality
+from gridcast.plans import alerts, decisions, diagnostics, ingest, modelling, quality
 
 
 def _plan(df) -> str:
@@ -51,6 +51,12 @@ def test_naive_backtest_cleans_the_snapshot_once(spark, sf01):
     assert p.count("FileScan") == 1 and p.count("Exchange hashpartitioning") == 2 and "Join" not in p, p
 
 
+def test_alert_backtest_reads_and_shuffles_the_snapshot_once(spark, sf01):
+    bounds = modelling.fold_bounds(spark, sf01)
+    p = _plan(alerts.backtest_alerts(modelling.clean(spark, sf01), bounds))
+    assert p.count("FileScan") == 1 and p.count("Exchange hashpartitioning") == 2 and "Join" not in p, p
+
+
 @pytest.mark.parametrize("job", [diagnostics.regime_report, diagnostics.error_histogram], ids=lambda j: j.__name__)
 def test_no_task_needs_a_whole_group_of_predictions(spark, sf01, job):
     assert "Window" not in _plan(job(spark, sf01))
