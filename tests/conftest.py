@@ -37,9 +37,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gridcast-tests-"))
+        session.stop()  # the folder can only be set when a session is built
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gridcast-tests-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
