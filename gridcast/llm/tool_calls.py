@@ -96,16 +96,17 @@ def call_steps(calls: DataFrame) -> DataFrame:
     earlier = _latest(F.col("turns"), lambda t: (t < F.col("turn")) | ((t == F.col("turn")) & (F.col("before") != F.col("call_id"))))
     waits = calls.select(*ids, F.explode("after").alias("before")).distinct().join(named, ["conv_id", "before"])
     waits = write_and_reload(waits.select(*ids, "before", F.coalesce(earlier, F.array_min("turns")).alias("before_turn")), f"{folder}/waits")
-    steps = write_and_reload(nodes.join(waits, ids, "left_anti").withColumn("step", F.lit(0)), f"{folder}/0")
+    ready = write_and_reload(nodes.join(waits, ids, "left_anti"), f"{folder}/steps/step=0")
     number = 0
-    while True:
-        if steps.where(F.col("step") == number).isEmpty():
-            break
+    while not ready.isEmpty():
         number += 1
-        known = steps.select(*ids, F.lit(True).alias("known")).toDF(*before, "known")
-        ready = waits.join(known, before, "left").groupBy(*ids).agg(F.count("*").alias("all"), F.count("known").alias("done")).where("all = done").select(*ids)
-        grown = steps.union(ready.join(steps, ids, "left_anti").withColumn("step", F.lit(number)))
-        steps = write_and_reload(grown, f"{folder}/{number}")
+        # Only links still open are looked at again, so finished conversations cost nothing.
+        done = ready.select(*ids, F.lit(True).alias("done")).toDF(*before, "done")
+        links = write_and_reload(waits.join(done, before, "left"), f"{folder}/links/{number}")
+        free = links.groupBy(*ids).agg(F.count("*").alias("open"), F.count("done").alias("done")).where("open = done")
+        ready = write_and_reload(free.select(*ids), f"{folder}/steps/step={number}")
+        waits = links.where("done IS NULL").drop("done")
+    steps = calls.sparkSession.read.parquet(f"{folder}/steps")
     return nodes.join(steps, ids, "left")
 
 
