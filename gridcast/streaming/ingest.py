@@ -101,12 +101,13 @@ def fold_batch(root: str, source: str):
 
 
 def landed_stream(spark: SparkSession, folder: str, glob: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files in ``folder`` matching ``glob``."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """A stream of the Parquet files in ``folder`` that match ``glob``, and of all files in the table folders that match it."""
+    # Spark streams from a path that names a single file only if it is a pattern.
+    path = f"{folder}/{{{glob}}}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_streams(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,16 @@ def data_dirs() -> list[str]:
     return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]
 
 
+def store_in_folders(data_dir: str, target: str | os.PathLike, names: list[str]) -> None:
+    """Copy tables into ``target``, each as a folder of three files."""
+    for name in names:
+        table = pq.read_table(os.path.join(data_dir, f"{name}.parquet"))
+        os.makedirs(os.path.join(target, f"{name}.parquet"))
+        step = -(-table.num_rows // 3)
+        for i in range(3):
+            pq.write_table(table.slice(i * step, step), os.path.join(target, f"{name}.parquet", f"part-{i}.parquet"))
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.plans import ingest as ig
 from gridcast.streaming import ingest as st
+from tests.conftest import store_in_folders
 from tests.oracle import check
 
 
@@ -87,6 +88,12 @@ def test_query_wrapper_equals_batch(spark, root_dir):
     check(got, ig.GRID_THEN_PRICE_SQL, data_dir, keys=["timestamp", "zone_id"])
 
 
+def test_tables_stored_as_folders_of_files_are_streamed_whole(spark, root_dir, tmp_path):
+    data_dir = os.path.join(root_dir, "sf0.001")
+    store_in_folders(data_dir, tmp_path, ["grid_obs", "zonal_prices", "weather_pages", "grid_load", "weather"])
+    check(ig.hourly_ingest_stream(spark, str(tmp_path)), ig.GRID_THEN_PRICE_SQL, data_dir, keys=["timestamp", "zone_id"])
+
+
 def test_continuous_streams_start_drain_and_stop(spark, root_dir):
     data_dir = os.path.join(root_dir, "sf0.001")
     landing = _landing(data_dir, parts=2, reverse=False)
