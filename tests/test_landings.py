@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.quality import order_break_rows
 from gridcast.plans import ingest, landings
-from tests.conftest import data_dirs
+from tests.conftest import data_dirs, store_in_folders
 from tests.oracle import check
 
 CASES = {
@@ -64,3 +64,10 @@ def test_stream_winners_hold_after_restart_replay_and_reversed_arrival(spark, ro
     found = landings.stream_winners(spark, str(landing), root)
     check(found, landings.STREAM_WINNERS_SQL, source, keys=["source", "zone_id", "timestamp"])
     check(landings.stream_winners(spark, str(landing), root), landings.STREAM_WINNERS_SQL, source, keys=["source", "zone_id", "timestamp"])
+
+
+def test_stream_winners_cover_all_files_of_table_folders(spark, root_dir, tmp_path):
+    source = os.path.join(root_dir, "sf0.001")
+    store_in_folders(source, tmp_path, ["grid_obs", "zonal_prices", "weather_pages"])
+    os.symlink(f"{source}/grid_late.parquet", tmp_path / "grid_late.parquet")  # tables of both kinds match one pattern
+    check(landings.stream_winners(spark, str(tmp_path)), landings.STREAM_WINNERS_SQL, source, keys=["source", "zone_id", "timestamp"])
