@@ -26,6 +26,15 @@ def test_utc_may_be_written_as_z(spark):
     assert [r.h for r in rows] == ["10 03", "10 07", None]
 
 
+def test_times_must_be_real_and_complete(spark):
+    texts = {
+        "2024-02-29 01:00:00.5+18:00": "28 07", "2024-02-30 01:00:00Z": None, "2024-02-29 24:00:00Z": None,
+        "2024-02-29 01:00:00+18:01": None, "2024-02-29 01:00:00.1234567Z": None, "2024-02-29 01:00:00Z\n": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.date_format(parse_offset_time("t"), "dd HH").alias("h")).collect()
+    assert {r.t: r.h for r in rows} == texts
+
+
 def test_json_must_be_one_complete_value(spark):
     texts = {'{"a":1}': True, "[1]": True, '{"a":1} trailing': False, "{'a':1}": False, '{"a":': False, "": False, '{"a":1},{"b":2}': False}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_valid_json("t").alias("ok")).collect()
