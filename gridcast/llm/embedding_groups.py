@@ -9,10 +9,12 @@ A hyperplane separates a pair with chance angle / pi whatever the other vectors
 are.  How long the shared beginnings are that fit into a window depends on how
 close a label's vectors lie, which is measured on a sample of each label.  From
 both follows the number of passes that miss a pair at the threshold about once
-in a million.  A label that fits into one window needs one pass.
+in a million.
 
-The links found span the groups.  How many vectors each one is linked to is
-then counted within its group, between blocks of bounded size.
+An exact check follows for labels of every size: vectors of different groups are
+compared between blocks of bounded size, and groups with a near pair are joined.
+So the groups depend neither on chance nor on how many vectors a label has.  How
+many vectors each one is linked to is then counted within its group.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
@@ -35,6 +37,10 @@ WINDOWS = (1024, 2048, 4096, 8192, 16384, 32768)
 #: Vectors compared with a window, and with each other, at once.
 BLOCK = 1024
 TILE = 256
+#: Numbers in a block of vectors of the exact check; a task holds two blocks.
+BLOCK_NUMBERS = 1 << 21
+#: More than single precision can change a cosine.
+ROUNDING = 1e-4
 #: Moving a vector to another task, disk included, counts as much as comparing it with this many others.
 MOVE_COST = 20_000
 
@@ -51,7 +57,7 @@ def search_plan(vectors: int, cosines: np.ndarray, min_cosine: float, missed: fl
     plans = []
     for window in WINDOWS:
         depth, shared = 0, agree**0
-        while depth < HASHES and vectors > window and vectors * shared.mean(axis=1).max(initial=0) > window / 2:
+        while depth < HASHES and vectors * shared.mean(axis=1).max(initial=0) > window / 2:
             depth, shared = depth + 1, shared * agree
         share = together**depth
         passes = 1 if share == 1 else math.ceil(math.log(missed) / math.log1p(-share))
@@ -63,7 +69,7 @@ def search_plans(classes: DataFrame, min_cosine: float, sample: int = 500) -> Da
     """The search plan (window, depth, passes) of each label and length in ``classes``."""
     same = ["label", "length"]
     sizes = classes.groupBy(*same).agg(F.count("*").alias("vectors"))
-    drawn = classes.join(sizes.where(F.col("vectors") > WINDOWS[0]), same).where(F.pmod(F.xxhash64("class_id"), F.col("vectors")) < sample)
+    drawn = classes.join(sizes, same).where(F.pmod(F.xxhash64("class_id"), F.col("vectors")) < sample)
     samples = sizes.join(drawn.groupBy(*same).agg(F.collect_list("embedding").alias("rows")), same, "left")
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,12 +168,48 @@ def _near(vectors: np.ndarray, min_cosine: float) -> np.ndarray:
     return near
 
 
-def block_pairs(members: DataFrame, group: list[str], block: int) -> DataFrame:
-    """All pairs of blocks of each group of ``members`` (class_id, copies, embedding): first, second and their rows."""
-    sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+def dealt_blocks(members: DataFrame, group: list[str], blocks: Column) -> DataFrame:
+    """``members`` (class_id) once for each pair ``first``, ``second`` of blocks of their group that their ``own`` block is in."""
+    sizes = members.groupBy(*group).agg(F.ceil(blocks).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     dealt = members.join(sizes, group).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = dealt.groupBy(*group, F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+    return dealt.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+
+
+def missed_links(members: DataFrame, min_cosine: float, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
+    """Pairs (a, b) of components of ``members`` (class_id, component, label, length, embedding) that hold a near pair.
+
+    Every vector is compared with all of its label that are in other components.
+    """
+    ship_package(members.sparkSession)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("component")
+        first, second = rows["first"][0].as_py(), rows["second"][0].as_py()
+        own, component = rows["own"].to_numpy(), rows["component"].to_numpy()
+        unit = unit_rows(matrix(rows["embedding"].combine_chunks()))
+        rough, found = unit.astype(np.float32), set()
+        one, other = ([side[at : at + BLOCK] for at in range(0, len(side), BLOCK)] for side in (np.flatnonzero(own == first), np.flatnonzero(own == second)))
+        for number, a in enumerate(one):
+            for b in other[number if first == second else 0 :]:
+                if component[a[0]] == component[a[-1]] == component[b[0]] == component[b[-1]]:
+                    continue
+                near = rough[a] @ rough[b].T >= min_cosine - ROUNDING
+                if near.any():
+                    near &= component[a][:, None] != component[b]
+                if near.any():
+                    x, y = np.nonzero(near & (unit[a] @ unit[b].T >= min_cosine))
+                    found.update(zip(component[a[x]].tolist(), component[b[y]].tolist(), strict=True))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    group = ["label", "length"]
+    dealt = dealt_blocks(members, group, F.count("*") * F.col("length") / block_numbers)
+    return dealt.select(*group, "first", "second", "own", "component", "embedding").groupBy(*group, "first", "second").applyInArrow(compare, "a long, b long")
+
+
+def block_pairs(members: DataFrame, group: list[str], block: int) -> DataFrame:
+    """All pairs of blocks of each group of ``members`` (class_id, copies, embedding): first, second and their rows."""
+    pairs = dealt_blocks(members, group, F.count("*") / block).groupBy(*group, "first", "second")
     return pairs.agg(F.collect_list(F.struct("own", "class_id", "copies", "embedding")).alias("rows")).select("first", "second", "rows")
 
 
@@ -210,8 +252,12 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.98) -> DataFra
     same = ["label", "length", "embedding"]
     distinct = fit.groupBy(*same).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     classes = write_and_reload(distinct.withColumn("class_id", F.monotonically_increasing_id()), f"{folder}/classes")
-    parts = connected_components(near_links(classes, min_cosine)).withColumnRenamed("node", "class_id")
-    members = write_and_reload(classes.join(parts, "class_id"), f"{folder}/members")
+    parts = connected_components(near_links(classes, min_cosine)).toDF("class_id", "part")
+    parted = classes.join(parts, "class_id", "left").withColumn("component", F.coalesce("part", "class_id"))
+    parted = write_and_reload(parted, f"{folder}/parts")
+    joined = connected_components(missed_links(parted, min_cosine)).toDF("component", "whole")
+    linked = parted.join(joined, "component", "left").where("part IS NOT NULL OR whole IS NOT NULL")
+    members = write_and_reload(linked.withColumn("component", F.coalesce("whole", "component")).drop("part", "whole"), f"{folder}/members")
     named = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     counts = members.select("class_id", "component").join(count_links(members, min_cosine), "class_id").join(named, "component")
     grouped = classes.join(counts, "class_id", "left").select(

@@ -98,6 +98,24 @@ def test_windows_of_all_passes_hold_every_near_pair_of_a_dense_label(spark, monk
     assert components(range(len(vectors)), links) == components(range(len(vectors)), near_pairs(vectors))
 
 
+def test_pairs_that_all_passes_miss_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(groups_module, "sorted_links", lambda planned, min_cosine: planned.where("class_id % 2 = 0").selectExpr("class_id AS a", "class_id AS b"))
+    vectors = dense_label(1500, 300)
+    near = near_pairs(vectors)
+    found = embedding_groups(spark.createDataFrame([(i, v.tolist(), 1, None, None) for i, v in enumerate(vectors)], SCHEMA)).collect()
+    assert {r.vec_id: r.component_id for r in found} == components(range(len(vectors)), near)
+    assert sum(r.n_links for r in found) == 2 * len(near) > 0
+
+
+def test_exact_check_compares_all_blocks_and_only_different_components(spark):
+    vectors = dense_label(1500, 300)
+    near = near_pairs(vectors)
+    rows = [(i, i // 2, 1, 64, v.tolist()) for i, v in enumerate(vectors)]
+    members = spark.createDataFrame(rows, "class_id long, component long, label long, length int, embedding array<float>")
+    found = {(min(r), max(r)) for r in groups_module.missed_links(members, 0.98, block_numbers=64 * 400).collect()}
+    assert found == {(a // 2, b // 2) for a, b in near if a // 2 != b // 2}
+
+
 def test_repeated_and_missing_ids_keep_their_own_rows(spark):
     # Ids that repeat or are missing are made up for the test.
     a, b, c = [1.0, 0.0, 0.0], [1.0, 0.05, 0.0], [0.0, 1.0, 0.0]
