@@ -32,7 +32,7 @@ from gridcast.session import ship_package, write_and_reload
 
 INDEX_SCHEMA = "shard int, file string, rows_per_batch int, documents long, tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, tokens binary"
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 4096
 
 
 def _open(path: str):

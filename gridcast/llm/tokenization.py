@@ -1,7 +1,7 @@
 """Encoding of whole texts with a ``tokenizers`` file, one tokenizer call per distinct chunk.
 
-Byte-level BPE never merges across the border between a visible character
-and a following space, so a text can be cut there without changing its ids.
+Byte-level BPE never merges across the border before a space that stands next
+to a visible character, so a text can be cut there without changing its ids.
 The chunks of natural text repeat a lot; each distinct one is encoded once
 and kept in a bounded cache that lives as long as the Python worker.
 """
@@ -13,14 +13,16 @@ import os
 import re
 from array import array
 
+import numpy as np
+import pyarrow as pa
 import regex
 
-_SPACE_BEFORE_BLANK = re.compile(r" (?:\s|$)")
-_CHUNK_BORDER = re.compile(r"(?<=\S)(?= )")
-_MARK = "\ue000"
 #: How byte-level BPE splits a text before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Texts are encoded together up to this length, which bounds the memory for their chunks.
+CHARACTERS_AT_ONCE = 16_000_000
+
 _ENCODERS: dict[str, TextEncoder] = {}
 
 
@@ -29,11 +31,30 @@ def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def chunk_texts(texts: list[str | None]) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The chunks of all texts in order, and the number of each text's first chunk, with their count at the end.
+
+    Texts are cut before a space that follows or precedes a visible ASCII character.
+    """
+    whole = pa.array([text or "" for text in texts], pa.large_string())
+    _, starts, data = whole.buffers()
+    starts = np.frombuffer(starts, np.int64, len(texts) + 1) if texts else np.zeros(1, np.int64)
+    letters = np.frombuffer(data or b"", np.uint8, starts[-1])
+    visible = (letters > 32) & (letters < 127)
+    beside = np.zeros(len(letters) + 1, bool)
+    beside[: len(visible)][:-1] = visible[1:]
+    beside[starts[1:] - 1] = False  # the next text's first character doesn't count
+    beside[1:] |= visible
+    cut = (letters == 32) & beside[:-1]
+    cut[starts[:-1][starts[:-1] < starts[1:]]] = True
+    borders = np.flatnonzero(cut)
+    ends = pa.py_buffer(np.append(borders, len(letters)).astype(np.int64))
+    return pa.LargeStringArray.from_buffers(len(borders), ends, data), np.searchsorted(borders, starts)
+
+
 def cut_chunks(text: str) -> list[str]:
-    """Cut ``text`` before spaces that follow a visible character; joined, the chunks are the text."""
-    if _MARK in text or _SPACE_BEFORE_BLANK.search(text):
-        return _CHUNK_BORDER.split(text)
-    return text.replace(" ", f"{_MARK} ").split(_MARK)
+    """The chunks of one text; joined, they are the text."""
+    return chunk_texts([text])[0].to_pylist()
 
 
 def _byte_letters() -> dict[int, str]:
@@ -110,11 +131,27 @@ class TextEncoder:
         """Ids of each text; NULL counts as empty."""
         if not self.cuttable:
             return self._encode([text or "" for text in texts])
+        found, begun, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size >= CHARACTERS_AT_ONCE or end == len(texts):
+                found += self._encode_chunks(texts[begun:end])
+                begun, size = end, 0
+        return found
+
+    def _encode_chunks(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; a chunk that these texts repeat is looked up once."""
         if len(self.cache) > self.generation:
             self.cache.older = {}
             self.cache = _ChunkIds(self._find, self.cache)
-        ids_of = self.cache.__getitem__
-        return [b"".join(map(ids_of, cut_chunks(text))) if text else b"" for text in texts]
+        chunks, first = chunk_texts(texts)
+        numbered = chunks.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self.cache.__getitem__, distinct)), pa.large_binary()).take(numbered.indices)
+        _, ends, ids = found.buffers()
+        at = np.frombuffer(ends, np.int64)[first].tolist() if len(found) else [0] * len(first)
+        ids = memoryview(ids or b"")
+        return [bytes(ids[start:end]) for start, end in zip(at, at[1:])]
 
 
 def encoder(tokenizer_file: str, cache_chunks: int = 1_500_000) -> TextEncoder:

@@ -46,6 +46,19 @@ def encoder():
     return TextEncoder(default_tokenizer_file(), cache_chunks=50)
 
 
+def test_repeated_chunks_are_looked_up_once():
+    encoder, asked = TextEncoder(default_tokenizer_file()), []
+
+    class Watched(type(encoder.cache)):
+        def __getitem__(self, chunk):
+            asked.append(chunk)
+            return super().__getitem__(chunk)
+
+    encoder.cache = Watched(encoder._find, {})
+    assert len(set(encoder.encode(["one two two one"] * 50))) == 1
+    assert sorted(asked) == [" one", " two", "one"]
+
+
 def test_token_files_hold_every_document_in_order(spark, documents, plain):
     index = write_token_files(documents, run_dir(spark, "token_files"), default_tokenizer_file(), 2, sequence_length=16, rows_per_batch=4)
     rows = sorted(read_token_files(spark, index).collect(), key=lambda r: r.start)
