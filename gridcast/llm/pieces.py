@@ -1,39 +1,51 @@
 """SentencePiece BPE encoding and decoding by suffix-array matching.
 
-The new chunks of a batch of texts are joined into one text and indexed by a
-suffix array.  Every piece of the vocabulary is found in it by binary search;
-its occurrences are edges between two positions.  The edges are sorted by
-position, and the text is relaxed along them: starting from single characters,
-the best edge over two neighbouring tokens joins them, as byte-pair encoding
-asks, until none is left.  Positions that no edge crosses part the text into
-segments, which are relaxed side by side.
+Texts are cut between letters that no piece holds side by side.  The chunks that
+were not met before are joined into one text and indexed by a suffix array.
+Every piece of the vocabulary is found in it by binary search; its occurrences
+are edges between two positions.  The edges are sorted by position, and the text
+is relaxed along them: starting from single characters, the best edge over two
+neighbouring tokens joins them, as byte-pair encoding asks, until none is left.
+Positions that no edge crosses part the text into segments, which are relaxed
+side by side.
 
 Characters without a piece become byte pieces.  Decoding joins the pieces again.
 """
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.session import ship_package
 
 SPACE = "▁"
-_BORDER = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
-_MARK = "\ue000"
+
+#: Texts are encoded together up to this length, which bounds the memory for their chunks.
+CHARACTERS_AT_ONCE = 16_000_000
+
+#: Ids of new chunks are found together up to this length.
+NEW_CHARACTERS_AT_ONCE = 200_000
+
+
+def letter_ranks(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes in order, and the place of each code among them."""
+    present = np.bincount(codes) > 0
+    return np.flatnonzero(present), (np.cumsum(present) - 1)[codes]
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     """Positions in the order of the texts that start there, compared up to at least ``depth`` characters."""
-    letters, rank = np.unique(codes, return_inverse=True)
+    letters, rank = letter_ranks(codes)
     bits = int(len(letters)).bit_length()
     span = min(62 // bits, depth)
-    padded = np.r_[rank.astype(np.int64) + 1, np.zeros(span, np.int64)]
+    padded = np.r_[rank + 1, np.zeros(span, np.int64)]
     key = np.zeros(len(codes), np.int64)
     for ahead in range(span):
         key = key << bits | padded[ahead : ahead + len(codes)]
@@ -47,27 +59,26 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
         key = rank * (len(rank) + 1) + after
         span *= 2
 
-#: Texts whose chunks are held at once.
-TEXTS_AT_ONCE = 1024
-
 
 class PieceCoder:
     """Encodes and decodes with a SentencePiece BPE model file whose text is used as it is.
 
-    ``cache_chunks`` bounds the number of chunks whose ids are remembered.
+    ``cache_chunks`` bounds the number of remembered chunks (about 40 bytes
+    each): when there are more, only those of the last texts are kept.
     """
 
-    def __init__(self, model_file: str, cache_chunks: int = 600_000):
+    def __init__(self, model_file: str, cache_chunks: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
         count = model.get_piece_size()
         pieces = [model.id_to_piece(i) for i in range(count)]
-        self.bytes_of = [b"" if model.is_control(i) else piece.replace(SPACE, " ").encode() for i, piece in enumerate(pieces)]
+        spelled = [b"" if model.is_control(i) else piece.replace(SPACE, " ").encode() for i, piece in enumerate(pieces)]
         self.byte_ids = {}
         for i in filter(model.is_byte, range(count)):
             value = int(pieces[i][1:-1], 16)
-            self.byte_ids[value], self.bytes_of[i] = i, bytes([value])
+            self.byte_ids[value], spelled[i] = i, bytes([value])
+        self.bytes_of = pa.array(spelled, pa.large_binary())
         plain = [i for i in range(count) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.ids = np.array(plain)
         self.lengths = np.array([len(pieces[i]) for i in plain])
@@ -77,14 +88,20 @@ class PieceCoder:
             self.letters[row, : len(pieces[i])] = [ord(c) for c in pieces[i]]
         # Equal scores share a place, so that the leftmost pair goes first.
         self.places = np.unique([-model.get_score(i) for i in plain], return_inverse=True)[1]
-        self.cuttable = not any(SPACE in pieces[i].lstrip(SPACE) for i in plain)
-        self.generation, self.cache, self.older = cache_chunks // 2, {}, {}
+        # Two bytes of UTF-8 that no piece holds side by side part a text, unless they are within a character.
+        self.parted = np.ones((256, 256), dtype=bool)
+        self.parted[:, 0x80:0xC0] = False
+        for i in plain:
+            letters = np.frombuffer(pieces[i].replace(SPACE, " ").encode(), np.uint8)
+            self.parted[letters[:-1], letters[1:]] = False
+        self.cache_chunks = cache_chunks
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Edges of all pieces in the text: start position and row of the piece."""
         order = suffix_array(codes, self.longest)
         padded = np.r_[codes, np.zeros(self.longest, dtype=codes.dtype)]
-        alphabet, rank = np.unique(padded, return_inverse=True)
+        alphabet, rank = letter_ranks(padded)
         # Only pieces whose letters are all in the text can occur.
         likely = np.flatnonzero(np.isin(self.letters[:, 0], alphabet))
         letters, columns = self.letters[likely], np.arange(self.longest)
@@ -124,88 +141,115 @@ class PieceCoder:
         """Start of each token, and the row of its piece (-1: no piece)."""
         size = len(codes)
         starts, rows = self.occurrences(codes)
+        lengths = self.lengths[rows]
         # A bucket sort: all edges of a position, by their length.
-        edge = np.full((size + 1, self.longest + 1), -1, dtype=np.int32)
-        edge[starts, self.lengths[rows]] = rows
-        crossed = np.bincount(starts + 1, minlength=size + 2) - np.bincount(starts + self.lengths[rows], minlength=size + 2)
-        segment = np.cumsum(np.cumsum(crossed)[:size] == 0)
-        begin, end = np.arange(size), np.arange(1, size + 1)
-        done: list[np.ndarray] = []
+        edge = np.full((size, self.longest + 1), -1, dtype=np.int32)
+        edge[starts, lengths] = rows
+        crossed = np.bincount(starts + 1, minlength=size + 2) - np.bincount(starts + lengths, minlength=size + 2)
+        heads = np.flatnonzero(np.cumsum(crossed)[:size] == 0)
+        # Each token's end and the start of the one before it, by its own start; nothing joins the end of the text.
+        end, before = np.arange(1, size + 2), np.arange(-1, size)
+        end[size] += self.longest
+        whole = np.ones(size, dtype=bool)
         none = np.iinfo(np.int64).max
-        while len(begin):
-            span = end[1:] - begin[:-1]
-            row = np.where((segment[1:] == segment[:-1]) & (span <= self.longest), edge[begin[:-1], np.minimum(span, self.longest)], -1)
-            key = np.r_[np.where(row >= 0, self.places[row] * (size + 1) + np.arange(len(row)), none), none]
-            firsts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
+
+        def keys(begin: np.ndarray) -> np.ndarray:
+            """Place and start of the edge over each token and the next one."""
+            span = end[end[begin]] - begin
+            row = edge[begin, np.where(span <= self.longest, span, 0)]
+            return np.where(row >= 0, self.places[row] * (size + 1) + begin, none)
+
+        key, firsts = keys(np.arange(size)), heads
+        while len(key):
             best = np.minimum.reduceat(key, firsts)
-            counts = np.diff(np.r_[firsts, len(begin)])
-            active = np.repeat(best < none, counts)
-            done.append(np.stack([begin[~active], end[~active]]))
-            left = best[best < none] % (size + 1)
-            end[left] = end[left + 1]
-            active[left + 1] = False
-            begin, end, segment = begin[active], end[active], segment[active]
-        tokens = np.concatenate(done, axis=1)
-        tokens = tokens[:, np.argsort(tokens[0])]
-        return tokens[0], edge[tokens[0], tokens[1] - tokens[0]]
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Put the ids of all ``chunks`` into the cache."""
-        joined = "\0".join(chunks)
-        codes = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4").astype(np.int64)
+            open_ = best < none
+            if 2 * np.count_nonzero(open_) <= len(open_):  # go on without the segments that are done
+                counts = np.diff(np.r_[firsts, len(key)])
+                key, heads, best = key[np.repeat(open_, counts)], heads[open_], best[open_]
+                firsts, open_ = np.cumsum(counts[open_]) - counts[open_], open_[open_]
+            head, left = heads[open_], best[open_] % (size + 1)
+            shift = firsts[open_] - head
+            right = end[left]
+            end[left] = end[right]
+            before[end[left]] = left
+            whole[right], key[right + shift] = False, none
+            key[left + shift] = keys(left)
+            inner = before[left] >= head
+            previous = before[left[inner]]
+            key[previous + shift[inner]] = keys(previous)
+        tokens = np.flatnonzero(whole)
+        return tokens, edge[tokens, end[tokens] - tokens]
+
+    def _find(self, chunks: list[str]) -> pa.LargeBinaryArray:
+        """Ids of each chunk."""
+        codes = np.frombuffer("\0".join([*chunks, ""]).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        codes[codes == ord(" ")] = ord(SPACE)
         starts, rows = self._relax(codes)
-        ids = np.where(rows >= 0, self.ids[rows], -1).astype(np.int64)
+        ids = np.where(rows >= 0, self.ids[rows], -1)
         # Characters without a piece become one id for each of their bytes.
         values = codes[starts]
         spelled = {v: [self.byte_ids[b] for b in chr(v).encode()] for v in np.unique(values[ids < 0]).tolist()}
         widths = np.ones(len(ids), dtype=np.int64)
+        ends = np.searchsorted(starts, np.cumsum([len(c) + 1 for c in chunks]) - 1)
+        ids[ends], widths[ends] = 0, 0  # the marks between chunks have no ids
         missing = np.flatnonzero(ids < 0)
         widths[missing] = [len(spelled[v]) for v in values[missing].tolist()]
-        places = np.r_[0, np.cumsum(widths)]
         out = np.repeat(ids, widths)
         if len(missing):
             out[out < 0] = np.concatenate([spelled[v] for v in values[missing].tolist()])
-        out = out.astype("<u4").tobytes()
-        ends = np.cumsum([len(c) + 1 for c in chunks]) - 1
-        first = places[np.searchsorted(starts, np.r_[0, ends[:-1] + 1])].tolist()
-        last = places[np.searchsorted(starts, ends)].tolist()
-        for chunk, a, b in zip(chunks, first, last, strict=True):
-            self.cache[chunk] = out[4 * a : 4 * b]
-
-    def _cut(self, text: str | None) -> list[str]:
-        """Chunks of a text with visible spaces, cut before spaces that follow another character, which no piece crosses."""
-        if not text:
-            return []
-        text = SPACE + text.replace(" ", SPACE)
-        if not self.cuttable:
-            return [text]
-        if _MARK in text or SPACE * 2 in text:
-            return _BORDER.split(text)
-        return text.replace(SPACE, _MARK + SPACE).removeprefix(_MARK).split(_MARK)
-
-    def encode(self, texts: list[str | None], batch_chars: int = 400_000) -> list[bytes]:
+        borders = 4 * np.r_[0, np.cumsum(widths)[ends]]
+        return pa.Array.from_buffers(pa.large_binary(), len(chunks), [None, pa.py_buffer(borders), pa.py_buffer(out.astype("<u4"))])
+
+    def _chunks(self, texts: list[str | None]) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The chunks of all texts in order, and the number of each text's first chunk, with their count at the end."""
+        whole = pa.array([" " + text.replace(SPACE, " ") if text else "" for text in texts], pa.large_string())
+        _, starts, data = whole.buffers()
+        starts = np.frombuffer(starts, np.int64, len(texts) + 1)
+        letters = np.frombuffer(data or b"", np.uint8, starts[-1])
+        cut = np.ones(len(letters), dtype=bool)
+        for at in range(1, len(letters), 1 << 18):  # small parts, since NumPy widens the bytes to use them as an index
+            after = letters[at : at + (1 << 18)]
+            cut[at : at + len(after)] = self.parted[letters[at - 1 : at - 1 + len(after)], after]
+        cut[starts[:-1][starts[:-1] < starts[1:]]] = True
+        borders = np.flatnonzero(cut)
+        ends = pa.py_buffer(np.append(borders, len(letters)))
+        return pa.LargeStringArray.from_buffers(len(borders), ends, data), np.searchsorted(borders, starts)
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; a chunk that these texts repeat is looked up once."""
+        chunks, first = self._chunks(texts)
+        numbered = chunks.dictionary_encode()
+        distinct = numbered.dictionary
+        places = pc.index_in(distinct, self.known)
+        new = distinct.filter(places.is_null())
+        if len(new):
+            part = np.cumsum(pc.utf8_length(new).to_numpy()) // NEW_CHARACTERS_AT_ONCE
+            borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(new)]
+            self.known = pa.concat_arrays([self.known, new])
+            self.known_ids = pa.concat_arrays([self.known_ids, *(self._find(new[a:b].to_numpy(zero_copy_only=False).tolist()) for a, b in zip(borders, borders[1:]))])
+            places = pc.index_in(distinct, self.known)
+        ids = self.known_ids.take(places)
+        if len(self.known) > self.cache_chunks:
+            self.known, self.known_ids = distinct, ids
+        _, ends, data = ids.take(numbered.indices).buffers()
+        at = np.frombuffer(ends, np.int64)[first].tolist() if len(chunks) else [0] * len(first)
+        data = memoryview(data or b"")
+        return [bytes(data[start:end]) for start, end in zip(at, at[1:])]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for NULL and empty texts."""
-        if len(self.cache) > self.generation:
-            self.cache, self.older = {}, self.cache
-        new, size = set(), 0
-        cut = [self._cut(text) for text in texts]
-        for chunks in cut:
-            for chunk in set(chunks).difference(self.cache, new):
-                if chunk in self.older:
-                    self.cache[chunk] = self.older[chunk]
-                    continue
-                new.add(chunk)
-                size += len(chunk) + 1
-            if size > batch_chars:
-                self._learn(list(new))
-                new, size = set(), 0
-        if new:
-            self._learn(list(new))
-        return [b"".join(map(self.cache.__getitem__, chunks)) for chunks in cut]
+        found, begun, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size >= CHARACTERS_AT_ONCE or end == len(texts):
+                found += self._encode(texts[begun:end])
+                begun, size = end, 0
+        return found
 
     def decode(self, ids: bytes | None) -> str:
         """The text of such ids; bytes that are no UTF-8 become U+FFFD."""
-        text = b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+        spelled = self.bytes_of.take(pa.array(np.frombuffer(ids or b"", "<u4")))
+        text = bytes(spelled.buffers()[2] or b"")
         return text.removeprefix(b" ").decode(errors="replace")
 
 
@@ -225,10 +269,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        found: list[bytes] = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            found += coder(model_file).encode(texts.iloc[at : at + TEXTS_AT_ONCE].tolist())
-        return pd.Series(found, dtype=object)
+        return pd.Series(coder(model_file).encode(texts.tolist()), dtype=object)
 
     return documents.withColumn("piece_ids", encoded("text"))
 

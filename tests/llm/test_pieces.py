@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridcast.llm import pieces
 from gridcast.llm.pieces import PieceCoder, decode_pieces, encode_pieces, suffix_array
 from gridcast.llm.tokenization import default_tokenizer_file
 
@@ -40,6 +41,16 @@ def test_any_text_encodes_like_the_library(library, coder, texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in coder.encode(texts)] == library.encode(texts)
 
 
+def test_a_known_word_is_not_indexed_again_beside_other_punctuation(library, monkeypatch):
+    coder, indexed = PieceCoder(default_tokenizer_file("piece_bpe_32k.model")), []
+    monkeypatch.setattr(pieces, "suffix_array", lambda codes, depth: indexed.append(len(codes)) or suffix_array(codes, depth))
+    coder.encode(["two stones. one, stone!\nstones"])
+    assert len(indexed) == 1
+    texts = ["one two stones! one, stone.\nstones", "two stones,"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in coder.encode(texts)] == library.encode(texts)
+    assert len(indexed) == 1
+
+
 def test_suffixes_are_in_order():
     text = "banana\0bandana\0an"
     order = suffix_array(np.array([ord(c) for c in text]), 16)
